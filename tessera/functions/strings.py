@@ -20,15 +20,16 @@ def java_split(s: Column, regex: str) -> Column:
     trailing empty ones; ``""`` gives ``[""]`` and a string of separators gives ``[]``.
 
     Spark's ``split`` keeps trailing empty pieces, so they are trimmed here by cutting
-    the array after its last non-empty element.
+    the array after its last non-empty element.  The lambda only looks at single
+    elements, so the split itself is evaluated once per row.
     """
     pieces = F.split(s, regex, -1)
-    last_filled = F.aggregate(
-        F.sequence(F.lit(1), F.size(pieces)), F.lit(0),
-        lambda acc, i: F.when(F.element_at(pieces, i) != "", i).otherwise(acc))
+    # position (from the end) of the last non-empty piece; 0 when every piece is empty
+    from_end = F.array_position(F.transform(F.reverse(pieces), lambda x: x != ""), True)
     return (F.when(s.isNull(), F.lit(None))
             .when(s == "", F.array(F.lit("")))
-            .otherwise(F.slice(pieces, 1, last_filled)))
+            .when(from_end == 0, F.array().cast("array<string>"))
+            .otherwise(F.slice(pieces, 1, F.size(pieces) - from_end + 1)))
 
 
 def word_tokens(s: Column) -> Column:

@@ -79,3 +79,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over the cluster's cores when its scan yields fewer partitions.
+
+    A table stored as one large row group is read by a single task; heavy per-row
+    work (tokenizing whole documents) would then run on one core.  Inputs that
+    already have enough partitions are left untouched (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
