@@ -35,11 +35,20 @@ LOSSES = ("logistic", "hinge", "least_squares")
 
 @dataclass(frozen=True)
 class GDSpec:
+    """One model: loss, iteration budget, step, L2 strength and stop tolerance.
+
+    ``snapshots`` lists iteration counts whose weights are kept as well.  The update
+    never looks at the budget, so the model trained for k iterations is exactly the
+    snapshot at k of a longer run (or its final weights if it stopped earlier); a
+    sweep over iteration counts therefore needs one trajectory, not one per count.
+    """
+
     loss: str = "logistic"
     iterations: int = 10
     step: float = 1.0
     l2: float = 0.0
     tol: float = 0.001
+    snapshots: tuple[int, ...] = ()
 
 
 @dataclass
@@ -47,6 +56,7 @@ class GDResult:
     spec: GDSpec
     weights: np.ndarray
     iterations_run: int = 0
+    snapshots: dict[int, np.ndarray] = field(default_factory=dict)
     done: bool = field(default=False, repr=False)
 
 
@@ -93,6 +103,8 @@ def fit_gradient_descent(df: DataFrame, specs: list[GDSpec], dim: int,
                 with np.errstate(over="ignore", invalid="ignore"):
                     r.weights = prev * (1.0 - eta * r.spec.l2) - eta * g
                 r.iterations_run = t
+                if t in r.spec.snapshots:
+                    r.snapshots[t] = r.weights.copy()
                 if t >= 2:
                     diff = float(np.linalg.norm(r.weights - prev))
                     if diff < r.spec.tol * max(float(np.linalg.norm(r.weights)), 1.0):
@@ -101,6 +113,9 @@ def fit_gradient_descent(df: DataFrame, specs: list[GDSpec], dim: int,
                     r.done = True
     finally:
         data.unpersist()
+    for r in results:
+        for k in r.spec.snapshots:
+            r.snapshots.setdefault(k, r.weights.copy())
     return results
 
 

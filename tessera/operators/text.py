@@ -93,15 +93,17 @@ def tokenize(corpus: DataFrame, doc: str = "path", text: str = "text") -> DataFr
 def hashed_tf(corpus: DataFrame, doc: str = "path", text: str = "text", dim: int = DIM) -> DataFrame:
     """Raw term counts per (doc, bucket) of the cleaned tokens; colliding terms add up.
 
-    Occurrences are first counted per (doc, token); the vocabulary (one row per
-    distinct kept token) carries the bucket, so the Java-hash fold runs once per
-    distinct token, and the inner join with it also removes rare words.
+    The corpus is tokenized once into per-(doc, token) counts.  The vocabulary is
+    derived from those counts (filtering by token identity does not change a kept
+    token's corpus count), so both branches share one exchange that Spark reuses.
+    The vocabulary carries the bucket, so the Java-hash fold runs once per distinct
+    token, and the inner join with it also removes rare words.
     """
-    counts = token_counts(corpus, text)
-    vocab = vocabulary(counts).select("token", hash_bucket(F.col("token"), dim).alias("bucket"))
     occ = (word_token_rows(corpus, doc, text, drop_digits=True)
            .filter(is_kept_word(F.col("token")))
            .groupBy(doc, "token").agg(F.count(F.lit(1)).alias("c")))
+    vocab = (occ.groupBy("token").agg(F.sum("c").alias("n")).filter(F.col("n") >= MIN_COUNT)
+                .select("token", hash_bucket(F.col("token"), dim).alias("bucket")))
     return (occ.join(vocab, "token")
                .groupBy(doc, "bucket").agg(F.sum("c").cast("double").alias("tf")))
 

@@ -257,26 +257,36 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def _predict_1(weights):
+    sig = F.lit(1.0) / (F.lit(1.0) + F.exp(-L.margin(weights)))
+    return F.when(sig > 0.5, 1.0).otherwise(0.0)
+
+
 def _sweep(spark: SparkSession, df: DataFrame, specs: dict, dim: int) -> DataFrame:
     """Train every named spec in one pass per iteration, then score all on the same rows."""
     names = list(specs)
     results = L.fit_gradient_descent(df, [specs[k] for k in names], dim)
-    preds = {}
-    for name, res in zip(names, results):
-        sig = F.lit(1.0) / (F.lit(1.0) + F.exp(-L.margin(res.weights)))
-        preds[name] = F.when(sig > 0.5, 1.0).otherwise(0.0)
+    preds = {name: _predict_1(res.weights) for name, res in zip(names, results)}
     return C.metrics_by_model(df, preds)
 
 
 def optimizer_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training ROC area over iteration counts (step 1) and step sizes (10 iterations)."""
+    """Training ROC area over iteration counts (step 1) and step sizes (10 iterations).
+
+    The iteration-count settings are snapshots of one step-1 trajectory, so five
+    trajectories cover the nine settings.
+    """
     df = _feature_set(spark, data_dir, "scaled_category").cache()
-    specs = {}
-    for it in (1, 5, 10, 50):
-        specs[f"iterations|{float(it)}"] = L.GDSpec("logistic", it, 1.0, 0.0)
-    for step in (0.001, 0.01, 0.1, 1.0, 10.0):
-        specs[f"step|{step}"] = L.GDSpec("logistic", 10, step, 0.0)
-    m = _sweep(spark, df, specs, _dim(df))
+    counts = (1, 5, 10, 50)
+    steps = (0.001, 0.01, 0.1, 1.0, 10.0)
+    specs = [L.GDSpec("logistic", max(counts) if st == 1.0 else 10, st, 0.0,
+                      snapshots=counts if st == 1.0 else ()) for st in steps]
+    results = dict(zip(steps, L.fit_gradient_descent(df, specs, _dim(df))))
+    preds = {f"iterations|{float(c)}": _predict_1(results[1.0].snapshots[c]) for c in counts}
+    for st in steps:
+        w = results[st].snapshots[10] if st == 1.0 else results[st].weights
+        preds[f"step|{st}"] = _predict_1(w)
+    m = C.metrics_by_model(df, preds)
     parts = F.split("model", r"\|")
     return m.select(parts[0].alias("param"), parts[1].cast("double").alias("value"), "roc_auc")
 

@@ -129,3 +129,12 @@ def test_tree_and_sweeps(spark, sf001):
     assert {r.feature_set for r in fs} == {"raw", "scaled", "scaled_category"}
     hold = P.l2_holdout_validation(spark, sf001).collect()
     assert len(hold) == 5 and len({(r.n_train, r.n_test) for r in hold}) == 1
+
+
+def test_snapshots_equal_separate_runs(spark, sf001):
+    df = P._feature_set(spark, sf001, "scaled_category").cache()
+    dim = P._dim(df)
+    long, *short = L.fit_gradient_descent(df, [L.GDSpec("logistic", 12, 1.0, 0.0, snapshots=(1, 5, 10))] +
+                                          [L.GDSpec("logistic", k, 1.0, 0.0) for k in (1, 5, 10)], dim)
+    for k, res in zip((1, 5, 10), short):
+        assert np.allclose(long.snapshots[k], res.weights, rtol=0, atol=0)
