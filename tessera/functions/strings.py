@@ -63,3 +63,13 @@ def is_decimal(s: Column) -> Column:
 def to_double(s: Column) -> Column:
     """String to double, null when it does not parse (no error under ANSI mode)."""
     return s.try_cast("double")
+
+
+def format_time(millis: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Epoch milliseconds as text in an explicit pattern (session time zone)."""
+    return F.date_format(F.timestamp_millis(millis), fmt)
+
+
+def format_values(fmt: str, *cols: Column) -> Column:
+    """printf-style formatting of several columns (decimals, percentages, joined text)."""
+    return F.format_string(fmt, *cols)

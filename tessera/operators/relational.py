@@ -105,3 +105,16 @@ def column_summary(df: DataFrame, vec_col: str, keys: Sequence[str] = ()) -> Dat
         F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm_l2"),
     ).withColumn("pos", F.col("pos").cast("int"))
      .withColumn("variance", F.when(F.col("count") >= 2, F.col("variance"))))
+
+
+def take_rows(df: DataFrame, order: Sequence[Column], n: int, offset: int = 0) -> DataFrame:
+    """Rows ``offset + 1 .. offset + n`` under ``order`` (first/take/slice of a sorted table)."""
+    return df.orderBy(*order).offset(offset).limit(n)
+
+
+def union_reports(*dfs: DataFrame) -> DataFrame:
+    """Concatenate result tables with the same columns, keeping duplicates."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out

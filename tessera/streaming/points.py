@@ -4,8 +4,9 @@ Online training treats each 10-second event-time window as one batch: for a wind
 with n valid rows, ``w <- w - step * mean((w.x - y) x)`` with the step never
 decaying and weights carried between windows.  The gradient is linear in the
 window's sufficient statistics, ``(X'X w - X'y) / n``, so the stream only has to
-aggregate ``X'X``, ``X'y`` and ``n`` per window (combined map-side, dim^2 + dim
-numbers per window whatever the row count).  Finished windows reach
+aggregate ``X'X``, ``X'y`` and ``n`` per window: numpy forms them per Arrow batch
+inside the tasks and Spark sums the partials per window (dim^2 + dim numbers per
+window whatever the row count).  Finished windows reach
 ``foreachBatch`` in order; each batch loads the last stored weights, folds its
 windows and stores the new weights under its batch id, so a re-delivered batch
 recomputes from the previous version and a restarted job resumes from the last
@@ -16,6 +17,7 @@ stored weights, in plain IEEE double arithmetic.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +26,7 @@ from pyspark.sql import types as T
 
 from tessera.functions import vectors as V
 from tessera.session import new_run_dir
-from tessera.sources.tables import SCHEMAS, table_path
+from tessera.sources.tables import SCHEMAS, spread, table_path
 from tessera.streaming.purchases import dedupe
 from tessera.streaming.runtime import await_stream, batch_input, feed, read_parts, write_batch
 
@@ -80,15 +82,40 @@ def _training_rows(df: DataFrame, dim: int) -> DataFrame:
     return df.filter(F.col("label").isNotNull() & has_full_vector(dim))
 
 
-def _window_statistics(rows: DataFrame) -> DataFrame:
-    """Per 10-second window: n and the sum of [vec(x x'), x y] (one Summarizer vector)."""
-    x = F.col("features")
-    outer = F.flatten(F.transform(x, lambda a: F.transform(x, lambda b: a * b)))
-    xy = F.transform(x, lambda a: a * F.col("label"))
-    stats = array_to_vector(F.concat(outer, xy))
-    return (rows.groupBy(F.window("ts", f"{WIDTH_SECONDS} seconds").alias("w"))
-                .agg(F.count(F.lit(1)).alias("n"), Summarizer.sum(stats).alias("s"))
-                .select(F.col("w.start").alias("batch_start"), "n", "s"))
+PARTIAL_SCHEMA = T.StructType([
+    T.StructField("batch_start", T.TimestampType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("s", T.ArrayType(T.DoubleType())),
+])
+
+
+def _partial_statistics(rows: DataFrame) -> DataFrame:
+    """Per Arrow batch and window: n and [vec(X'X), X'y] computed with numpy.
+
+    The output has one small row per window present in a batch, so the shuffle that
+    follows carries dim^2 + dim numbers per (batch, window), not per input row.
+    """
+    def partials(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for start, g in pdf.groupby("batch_start", sort=False):
+                x = np.vstack(g["features"].to_numpy()).astype(np.float64)
+                y = g["label"].to_numpy(np.float64)
+                s = np.concatenate([(x.T @ x).ravel(), x.T @ y])
+                yield pd.DataFrame({"batch_start": [start], "n": [len(g)], "s": [s]})
+
+    if not rows.isStreaming:
+        rows = spread(rows)
+    keyed = rows.select(F.window("ts", f"{WIDTH_SECONDS} seconds").start.alias("batch_start"),
+                        "label", "features")
+    return keyed.mapInPandas(partials, PARTIAL_SCHEMA)
+
+
+def _window_statistics(partials: DataFrame) -> DataFrame:
+    """Per 10-second window: n and the summed statistics vector."""
+    return (partials.groupBy("batch_start")
+                    .agg(F.sum("n").cast("bigint").alias("n"), Summarizer.sum(array_to_vector("s")).alias("s")))
 
 
 def _fold(windows: list, start: dict[float, np.ndarray], steps, dim: int):
@@ -137,23 +164,26 @@ def train_online(spark: SparkSession, data_dir: str, steps=(0.01,), dim: int = D
         rows = _fold(windows, start, steps, dim)
         write_batch(spark.createDataFrame(rows, WEIGHTS_SCHEMA), weights_dir, batch_id)
 
-    stream = _training_rows(feed(spark, source, SCHEMA).withWatermark("ts", LATENESS), dim)
+    partials = _partial_statistics(_training_rows(feed(spark, source, SCHEMA), dim))
+    stream = partials.withWatermark("batch_start", LATENESS)
     query = (_window_statistics(stream).writeStream.outputMode("append")
              .option("checkpointLocation", f"{run_dir}/checkpoint")
              .foreachBatch(sink).trigger(availableNow=True).start())
     await_stream(query)
-    if drain:
-        stored = read_parts(spark, weights_dir, WEIGHTS_SCHEMA)
-        last = stored.agg(F.max("batch_start").alias("m")).collect()[0].m
-        rows = _training_rows(batch_input(spark, source, SCHEMA), dim)
-        if last is not None:
-            rows = rows.filter(F.col("ts") >= F.lit(last) + F.expr(f"INTERVAL {WIDTH_SECONDS} SECONDS"))
-        tail = _window_statistics(rows).collect()
-        if tail:
-            start = _latest_weights(spark, weights_dir, steps, dim)
-            spark.createDataFrame(_fold(tail, start, steps, dim), WEIGHTS_SCHEMA) \
-                 .write.mode("overwrite").parquet(f"{weights_dir}/batch=drain")
-    return run_dir, read_parts(spark, weights_dir, WEIGHTS_SCHEMA)
+    stored = read_parts(spark, weights_dir, WEIGHTS_SCHEMA)
+    if not drain:
+        return run_dir, stored
+    # windows still open at the end of the input are folded from the tail of the feed;
+    # the drain lives beside the stream's weights and is recomputed on every run
+    last = stored.agg(F.max("batch_start").alias("m")).collect()[0].m
+    rows = _training_rows(batch_input(spark, source, SCHEMA), dim)
+    if last is not None:
+        rows = rows.filter(F.col("ts") >= F.lit(last) + F.expr(f"INTERVAL {WIDTH_SECONDS} SECONDS"))
+    tail = _window_statistics(_partial_statistics(rows)).collect()
+    start = _latest_weights(spark, weights_dir, steps, dim)
+    spark.createDataFrame(_fold(tail, start, steps, dim), WEIGHTS_SCHEMA) \
+         .write.mode("overwrite").parquet(f"{run_dir}/drain")
+    return run_dir, stored.unionByName(spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{run_dir}/drain"))
 
 
 def online_regression_weights(spark: SparkSession, data_dir: str, step: float = 0.01, dim: int = DIM) -> DataFrame:

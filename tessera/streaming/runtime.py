@@ -88,14 +88,26 @@ def run_windowed(spark: SparkSession, source_path: str, schema: T.StructType,
              .foreachBatch(lambda df, batch_id: write_batch(finish(df), result_dir, batch_id))
              .trigger(availableNow=True).start())
     await_stream(query)
-    if drain:
-        done = read_parts(spark, result_dir, result_schema)
-        last = done.agg(F.max("window_start").alias("m")).collect()[0].m
-        rows = prepare(batch_input(spark, source_path, schema))
-        if last is not None:
-            rows = rows.filter(F.col("ts") >= F.lit(last) + F.expr(f"INTERVAL {slide_seconds} SECONDS"))
-        tail = aggregate(rows)
-        if last is not None:
-            tail = tail.filter(F.col("window_start") > F.lit(last))
-        finish(tail).write.mode("overwrite").parquet(f"{result_dir}/batch=drain")
-    return read_parts(spark, result_dir, result_schema)
+    done = read_parts(spark, result_dir, result_schema)
+    if not drain:
+        return done
+    # The drain is recomputed on every run (it lives beside the stream's output), so a
+    # resumed job never mistakes an earlier drain for finished stream output.
+    last = done.agg(F.max("window_start").alias("m")).collect()[0].m
+    rows = prepare(batch_input(spark, source_path, schema))
+    if last is not None:
+        rows = rows.filter(F.col("ts") >= F.lit(last) + F.expr(f"INTERVAL {slide_seconds} SECONDS"))
+    tail = aggregate(rows)
+    if last is not None:
+        tail = tail.filter(F.col("window_start") > F.lit(last))
+    finish(tail).write.mode("overwrite").parquet(f"{run_dir}/drain")
+    return done.unionByName(spark.read.schema(result_schema).parquet(f"{run_dir}/drain"))
+
+
+def show_stream(stream: DataFrame, n: int = 10, output_mode: str = "append", checkpoint: str | None = None):
+    """Print the first ``n`` rows of every micro-batch to the console; returns the running query."""
+    writer = (stream.writeStream.format("console").outputMode(output_mode)
+              .option("numRows", n).option("truncate", False))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()

@@ -44,3 +44,16 @@ def test_parse_purchases_and_points(spark):
     assert len(pts) == 1 and pts[0].label == 1.5 and pts[0].features == [0.2, -0.7, 1.1]
     unl = L.parse_points(_lines(spark, ["1.5\t0.2,-0.7"]), with_label=False).collect()[0]
     assert "label" not in unl.asDict()
+
+
+def test_small_helpers(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.strings import format_time, format_values
+    from tessera.operators.relational import take_rows, union_reports
+    df = spark.createDataFrame([(3, 0.5), (1, 0.25), (2, 1.0)], "x int, p double")
+    assert [r.x for r in take_rows(df, [F.col("x")], 2, offset=1).collect()] == [2, 3]
+    assert union_reports(df, df).count() == 6
+    row = df.select(format_time(F.lit(0)).alias("t"), format_values("%d: %.1f%%", F.col("x"), F.col("p") * 100)
+                    .alias("s")).orderBy("s").first()
+    assert row.t == "1970-01-01 00:00:00" and row.s == "1: 25.0%"
