@@ -125,3 +125,31 @@ def test_online_predictions_use_trained_weights(spark, sf001):
         prior = [s for s in starts if s <= pd.Timestamp(r.batch_start)]
         w = wmap[prior[-1]] if prior else np.zeros(100)
         assert r.prediction == pytest.approx(float(np.dot(w, r.features)), rel=1e-9, abs=1e-9)
+
+
+def test_windowed_jobs_resume_after_stop(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="tessera-resume-")
+    _split_feed(spark, sf001, folder, "purchases", 10000)
+    _split_feed(spark, sf001, folder + "/p", "points", 200)
+    feed_dir = _add_parts(folder, "purchases", ["part1"])
+    pts_dir = f"{folder}/data"
+    for p in ("part1",):
+        os.makedirs(f"{pts_dir}/points.parquet", exist_ok=True)
+        for f in os.listdir(f"{folder}/p/{p}"):
+            if f.endswith(".parquet"):
+                os.link(f"{folder}/p/{p}/{f}", f"{pts_dir}/points.parquet/{p}-{f}")
+    P.purchase_report(spark, feed_dir, run_dir=f"{folder}/report")
+    Q.train_online(spark, feed_dir, run_dir=f"{folder}/online")
+    _add_parts(folder, "purchases", ["part2"])
+    for f in os.listdir(f"{folder}/p/part2"):
+        if f.endswith(".parquet"):
+            os.link(f"{folder}/p/part2/{f}", f"{pts_dir}/points.parquet/part2-{f}")
+    resumed = P.purchase_report(spark, feed_dir, run_dir=f"{folder}/report")
+    assert sorted(resumed.collect()) == sorted(P.purchase_report(spark, sf001).collect())
+    _, w = Q.train_online(spark, feed_dir, run_dir=f"{folder}/online")
+    _, whole = Q.train_online(spark, sf001)
+    got = {r.batch_start: r for r in w.collect()}
+    want = {r.batch_start: r for r in whole.collect()}
+    assert set(got) == set(want)
+    for k, r in want.items():
+        assert got[k].n == r.n and np.allclose(got[k].weights, r.weights, rtol=1e-9, atol=1e-12)
