@@ -118,3 +118,28 @@ def union_reports(*dfs: DataFrame) -> DataFrame:
     for df in dfs[1:]:
         out = out.unionByName(df)
     return out
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
+                       block: int = 100_000, _depth: int = 0) -> DataFrame:
+    """Add ``out_col`` = max of ``value_col`` over all rows with a smaller ``order_col``.
+
+    ``order_col`` is a non-negative integer position (such as a delivery offset).  A
+    multi-level scan keeps every step bounded: rows get a running maximum inside
+    blocks of ``block`` positions; the per-block maxima form a table ``block`` times
+    smaller whose own exclusive running maximum is computed the same way (recursively,
+    until it fits one block); each row then combines the two.
+    """
+    blk, inn, bmax, pre = (f"_blk{_depth}", f"_in{_depth}", f"_bmax{_depth}", f"_pre{_depth}")
+    keyed = df.withColumn(blk, F.floor(F.col(order_col) / block).cast("bigint"))
+    inner = keyed.withColumn(inn, F.max(value_col).over(
+        Window.partitionBy(blk).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)))
+    maxima = keyed.groupBy(blk).agg(F.max(value_col).alias(bmax))
+    if maxima.count() <= block:
+        prefix = maxima.withColumn(pre, F.max(bmax).over(
+            Window.orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)))
+    else:
+        prefix = running_max_before(maxima, blk, bmax, pre, block, _depth + 1)
+    return (inner.join(prefix.select(blk, pre), blk)
+                 .withColumn(out_col, F.greatest(F.col(inn), F.col(pre)))
+                 .drop(blk, inn, pre))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.relational import running_max_before
 from tessera.session import new_run_dir
 from tessera.sources.tables import SCHEMAS, table_path
 from tessera.streaming.runtime import (await_stream, batch_input, feed, read_parts, run_windowed,
@@ -216,23 +217,16 @@ def late_purchase_audit(spark: SparkSession, data_dir: str, watermark_seconds: i
     """Per interval, purchases that arrived after a watermark of ``watermark_seconds`` closed it.
 
     A row's watermark at arrival is the largest event time delivered before it (in
-    offset order) minus the delay.  The running maximum is a two-level scan: block
-    maxima over offset blocks, a prefix over the (few) blocks, then a running maximum
-    inside each block, so no step orders the whole feed in one task.
+    offset order) minus the delay; the row is late when its interval ends at or before
+    that watermark.  The running maximum is a bounded multi-level scan
+    (:func:`running_max_before`), so no step orders the whole feed in one task.
     """
     rows = batch_input(spark, table_path(data_dir, "purchases"), SCHEMA).dropDuplicates(["seq"])
-    rows = rows.withColumn("_block", F.floor(F.col("seq") / block_offsets))
-    block_max = rows.groupBy("_block").agg(F.max("ts").alias("_bmax"))
-    prefix = block_max.withColumn(
-        "_before", F.max("_bmax").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))
-    inner = rows.withColumn(
-        "_run", F.max("ts").over(Window.partitionBy("_block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)))
-    seen = inner.join(prefix.select("_block", "_before"), "_block")
-    high = F.greatest(F.col("_run"), F.col("_before"))
-    wm = high - F.expr(f"INTERVAL {watermark_seconds} SECONDS")
+    seen = running_max_before(rows, "seq", "ts", "_high", block_offsets)
+    wm = F.col("_high") - F.expr(f"INTERVAL {watermark_seconds} SECONDS")
     win = F.window("ts", f"{width_seconds} seconds")
     late = (seen.withColumn("_w", win).filter(F.col("_w.end") <= wm)
-                .withColumn("_lateness", F.unix_micros(high) - F.unix_micros(F.col("ts"))))
+                .withColumn("_lateness", F.unix_micros(F.col("_high")) - F.unix_micros(F.col("ts"))))
     return (late.groupBy(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"))
                 .agg(F.count(F.lit(1)).alias("late_purchases"),
                      (F.max("_lateness") / 1e6).alias("max_lateness_seconds")))

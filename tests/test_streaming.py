@@ -153,3 +153,18 @@ def test_windowed_jobs_resume_after_stop(spark, sf001):
     assert set(got) == set(want)
     for k, r in want.items():
         assert got[k].n == r.n and np.allclose(got[k].weights, r.weights, rtol=1e-9, atol=1e-12)
+
+
+def test_late_audit_matches_sequential_scan(spark, sf001):
+    from tessera.operators.relational import running_max_before
+    pdf = (spark.read.parquet(f"{sf001}/purchases.parquet").dropDuplicates(["seq"]).toPandas()
+           .sort_values("seq").reset_index(drop=True))
+    want = pdf.ts.cummax().shift(1)
+    got = running_max_before(spark.read.parquet(f"{sf001}/purchases.parquet").dropDuplicates(["seq"]),
+                             "seq", "ts", "m", block=37).toPandas().sort_values("seq").reset_index(drop=True)
+    assert (got.m.isna() == want.isna()).all()
+    assert (pd.to_datetime(got.m[got.m.notna()]).values == pd.to_datetime(want[want.notna()]).values).all()
+    audit = P.late_purchase_audit(spark, sf001).toPandas()
+    high = want
+    late = pdf[(pdf.ts.dt.floor("10s") + pd.Timedelta(seconds=10)) <= high - pd.Timedelta(seconds=1800)]
+    assert audit.late_purchases.sum() == len(late)
