@@ -12,9 +12,10 @@ Despite the historical name "SGD", every iteration uses all rows.  At iteration
 From t = 2 a model stops when ``||w - w_prev|| < tol * max(||w||, 1)``.
 
 Several models (a parameter sweep) train in the same pass: one Spark job per
-iteration computes every still-running model's gradient sum with
-``Summarizer.sum`` over the cached rows, so the job count follows the longest run.
-Only the weights (a few dozen doubles per model) travel to the driver.
+iteration computes every still-running model's gradient sum over the cached rows
+(a matrix product per Arrow batch inside the tasks, partial sums added by Spark),
+so the job count follows the longest run.  Only the weights (a few dozen doubles
+per model) travel to the driver.
 """
 
 from __future__ import annotations
@@ -23,10 +24,12 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions import vectors as V
 
@@ -60,15 +63,58 @@ class GDResult:
     done: bool = field(default=False, repr=False)
 
 
-def _multiplier(loss: str, margin: Column, y: Column) -> Column:
-    if loss == "logistic":
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - y
-    if loss == "hinge":
-        s = F.lit(2.0) * y - F.lit(1.0)
-        return F.when(s * margin < 1.0, -s).otherwise(F.lit(0.0))
-    if loss == "least_squares":
-        return margin - y
-    raise ValueError(f"unknown loss {loss!r}")
+_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("model", T.IntegerType()),
+    T.StructField("g", T.ArrayType(T.DoubleType())),
+])
+
+
+def _multipliers(losses, margins: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Per row and model, the factor c with gradient term c * x (IEEE semantics)."""
+    out = np.empty_like(margins)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for j, loss in enumerate(losses):
+            m = margins[:, j]
+            if loss == "logistic":
+                out[:, j] = 1.0 / (1.0 + np.exp(-m)) - y
+            elif loss == "hinge":
+                s = 2.0 * y - 1.0
+                out[:, j] = np.where(s * m < 1.0, -s, 0.0)
+            elif loss == "least_squares":
+                out[:, j] = m - y
+            else:
+                raise ValueError(f"unknown loss {loss!r}")
+    return out
+
+
+def _gradient_sums(data: DataFrame, losses, weights: np.ndarray, dim: int) -> np.ndarray:
+    """Sum over all rows of c * x for every model, as a (models x dim) array.
+
+    Each task forms its rows' margins for all models with one matrix product per
+    Arrow batch and emits one partial sum per model; Spark adds the partials per
+    model.  Only models x dim numbers per task leave the executors.
+    """
+    k = weights.shape[0]
+
+    def partial(batches):
+        acc = np.zeros((k, dim))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf["x"].to_numpy()).astype(np.float64)
+            y = pdf["y"].to_numpy(np.float64)
+            with np.errstate(over="ignore", invalid="ignore"):
+                c = _multipliers(losses, x @ weights.T, y)
+                acc += c.T @ x
+        yield pd.DataFrame({"model": np.arange(k, dtype=np.int32), "g": list(acc)})
+
+    sums = (data.mapInPandas(partial, _PARTIAL_SCHEMA)
+                .groupBy("model").agg(Summarizer.sum(array_to_vector("g")).alias("g"))
+                .collect())
+    out = np.zeros((k, dim))
+    for r in sums:
+        out[r.model] = r.g.toArray()
+    return out
 
 
 def weights_literal(w) -> Column:
@@ -90,14 +136,10 @@ def fit_gradient_descent(df: DataFrame, specs: list[GDSpec], dim: int,
             active = [r for r in results if not r.done and t <= r.spec.iterations]
             if not active:
                 break
-            aggs = []
-            for i, r in enumerate(active):
-                margin = V.dot(weights_literal(r.weights), F.col("x"))
-                c = _multiplier(r.spec.loss, margin, F.col("y"))
-                aggs.append(Summarizer.sum(array_to_vector(V.scale(F.col("x"), c))).alias(f"g{i}"))
-            row = data.agg(*aggs).collect()[0]
+            grads = _gradient_sums(data, [r.spec.loss for r in active],
+                                   np.vstack([r.weights for r in active]), dim)
             for i, r in enumerate(active):
-                g = np.asarray(row[f"g{i}"].toArray(), dtype=float) / n
+                g = grads[i] / n
                 eta = r.spec.step / math.sqrt(t)
                 prev = r.weights
                 with np.errstate(over="ignore", invalid="ignore"):

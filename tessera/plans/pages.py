@@ -332,3 +332,22 @@ def l2_holdout_validation(spark: SparkSession, data_dir: str, seed: int = 123) -
     m = C.metrics_by_model(test, preds)
     return m.select(F.col("model").cast("double").alias("l2"), F.lit(n_train).cast("bigint").alias("n_train"),
                     F.col("n").alias("n_test"), "roc_auc")
+
+
+def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled pages set aside by validation, with the first reason that applies."""
+    return PG.quarantined_pages(read_table(spark, data_dir, "site_pages")).select(
+        "url_id", "category", "label", F.size("fields").alias("n_fields"), F.col("problem").alias("reason"))
+
+
+PAGE_QUARANTINE_SQL = """
+SELECT url_id, category, label, len(fields) AS n_fields,
+  CASE WHEN label IS NULL THEN 'missing label'
+       WHEN label NOT IN (0, 1) THEN 'label not 0 or 1'
+       WHEN fields IS NULL OR len(fields) <> 22 THEN 'wrong field count'
+       ELSE 'malformed number' END AS reason
+FROM site_pages
+WHERE label IS NULL OR label NOT IN (0, 1) OR fields IS NULL OR len(fields) <> 22
+   OR NOT list_bool_and(list_transform(fields, lambda x: replace(x, '"', '') = '?'
+          OR regexp_full_match(replace(x, '"', ''), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')))
+"""

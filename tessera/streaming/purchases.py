@@ -232,7 +232,7 @@ def late_purchase_audit(spark: SparkSession, data_dir: str, watermark_seconds: i
                      (F.max("_lateness") / 1e6).alias("max_lateness_seconds")))
 
 
-# Reference SQL over the whole feed table (each replayed delivery is the same row).
+# The same results in plain SQL over the whole feed table (a replayed delivery is the same row).
 _WINDOW_10S_SQL = "make_timestamp((epoch_us(ts) // 10000000) * 10000000)"
 
 DEDUPE_PURCHASE_STREAM_SQL = "SELECT DISTINCT seq, ts, \"user\", product, price FROM purchases"

@@ -137,4 +137,9 @@ def test_snapshots_equal_separate_runs(spark, sf001):
     long, *short = L.fit_gradient_descent(df, [L.GDSpec("logistic", 12, 1.0, 0.0, snapshots=(1, 5, 10))] +
                                           [L.GDSpec("logistic", k, 1.0, 0.0) for k in (1, 5, 10)], dim)
     for k, res in zip((1, 5, 10), short):
-        assert np.allclose(long.snapshots[k], res.weights, rtol=0, atol=0)
+        assert np.allclose(long.snapshots[k], res.weights, rtol=1e-12, atol=1e-15)
+
+
+def test_page_quarantine_matches_sql(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_same_rows(P.page_quarantine(spark, d), d, P.PAGE_QUARANTINE_SQL)
