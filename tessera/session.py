@@ -39,14 +39,17 @@ def build_session(master: str | None = None, app_name: str = "tessera",
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and written tables.
+
+    It is ``spark.checkpoint.dir`` when set.  Otherwise the jobs use a folder under
+    the session's warehouse location (``spark.sql.warehouse.dir``, shared storage on
+    a cluster) and record it as the checkpoint folder so that every job of the
+    session agrees on it.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running jobs "
-            "that write tables, checkpoints or stream state")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tessera_work"
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
