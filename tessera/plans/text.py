@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from tessera.functions.strings import parent_dir
 from tessera.operators import text as X
 from tessera.operators.relational import sample_with_replacement, top_n_per_group
-from tessera.session import new_run_dir
+from tessera.session import cut_lineage, new_run_dir
 from tessera.sources.tables import read_table, spread
 
 # The probe words of the original common-versus-rare comparison.
@@ -261,7 +261,8 @@ def post_pair_cosine(spark: SparkSession, data_dir: str, pairs: list[tuple[str,
         pair_df = _first_of_group_pairs(posts)
     else:
         pair_df = spark.createDataFrame(pairs, "doc_a string, doc_b string")
-    out = X.pair_cosines(_weights(spark, data_dir), pair_df)
+    # the weights feed both sides and the norms: materialise them once
+    out = X.pair_cosines(cut_lineage(_weights(spark, data_dir)), pair_df)
     return out.select(F.col("doc_a").alias("path_a"), F.col("doc_b").alias("path_b"), "cosine")
 
 
@@ -303,7 +304,8 @@ def group_similarity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean TF-IDF cosine between posts of every pair of groups (same group included)."""
     posts = _posts(spark, data_dir)
     groups = posts.select("path", parent_dir(F.col("path")).alias("group")).filter(F.col("group").isNotNull())
-    return X.group_similarity(_weights(spark, data_dir), groups)
+    # the weights feed the norms and the unit vectors: materialise them once
+    return X.group_similarity(cut_lineage(_weights(spark, data_dir)), groups)
 
 
 GROUP_SIMILARITY_MATRIX_SQL = "WITH " + _TF_SQL + """,

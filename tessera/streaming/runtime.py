@@ -111,3 +111,20 @@ def show_stream(stream: DataFrame, n: int = 10, output_mode: str = "append", che
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return writer.start()
+
+
+def stream_lines(spark: SparkSession, source: str = "text", path: str | None = None,
+                 host: str | None = None, port: int | None = None) -> DataFrame:
+    """Unbounded lines of text as (value, ts).
+
+    ``source="text"`` reads new files appearing under ``path`` (``ts`` is the time a
+    line is read); ``source="socket"`` reads a text socket with Spark's arrival
+    timestamps.  Pair it with the ``parse_*`` functions of ``tessera.sources.lines``.
+    """
+    if source == "socket":
+        raw = (spark.readStream.format("socket").option("host", host).option("port", port)
+               .option("includeTimestamp", True).load())
+        return raw.select("value", F.col("timestamp").alias("ts"))
+    if source == "text":
+        return spark.readStream.text(path).select("value", F.current_timestamp().alias("ts"))
+    raise ValueError("source must be 'text' or 'socket'")

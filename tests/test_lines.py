@@ -57,3 +57,22 @@ def test_small_helpers(spark):
     row = df.select(format_time(F.lit(0)).alias("t"), format_values("%d: %.1f%%", F.col("x"), F.col("p") * 100)
                     .alias("s")).orderBy("s").first()
     assert row.t == "1970-01-01 00:00:00" and row.s == "1: 25.0%"
+
+
+def test_stream_lines_from_text_files(spark):
+    import os
+    import tempfile
+
+    from tessera.sources.lines import parse_purchases
+    from tessera.streaming.runtime import await_stream, stream_lines
+    folder = tempfile.mkdtemp(prefix="tessera-lines-")
+    os.makedirs(f"{folder}/in")
+    # made-up purchase lines
+    with open(f"{folder}/in/a.txt", "w") as fh:
+        fh.write("Ann,Headphones,5.49\nBob,Kettle,9.99\n")
+    parsed = parse_purchases(stream_lines(spark, "text", path=f"{folder}/in"))
+    q = (parsed.writeStream.format("parquet").option("path", f"{folder}/out")
+         .option("checkpointLocation", f"{folder}/ck").trigger(availableNow=True).start())
+    await_stream(q)
+    rows = sorted(spark.read.parquet(f"{folder}/out").select("user", "price").collect())
+    assert [(r.user, r.price) for r in rows] == [("Ann", 5.49), ("Bob", 9.99)]
