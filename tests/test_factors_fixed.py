@@ -33,3 +33,25 @@ def test_blocked_top_k_equals_single_block(spark, sf0001):
     big = top_k_by_score(q, c, 5, metric="cosine", exclude_self=True, block_rows=100000).collect()
     key = lambda r: (r.qid, r.rank)
     assert [(r.qid, r.rank, r.cid) for r in sorted(small, key=key)] == [(r.qid, r.rank, r.cid) for r in sorted(big, key=key)]
+
+
+def test_blocked_top_k_edge_cases(spark):
+    from tessera.operators.blocked import top_k_by_score
+    # made-up vectors: 2 and 3 tie with 1 for query 1 under cosine, 4 is a zero vector
+    vecs = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [3.0, 0.0]), (4, [0.0, 0.0]), (5, [0.0, 1.0])]
+    df = spark.createDataFrame(vecs, "id long, features array<double>")
+    q = df.withColumnRenamed("id", "qid")
+    c = df.withColumnRenamed("id", "cid")
+    for block in (1, 2, 100):
+        out = {}
+        for r in top_k_by_score(q, c, 3, metric="cosine", exclude_self=True, block_rows=block).collect():
+            out.setdefault(r.qid, []).append((r.rank, r.cid, r.score))
+        assert [cid for _, cid, _ in sorted(out[1])] == [2, 3, 5]
+        assert sorted(out[1])[0][2] == 1.0
+        # the zero vector scores null against everything, ranked by id
+        assert [(cid, s) for _, cid, s in sorted(out[4])] == [(1, None), (2, None), (3, None)]
+        # a zero candidate ranks after every real score
+        assert all(cid != 4 for _, cid, _ in out[5][:2])
+        assert all(qid not in [cid for _, cid, _ in rows] for qid, rows in out.items())
+    few = top_k_by_score(q.filter("qid = 1"), c.filter("cid in (1, 2)"), 5, metric="dot", exclude_self=True).collect()
+    assert [(r.rank, r.cid) for r in few] == [(1, 2)]
