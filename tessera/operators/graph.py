@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
@@ -11,13 +11,15 @@ from tessera.session import cut_lineage
 def weighted_edges(links: DataFrame) -> DataFrame:
     """Distinct (src, dst) with ``n_links`` and ``weight = n_links / out(src)``.
 
-    The links are shuffled once by ``src``: the pair count and the per-source total
-    both run on that partitioning, so no second exchange is needed.
+    Both counts are aggregates combined map-side, so a hub source with a large share
+    of the links never lands whole in one task; the join of pairs with out-degrees
+    is one that adaptive execution can split when a source is hot.
     """
-    by_src = links.repartition("src")
-    pairs = by_src.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_links"))
-    out = F.sum("n_links").over(Window.partitionBy("src"))
-    return pairs.withColumn("weight", F.col("n_links") / out)
+    pairs = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_links"))
+    out = links.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
+    return (pairs.join(out, "src")
+                 .withColumn("weight", F.col("n_links") / F.col("_out"))
+                 .drop("_out"))
 
 
 def degrees(links: DataFrame) -> DataFrame:
