@@ -118,11 +118,14 @@ def _window_statistics(partials: DataFrame) -> DataFrame:
                     .agg(F.sum("n").cast("bigint").alias("n"), Summarizer.sum(array_to_vector("s")).alias("s")))
 
 
-def _fold(windows: list, start: dict[float, np.ndarray], steps, dim: int):
-    """Apply each window's update in time order for every step size; returns weight rows."""
-    out = []
+def _fold(windows, start: dict[float, np.ndarray], steps, dim: int):
+    """Apply each window's update in time order for every step size; yields weight rows.
+
+    ``windows`` must arrive in ascending ``batch_start`` order; it may be an iterator,
+    so the per-window statistics never need to sit on the driver all at once.
+    """
     current = {s: start[s].copy() for s in steps}
-    for row in sorted(windows, key=lambda r: r.batch_start):
+    for row in windows:
         s = np.asarray(row.s.toArray(), dtype=float)
         xtx = s[: dim * dim].reshape(dim, dim)
         xty = s[dim * dim:]
@@ -131,9 +134,23 @@ def _fold(windows: list, start: dict[float, np.ndarray], steps, dim: int):
             with np.errstate(over="ignore", invalid="ignore"):
                 grad = (xtx @ w - xty) / row.n
                 new = w - step * grad
-            out.append((row.batch_start, float(step), int(row.n), [float(v) for v in w], [float(v) for v in new]))
+            yield (row.batch_start, float(step), int(row.n), [float(v) for v in w], [float(v) for v in new])
             current[step] = new
-    return out
+
+
+FOLD_CHUNK_ROWS = 2000
+
+
+def _write_fold(spark: SparkSession, stats: DataFrame, start, steps, dim: int, folder: str) -> None:
+    """Fold windows read in order from ``stats`` and write the weight rows in chunks."""
+    ordered = stats.orderBy("batch_start").toLocalIterator()
+    chunk, part = [], 0
+    for row in _fold(ordered, start, steps, dim):
+        chunk.append(row)
+        if len(chunk) >= FOLD_CHUNK_ROWS:
+            spark.createDataFrame(chunk, WEIGHTS_SCHEMA).write.mode("overwrite").parquet(f"{folder}/chunk={part:06d}")
+            chunk, part = [], part + 1
+    spark.createDataFrame(chunk, WEIGHTS_SCHEMA).write.mode("overwrite").parquet(f"{folder}/chunk={part:06d}")
 
 
 def _latest_weights(spark: SparkSession, weights_dir: str, steps, dim: int, before=None) -> dict:
@@ -156,13 +173,12 @@ def train_online(spark: SparkSession, data_dir: str, steps=(0.01,), dim: int = D
     steps = tuple(float(s) for s in steps)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        windows = df.collect()
-        if not windows:
-            return
-        first = min(r.batch_start for r in windows)
-        start = _latest_weights(spark, weights_dir, steps, dim, before=first)
-        rows = _fold(windows, start, steps, dim)
-        write_batch(spark.createDataFrame(rows, WEIGHTS_SCHEMA), weights_dir, batch_id)
+        df = df.persist()
+        first = df.agg(F.min("batch_start").alias("m")).collect()[0].m
+        if first is not None:
+            start = _latest_weights(spark, weights_dir, steps, dim, before=first)
+            _write_fold(spark, df, start, steps, dim, f"{weights_dir}/batch={batch_id:012d}")
+        df.unpersist()
 
     partials = _partial_statistics(_training_rows(feed(spark, source, SCHEMA), dim))
     stream = partials.withWatermark("batch_start", LATENESS)
@@ -179,11 +195,9 @@ def train_online(spark: SparkSession, data_dir: str, steps=(0.01,), dim: int = D
     rows = _training_rows(batch_input(spark, source, SCHEMA), dim)
     if last is not None:
         rows = rows.filter(F.col("ts") >= F.lit(last) + F.expr(f"INTERVAL {WIDTH_SECONDS} SECONDS"))
-    tail = _window_statistics(_partial_statistics(rows)).collect()
     start = _latest_weights(spark, weights_dir, steps, dim)
-    spark.createDataFrame(_fold(tail, start, steps, dim), WEIGHTS_SCHEMA) \
-         .write.mode("overwrite").parquet(f"{run_dir}/drain")
-    return run_dir, stored.unionByName(spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{run_dir}/drain"))
+    _write_fold(spark, _window_statistics(_partial_statistics(rows)), start, steps, dim, f"{run_dir}/drain")
+    return run_dir, stored.unionByName(read_parts(spark, f"{run_dir}/drain", WEIGHTS_SCHEMA))
 
 
 def online_regression_weights(spark: SparkSession, data_dir: str, step: float = 0.01, dim: int = DIM) -> DataFrame:

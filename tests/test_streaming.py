@@ -168,3 +168,11 @@ def test_late_audit_matches_sequential_scan(spark, sf001):
     high = want
     late = pdf[(pdf.ts.dt.floor("10s") + pd.Timedelta(seconds=10)) <= high - pd.Timedelta(seconds=1800)]
     assert audit.late_purchases.sum() == len(late)
+
+
+def test_fold_chunks_do_not_change_weights(spark, sf001, monkeypatch):
+    whole = {r.batch_start: r.weights for r in Q.online_regression_weights(spark, sf001).collect()}
+    monkeypatch.setattr(Q, "FOLD_CHUNK_ROWS", 7)
+    chunked = {r.batch_start: r.weights for r in Q.online_regression_weights(spark, sf001).collect()}
+    assert set(whole) == set(chunked)
+    assert all(np.allclose(whole[k], chunked[k], rtol=0, atol=0) for k in whole)
