@@ -78,6 +78,16 @@ def points_ingest(spark: SparkSession, data_dir: str, dim: int = DIM, run_dir: s
     return read_parts(spark, f"{run_dir}/points", SCHEMA)
 
 
+QUARANTINE_SCHEMA = T.StructType(SCHEMA.fields + [T.StructField("reason", T.StringType())])
+
+
+def points_quarantine(spark: SparkSession, data_dir: str, dim: int = DIM, run_dir: str | None = None) -> DataFrame:
+    """Run the point ingest and return the rows it set aside (once per offset), with the reason."""
+    run_dir = run_dir or new_run_dir(spark, "points_ingest")
+    points_ingest(spark, data_dir, dim, run_dir)
+    return read_parts(spark, f"{run_dir}/quarantine", QUARANTINE_SCHEMA)
+
+
 def _training_rows(df: DataFrame, dim: int) -> DataFrame:
     return df.filter(F.col("label").isNotNull() & has_full_vector(dim))
 
@@ -247,3 +257,14 @@ SELECT DISTINCT seq, ts, label, features FROM points
 WHERE label IS NOT NULL AND isfinite(label) AND len(features) = 100
   AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))
 """
+
+POINTS_QUARANTINE_SQL = """
+SELECT DISTINCT seq, ts, label, features,
+  CASE WHEN label IS NULL THEN 'null label'
+       WHEN features IS NULL OR len(features) <> 100 OR list_count(features) <> len(features) THEN 'wrong vector'
+       ELSE 'non-finite value' END AS reason
+FROM points
+WHERE NOT (label IS NOT NULL AND isfinite(label) AND len(features) = 100
+           AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x))))
+   OR features IS NULL
+"""

@@ -76,6 +76,16 @@ def purchase_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = No
     return read_parts(spark, f"{run_dir}/purchases", SCHEMA)
 
 
+QUARANTINE_SCHEMA = T.StructType(SCHEMA.fields + [T.StructField("reason", T.StringType())])
+
+
+def purchase_quarantine(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Run the purchase ingest and return the rows it set aside (once per offset), with the reason."""
+    run_dir = run_dir or new_run_dir(spark, "purchase_ingest")
+    purchase_ingest(spark, data_dir, run_dir)
+    return read_parts(spark, f"{run_dir}/quarantine", QUARANTINE_SCHEMA)
+
+
 def dedupe_purchase_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The feed without replayed deliveries (one row per seq); no validation."""
     run_dir = run_dir or new_run_dir(spark, "dedupe_purchase_stream")
@@ -265,3 +275,11 @@ RUNNING_USER_TOTALS_SQL = """
 SELECT "user", count(*) AS purchases, CAST(sum(CAST(price AS DECIMAL(20,2))) AS DECIMAL(20,2)) AS revenue
 FROM purchases WHERE "user" IS NOT NULL AND price IS NOT NULL GROUP BY "user"
 """
+
+PURCHASE_QUARANTINE_SQL = """
+SELECT DISTINCT seq, ts, "user", product, price,
+  CASE WHEN "user" IS NULL THEN 'null user' WHEN trim("user") = '' THEN 'empty user'
+       WHEN product IS NULL THEN 'null product' ELSE 'null price' END AS reason
+FROM purchases
+WHERE "user" IS NULL OR trim("user") = '' OR product IS NULL OR price IS NULL
+"""

@@ -20,6 +20,8 @@ CASES = [
     (P.running_user_totals, P.RUNNING_USER_TOTALS_SQL),
     (H.windowed_word_counts, H.WINDOWED_WORD_COUNTS_SQL),
     (Q.points_ingest, Q.POINTS_INGEST_SQL),
+    (P.purchase_quarantine, P.PURCHASE_QUARANTINE_SQL),
+    (Q.points_quarantine, Q.POINTS_QUARANTINE_SQL),
 ]
 
 
