@@ -89,11 +89,12 @@ def fold_sum(df: DataFrame, col: str, zero: int = 1, partitions: int = 3) -> Dat
 def column_summary(df: DataFrame, vec_col: str, keys: Sequence[str] = ()) -> DataFrame:
     """Statistics for every position of an array column (per group of ``keys``).
 
-    One row per (keys, pos): count, mean, sample variance (null below two values), min,
-    max, nonzeros, L1 and L2 norms.  Null elements are skipped at their position.
+    One row per (keys, pos) that some vector has: count, mean, sample variance (null
+    below two values), min, max, nonzeros, L1 and L2 norms.  Null elements are
+    skipped at their position (a position holding only nulls reports count 0).
     The explode feeds a hash aggregate on (keys, pos), which is combined map-side.
     """
-    exploded = df.select(*keys, F.posexplode(vec_col).alias("pos", "x")).filter(F.col("x").isNotNull())
+    exploded = df.select(*keys, F.posexplode(vec_col).alias("pos", "x"))
     return (exploded.groupBy(*keys, "pos").agg(
         F.count("x").alias("count"),
         F.avg("x").alias("mean"),

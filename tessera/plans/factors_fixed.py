@@ -61,7 +61,7 @@ x AS (SELECT side, CAST(i - 1 AS INTEGER) AS pos, features[i] AS x FROM f, range
 SELECT side, pos, count(x) AS count, avg(x) AS mean,
        CASE WHEN count(x) >= 2 THEN var_samp(x) END AS variance, min(x) AS min, max(x) AS max,
        count(CASE WHEN x <> 0 THEN 1 END) AS nonzeros, sum(abs(x)) AS norm_l1, sqrt(sum(x * x)) AS norm_l2
-FROM x WHERE x IS NOT NULL GROUP BY side, pos
+FROM x GROUP BY side, pos
 """
 
 
