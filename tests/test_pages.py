@@ -143,3 +143,31 @@ def test_snapshots_equal_separate_runs(spark, sf001):
 def test_page_quarantine_matches_sql(spark, sf001, odd):
     for d in (sf001, odd):
         assert_same_rows(P.page_quarantine(spark, d), d, P.PAGE_QUARANTINE_SQL)
+
+
+def _hard_roc(y, p):
+    tp = ((y == 1) & (p == 1)).sum()
+    fn = ((y == 1) & (p == 0)).sum()
+    fp = ((y == 0) & (p == 1)).sum()
+    tn = ((y == 0) & (p == 0)).sum()
+    return (1 + tp / (tp + fn) - fp / (fp + tn)) / 2
+
+
+def test_sweeps_brute_force(spark, sf001):
+    pdf = P.page_features_standardized(spark, sf001).toPandas()
+    X = np.vstack(pdf["features"].to_numpy())
+    y = pdf["label"].to_numpy()
+
+    def roc_of(w):
+        with np.errstate(over="ignore"):
+            p = (1 / (1 + np.exp(-(X @ w))) > 0.5).astype(float)
+        return _hard_roc(y, p)
+
+    opt = {(r.param, r.value): r.roc_auc for r in P.optimizer_sweep(spark, sf001).collect()}
+    for it in (1, 5, 10, 50):
+        assert opt[("iterations", float(it))] == pytest.approx(roc_of(_numpy_gd(X, y, "logistic", it, 1.0, 0.0)[0]))
+    for st in (0.001, 0.01, 0.1, 1.0, 10.0):
+        assert opt[("step", st)] == pytest.approx(roc_of(_numpy_gd(X, y, "logistic", 10, st, 0.0)[0]))
+    l2 = {r.l2: r.roc_auc for r in P.l2_sweep(spark, sf001).collect()}
+    for v in (0.001, 0.01, 0.1, 1.0, 10.0):
+        assert l2[v] == pytest.approx(roc_of(_numpy_gd(X, y, "logistic", 10, 1.0, v)[0]))
