@@ -83,9 +83,16 @@ def run_windowed(spark: SparkSession, source_path: str, schema: T.StructType,
     run_dir = run_dir or new_run_dir(spark, job)
     result_dir = f"{run_dir}/result"
     stream = prepare(feed(spark, source_path, schema, max_files_per_trigger).withWatermark("ts", watermark))
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        # finish may read the finished windows more than once; compute them once
+        df = df.persist()
+        write_batch(finish(df), result_dir, batch_id)
+        df.unpersist()
+
     query = (aggregate(stream).writeStream.outputMode("append")
              .option("checkpointLocation", f"{run_dir}/checkpoint")
-             .foreachBatch(lambda df, batch_id: write_batch(finish(df), result_dir, batch_id))
+             .foreachBatch(sink)
              .trigger(availableNow=True).start())
     await_stream(query)
     done = read_parts(spark, result_dir, result_schema)
