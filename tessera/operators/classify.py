@@ -106,3 +106,27 @@ def tree_predictions(model, df: DataFrame, features_col: str = "features") -> Da
     data = df.withColumn("_vec", array_to_vector(F.col(features_col)))
     out = model.transform(data)
     return out.drop("_vec", "rawPrediction", "probability")
+
+
+def curve_areas(scored: DataFrame, score_col: str = "score", label_col: str = "label") -> tuple[float, float]:
+    """(ROC area, PR area) of real-valued scores, exact (no binning).
+
+    Spark's evaluator starts the PR curve at the precision of the highest-scoring
+    group; the curve here starts at (recall 0, precision 1), so the triangle between
+    the two starts, ``r1 * (1 - p1) / 2``, is added, where (r1, p1) is the operating
+    point of the top-scoring group.  On hard 0/1 scores this equals the formulas of
+    :func:`binary_metrics`.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    data = scored.select(F.col(score_col).cast("double").alias("s"), F.col(label_col).cast("double").alias("y"))
+    ev = BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y", numBins=0)
+    roc = ev.setMetricName("areaUnderROC").evaluate(data)
+    pr = ev.setMetricName("areaUnderPR").evaluate(data)
+    top = (data.agg(F.max("s").alias("m"), F.sum("y").alias("pos")).collect()[0])
+    first = data.filter(F.col("s") == F.lit(top.m)).agg(F.sum("y").alias("tp"), F.count(F.lit(1)).alias("k")).collect()[0]
+    if top.pos:
+        r1 = first.tp / top.pos
+        p1 = first.tp / first.k
+        pr += r1 * (1.0 - p1) / 2.0
+    return roc, pr

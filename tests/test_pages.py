@@ -171,3 +171,14 @@ def test_sweeps_brute_force(spark, sf001):
     l2 = {r.l2: r.roc_auc for r in P.l2_sweep(spark, sf001).collect()}
     for v in (0.001, 0.01, 0.1, 1.0, 10.0):
         assert l2[v] == pytest.approx(roc_of(_numpy_gd(X, y, "logistic", 10, 1.0, v)[0]))
+
+
+def test_curve_areas_reduce_to_hard_formulas(spark):
+    rows = [(1.0, 1.0)] * 3 + [(0.0, 1.0)] + [(1.0, 0.0)] * 2 + [(0.0, 0.0)] * 4
+    df = spark.createDataFrame(rows, "label double, score double")
+    roc, pr = C.curve_areas(df)
+    assert roc == pytest.approx(0.7)
+    assert pr == pytest.approx(0.775)
+    # real-valued scores: a perfect ranking has both areas 1
+    perfect = spark.createDataFrame([(1.0, 0.9), (1.0, 0.8), (0.0, 0.3), (0.0, 0.1)], "label double, score double")
+    assert C.curve_areas(perfect) == (pytest.approx(1.0), pytest.approx(1.0))
