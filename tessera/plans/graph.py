@@ -16,7 +16,7 @@ def pagerank(spark: SparkSession, data_dir: str, rounds: int = 5, damping: float
     """Five rounds of unnormalized PageRank; writes and returns the rank table."""
     ranks = G.pagerank(read_table(spark, data_dir, "links"), rounds, damping)
     out_dir = out_dir or new_run_dir(spark, "pagerank")
-    ranks.write.mode("overwrite").parquet(f"{out_dir}/ranks")
+    ranks.write.parquet(f"{out_dir}/ranks")
     return spark.read.parquet(f"{out_dir}/ranks")
 
 

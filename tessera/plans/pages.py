@@ -30,7 +30,7 @@ def page_numeric_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Valid labelled pages as numeric vectors; malformed rows are written to a quarantine."""
     pages = read_table(spark, data_dir, "site_pages")
     out_dir = out_dir or new_run_dir(spark, "page_numeric_features")
-    PG.quarantined_pages(pages).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    PG.quarantined_pages(pages).write.parquet(f"{out_dir}/quarantine")
     return PG.numeric_features(pages)
 
 

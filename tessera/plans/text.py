@@ -189,7 +189,7 @@ def idf_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Per bucket: document frequency, N and IDF; written so later jobs can weight new text."""
     _, idf, _ = _tfidf_parts(spark, data_dir)
     out_dir = out_dir or new_run_dir(spark, "idf_table")
-    idf.write.mode("overwrite").parquet(f"{out_dir}/idf")
+    idf.write.parquet(f"{out_dir}/idf")
     return spark.read.parquet(f"{out_dir}/idf")
 
 
@@ -200,9 +200,9 @@ def post_tfidf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Whole text job: tokens, hashed counts and IDF weights; writes the frequency and weight tables."""
     tf, idf, _ = _tfidf_parts(spark, data_dir)
     out_dir = out_dir or new_run_dir(spark, "post_tfidf")
-    idf.write.mode("overwrite").parquet(f"{out_dir}/idf")
+    idf.write.parquet(f"{out_dir}/idf")
     idf_written = spark.read.parquet(f"{out_dir}/idf")
-    X.tfidf(tf, idf_written).write.mode("overwrite").parquet(f"{out_dir}/weights")
+    X.tfidf(tf, idf_written).write.parquet(f"{out_dir}/weights")
     return spark.read.parquet(f"{out_dir}/weights")
 
 
