@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Word characters for tokenizing are ASCII letters, digits and underscore, so every
@@ -15,15 +15,14 @@ SINGLE_SPACE = " "
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def java_split(s: Column, regex: str) -> Column:
-    """Split like Java's ``String.split(regex)``: keep a leading empty piece, drop the
-    trailing empty ones; ``""`` gives ``[""]`` and a string of separators gives ``[]``.
+def trim_split(pieces: Column, s: Column) -> Column:
+    """Finish a Java-style split from ``pieces = split(s, regex, -1)``.
 
-    Spark's ``split`` keeps trailing empty pieces, so they are trimmed here by cutting
-    the array after its last non-empty element.  The lambda only looks at single
-    elements, so the split itself is evaluated once per row.
+    Java's ``String.split(regex)`` keeps a leading empty piece and drops the trailing
+    ones; ``""`` gives ``[""]`` and a string of separators gives ``[]``.  Spark's
+    ``split`` keeps trailing empty pieces, so the array is cut after its last
+    non-empty element.  The lambda only looks at single elements.
     """
-    pieces = F.split(s, regex, -1)
     # position (from the end) of the last non-empty piece; 0 when every piece is empty
     from_end = F.array_position(F.transform(F.reverse(pieces), lambda x: x != ""), True)
     return (F.when(s.isNull(), F.lit(None))
@@ -32,6 +31,24 @@ def java_split(s: Column, regex: str) -> Column:
             .otherwise(F.slice(pieces, 1, F.size(pieces) - from_end + 1)))
 
 
+def java_split(s: Column, regex: str) -> Column:
+    """Split like Java's ``String.split(regex)`` (see :func:`trim_split`)."""
+    return trim_split(F.split(s, regex, -1), s)
+
+
+def with_java_split(df: DataFrame, text: str, regex: str, out: str, lower: bool = True) -> DataFrame:
+    """Add ``out``: the Java-style split of column ``text`` (lower-cased pieces by default).
+
+    The regex split is computed in its own projection and referenced by name, so it
+    runs once per row even though the trimming refers to it several times.
+    """
+    pieces = df.withColumn("_pieces", F.split(F.col(text), regex, -1))
+    tokens = trim_split(F.col("_pieces"), F.col(text))
+    if lower:
+        tokens = F.transform(tokens, lambda t: F.lower(t))
+    return pieces.withColumn(out, tokens).drop("_pieces")
+
+
 def word_tokens(s: Column) -> Column:
     """Lower-cased word tokens of ``s``: split on runs of non-word characters."""
     return F.transform(java_split(s, NON_WORD_RUN), lambda t: F.lower(t))

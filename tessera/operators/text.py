@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import hash_bucket
-from tessera.functions.strings import has_digit, parent_dir, space_tokens, word_tokens
+from tessera.functions.strings import NON_WORD_RUN, SINGLE_SPACE, has_digit, parent_dir, with_java_split
 
 # The five stop words of the original cleaning step (exactly these, not a stock list).
 STOP_WORDS = ("the", "to", "a", "of", "and")
@@ -37,21 +37,24 @@ def document_groups(corpus: DataFrame, doc: str = "path") -> DataFrame:
 def word_token_rows(corpus: DataFrame, doc: str = "path", text: str = "text",
                     drop_digits: bool = False) -> DataFrame:
     """One row per token occurrence: (doc, pos, token), pos counted before any removal."""
-    rows = corpus.select(doc, F.posexplode(word_tokens(F.col(text))).alias("pos", "token"))
+    split = with_java_split(corpus.select(doc, text), text, NON_WORD_RUN, "_tokens")
+    rows = split.select(doc, F.posexplode("_tokens").alias("pos", "token"))
     rows = rows.withColumn("pos", F.col("pos").cast("int"))
     return rows.filter(~has_digit(F.col("token"))) if drop_digits else rows
 
 
 def space_token_counts(corpus: DataFrame, text: str = "text") -> DataFrame:
     """Corpus-wide counts of lower-cased tokens split on single spaces only."""
-    return (corpus.select(F.explode(space_tokens(F.col(text))).alias("token"))
-                  .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
+    split = with_java_split(corpus.select(text), text, SINGLE_SPACE, "_tokens")
+    return (split.select(F.explode("_tokens").alias("token"))
+                 .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
 
 
 def word_token_counts(corpus: DataFrame, text: str = "text") -> DataFrame:
     """Corpus-wide counts of every word token (digits included)."""
-    return (corpus.select(F.explode(word_tokens(F.col(text))).alias("token"))
-                  .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
+    split = with_java_split(corpus.select(text), text, NON_WORD_RUN, "_tokens")
+    return (split.select(F.explode("_tokens").alias("token"))
+                 .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
 
 
 def token_counts(corpus: DataFrame, text: str = "text") -> DataFrame:
