@@ -178,9 +178,9 @@ HASHED_TERM_COUNTS_SQL = "WITH " + _TF_SQL + "SELECT path, bucket, tf FROM tf"
 
 
 def _tfidf_parts(spark: SparkSession, data_dir: str, dim: int = X.DIM):
-    posts = _posts(spark, data_dir)
-    n_docs = posts.count()
-    tf = X.hashed_tf(posts, dim=dim)
+    # N from the plain scan (Parquet metadata), not from the spread copy of the texts
+    n_docs = read_table(spark, data_dir, "posts").count()
+    tf = X.hashed_tf(_posts(spark, data_dir), dim=dim)
     idf = X.idf_table(tf, n_docs)
     return tf, idf, n_docs
 
@@ -198,11 +198,14 @@ IDF_TABLE_SQL = "WITH " + _TF_SQL + "SELECT bucket, df, n_docs, idf FROM idf"
 
 def post_tfidf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole text job: tokens, hashed counts and IDF weights; writes the frequency and weight tables."""
-    tf, idf, _ = _tfidf_parts(spark, data_dir)
+    n_docs = read_table(spark, data_dir, "posts").count()
+    # both tables come from the same term counts: tokenize the corpus once
+    tf = X.hashed_tf(_posts(spark, data_dir)).persist()
     out_dir = out_dir or new_run_dir(spark, "post_tfidf")
-    idf.write.parquet(f"{out_dir}/idf")
+    X.idf_table(tf, n_docs).write.parquet(f"{out_dir}/idf")
     idf_written = spark.read.parquet(f"{out_dir}/idf")
     X.tfidf(tf, idf_written).write.parquet(f"{out_dir}/weights")
+    tf.unpersist()
     return spark.read.parquet(f"{out_dir}/weights")
 
 
