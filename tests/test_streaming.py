@@ -178,3 +178,12 @@ def test_fold_chunks_do_not_change_weights(spark, sf001, monkeypatch):
     chunked = {r.batch_start: r.weights for r in Q.online_regression_weights(spark, sf001).collect()}
     assert set(whole) == set(chunked)
     assert all(np.allclose(whole[k], chunked[k], rtol=0, atol=0) for k in whole)
+
+
+def test_empty_feed_gives_no_rows(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="tessera-empty-")
+    for table in ("purchases", "points"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").limit(0).write.parquet(f"{folder}/{table}.parquet")
+    assert P.purchase_report(spark, folder).count() == 0
+    assert P.running_user_totals(spark, folder).count() == 0
+    assert Q.online_regression_weights(spark, folder).count() == 0
