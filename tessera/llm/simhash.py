@@ -18,7 +18,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
 SAMPLE_ROWS = 65_536    # fingerprints that place the vantage points
-SHARD_ROWS = 16_384     # fingerprints aimed at per shard
+SHARD_ROWS = 4_096      # fingerprints aimed at per shard
 LEAF_ROWS = 1_024       # fingerprints compared with each other directly
 VANTAGE_TRIES = 12
 
