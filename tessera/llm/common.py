@@ -23,7 +23,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     work that made the rows.
     """
     path = new_run_dir(df.sparkSession, f"llm/{name}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -55,6 +55,7 @@ def map_batches(df: DataFrame, step: Callable[[dict[str, list]], dict[str, list]
 ARROW_TYPES = {
     "long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(),
     "binary": pa.binary(), "array<int>": pa.list_(pa.int32()), "array<double>": pa.list_(pa.float64()),
+    "array<long>": pa.list_(pa.int64()), "array<string>": pa.list_(pa.string()),
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from zlib import crc32
 
 import numpy as np
@@ -14,41 +15,46 @@ from tessera.llm.common import bounded_sample, documents, map_batches, with_deci
 
 BUCKETS = 4_096
 FIT_ROWS = 8_000        # documents that the linear model is fitted on
-MIN_VOTE_WORDS = 5      # shorter texts are left to the length labeller
+MIN_VOTE_WORDS = 5      # shorter texts get no votes
+FEW_WORDS = 10          # at this length the words count half
 ROUNDS = 50
 MEMO_WORDS = 300_000
 GOOD, BAD, ABSTAIN = "1", "0", "-"
 
-MARKS = re.compile(rb"[^\w\s]", re.ASCII)
+LABELLERS = 8
+
+# a word as prose writes it, with at most a mark before and two after; bytes above 127 are letters
+PROSE_WORD = re.compile(rb"[('\"]?[A-Za-z\x80-\xff]?[a-z\x80-\xff]*(?:['-][a-z\x80-\xff]+)?[.,;:?!)'\"]{0,2}|[0-9][0-9.,:/-]*")
 
 
 def votes(text: bytes) -> str:
     """One character per labeller: 1 for good text, 0 for bad, - for no opinion.
 
-    The labellers look at length, marks that prose hardly uses, capitals, separators, repeated
-    words, repeated lines, and sentence ends.  Each sees a part of the evidence and errs.
+    Labellers that know one kind of junk speak up only against it; those that look at prose as a
+    whole vote both ways.  Each kind of junk is seen by two or more of them.  Texts of a few words
+    give no evidence.
     """
     words = text.split()
     count = len(words)
     if count < MIN_VOTE_WORDS:
-        return (BAD if not count else ABSTAIN) * 7
-    size = len(text)
-    odd = sum(text.count(c) for c in b"#*$%&<>{}~^@=") / count
-    letters = len(re.findall(rb"[a-z]", text)) + 1
-    capitals = len(re.findall(rb"[A-Z]", text))
+        return ABSTAIN * LABELLERS
+    prose = sum(w is not None for w in map(PROSE_WORD.fullmatch, words)) / count
+    marks = sum(text.count(c) for c in b"#*$%&<>{}~^@=|!\\") / count
+    letters = sum(map(text.count, b"etaoinsr")) + 1
+    capitals = sum(map(text.count, b"ETAOINSR"))
     lone = sum(len(w) == 1 and not w.isalnum() for w in words) / count
     distinct = len(set(words)) / min(count, 400)
-    lines = [line for line in text.split(b"\n") if len(line) > 20]
-    ends = len(re.findall(rb"[.?!]\s", text + b"\n"))
-    per_sentence = count / max(1, ends)
+    again = sum(map(bytes.__eq__, words, words[1:])) / count
+    ends = text.count(b". ") + text.count(b".\n") + text.count(b"? ") + text.count(b"! ") + 1
     return "".join((
-        ABSTAIN if 20 <= count < 60 else GOOD if count >= 60 else ABSTAIN,
-        BAD if odd > 0.3 else GOOD if odd < 0.05 else ABSTAIN,
-        BAD if capitals > letters else GOOD if capitals < 0.15 * letters else ABSTAIN,
-        BAD if lone > 0.15 else GOOD if lone < 0.03 else ABSTAIN,
-        BAD if distinct < 0.25 else GOOD if distinct > 0.4 else ABSTAIN,
-        ABSTAIN if len(lines) < 4 else BAD if len(set(lines)) < 0.6 * len(lines) else GOOD,
-        BAD if per_sentence > 80 or size > 20 * count else GOOD if 3 <= per_sentence <= 40 else ABSTAIN,
+        BAD if prose < 0.7 else GOOD if prose > 0.85 else ABSTAIN,
+        BAD if marks > 0.3 else GOOD if marks < 0.05 else ABSTAIN,
+        BAD if capitals > letters else ABSTAIN,
+        BAD if lone > 0.15 else ABSTAIN,
+        BAD if count > 40 and distinct < 0.25 else ABSTAIN,
+        BAD if again > 0.2 else ABSTAIN,
+        BAD if len(zlib.compress(text, 1)) < 0.2 * len(text) else ABSTAIN,
+        ABSTAIN if count < 40 else BAD if count > 60 * ends else GOOD if 3 * ends < count < 40 * ends else ABSTAIN,
     ))
 
 
@@ -92,7 +98,10 @@ _buckets = Buckets()
 
 
 def features(text: bytes) -> np.ndarray:
-    """Hashed words, word shapes and repeats of a whole text, as a vector of length 1."""
+    """Hashed words, word shapes and repeats of a whole text.
+
+    The vector's length nears 1 for long texts; short ones have less of it and lean on the intercept.
+    """
     words = text.split()
     if not words:
         return np.zeros(BUCKETS, np.float32)
@@ -101,26 +110,27 @@ def features(text: bytes) -> np.ndarray:
     counts = counts.astype(float)
     counts[0] += 4 * np.count_nonzero(packed[1:] == packed[:-1])
     root = np.sqrt(counts)
-    return (root / np.sqrt(counts.sum())).astype(np.float32)
+    return (root / np.sqrt(counts.sum()) * len(words) / (len(words) + FEW_WORDS)).astype(np.float32)
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, steps: int = 300, rate: float = 8.0, l2: float = 1e-5) -> np.ndarray:
-    """Logistic weights, the intercept last, for soft labels ``y``."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+def fit_linear(x: np.ndarray, y: np.ndarray, steps: int = 300, rate: float = 0.8, l2: float = 1e-5) -> np.ndarray:
+    """Logistic weights for soft labels ``y``, with the log odds of their mean as fixed intercept at the end."""
+    mean = np.clip(y.mean(), 0.01, 0.99)
+    start = np.log(mean / (1 - mean))
     w = np.zeros(x.shape[1], np.float32)
     speed = np.zeros_like(w)
     for _ in range(steps):
-        error = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - y
-        speed = 0.9 * speed - rate * 0.1 * (x.T @ error.astype(np.float32) / len(x) + l2 * w)
+        error = 1 / (1 + np.exp(-np.clip(x @ w + start, -30, 30))) - y
+        speed = 0.9 * speed - rate * (x.T @ error.astype(np.float32) / len(x) + l2 * w)
         w = w + speed
-    return w
+    return np.append(w, np.float32(start))
 
 
 def quality_scores(docs: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     """``doc_id, quality, accepted``: the chance that each document is good text, and whether it is 0.5 or more.
 
     All documents vote, and the labellers' accuracies come from the counts of all vote patterns.
-    The linear model is fitted on about ``fit_rows`` documents chosen by a hash of ``doc_id``.
+    The linear model is fitted on those with any vote among about ``fit_rows`` documents chosen by a hash of ``doc_id``.
     No true label is used.  A null text is an empty one, and texts without words are rejected.
     """
     texts = docs.select("doc_id", "text")
@@ -128,9 +138,9 @@ def quality_scores(docs: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     chances = label_model({r.votes: r["count"] for r in ballots.groupBy("votes").count().collect()})
 
     def example(columns):
-        rows = [features(t or b"") for t in columns["text"]]
-        return {"x": [r.astype(np.float16).tobytes() for r in rows],
-                "y": [chances[votes(t or b"")] for t in columns["text"]]}
+        ballots = [(t, votes(t)) for t in columns["text"] if t]
+        ballots = [(t, v) for t, v in ballots if v.strip(ABSTAIN)]
+        return {"x": [features(t).astype(np.float16).tobytes() for t, _ in ballots], "y": [chances[v] for _, v in ballots]}
 
     sample = map_batches(bounded_sample(texts, "doc_id", fit_rows, 3), example, "x binary, y double").collect()
     x = np.frombuffer(b"".join(r.x for r in sample), np.float16).reshape(-1, BUCKETS).astype(np.float32)
