@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tessera.llm.common import documents, map_batches, staged, with_decisions
+from tessera.llm.common import discard, documents, map_batches, release_shuffles, staged, with_decisions
 
 WINDOW = 13             # words of a passage that count as repeated
 ANCHOR = 6              # words that stand for the windows around them
@@ -37,27 +37,50 @@ def anchors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return runs, within.argmin(axis=1) + np.arange(len(within))
 
 
-def shared_anchors(texts: DataFrame) -> DataFrame:
-    """``doc_id, shared``: the anchors of each document that another document has too."""
+def passage_hints(texts: DataFrame) -> DataFrame:
+    """``doc_id, copy, shared`` for documents that may repeat others or be repeated.
+
+    ``copy`` marks those whose whole text an earlier document has.  ``shared`` lists the anchors that
+    a document has in common with a different text; it is null for copies, whose first one speaks for
+    them, so a text that a third of all documents repeat is looked at once.
+    """
     def mark(columns):
         found = []
         for text in columns["text"]:
             runs, at = anchors((text or b"").split())
             found.append(np.unique(runs[at]).view(np.int64))
-        return {"doc_id": pa.array(np.repeat(np.array(columns["doc_id"], np.int64), [len(f) for f in found])),
+        return {"text_id": pa.array(np.repeat(np.array(columns["text_id"], np.int64), [len(f) for f in found])),
                 "anchor": pa.array(np.concatenate(found))}
 
-    marks = map_batches(texts, mark, "doc_id long, anchor long")
-    ends = marks.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    return marks.join(ends.where("low < high").select("anchor"), "anchor").groupBy("doc_id").agg(
-        F.collect_list("anchor").alias("shared"))
+    digest = F.xxhash64("text").alias("text_id")
+    marks = staged(map_batches(texts.select(digest, "text"), mark, "text_id long, anchor long"), "anchors")
+    ends = marks.groupBy("anchor").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
+    common = staged(ends.where("low < high").select("anchor"), "shared-anchors")
+    del ends
+    release_shuffles(texts.sparkSession)
+    lists = marks.join(common, "anchor").groupBy("text_id").agg(
+        F.collect_set("anchor").alias("shared"))
+    ids = texts.select("doc_id", digest, F.xxhash64(F.lit(1), "text").alias("check"))
+    firsts = ids.groupBy("text_id", "check").agg(F.min("doc_id").alias("first_doc"))
+    copies = ids.join(firsts, ["text_id", "check"]).where("doc_id > first_doc").select(
+        "doc_id", F.lit(True).alias("copy"), F.lit(None).cast("array<long>").alias("shared"))
+    sources = firsts.join(lists, "text_id").select(F.col("first_doc").alias("doc_id"), F.lit(False), "shared")
+    hints = staged(copies.distinct().unionAll(sources), "passage-hints")
+    discard(marks, common)
+    del marks, common, lists, sources
+    release_shuffles(texts.sparkSession)
+    return hints
 
 
 def candidate_phrases(columns: dict[str, list]) -> dict[str, list]:
-    """Runs of windows around shared anchors, for each document, and its text if it has any."""
-    out = {"doc_id": columns["doc_id"], "n_words": [], "kept": [], "packed": [], "anchors": [], "starts": [], "phrases": []}
+    """Runs of windows around shared anchors, for each document, and its text if it has any.
+
+    Where it has none the result is known: a copy of an earlier text loses all its words if they fill a
+    window, and any other text loses nothing.
+    """
+    out = {"doc_id": columns["doc_id"], "n_words": [], "n_removed": [], "kept": [], "packed": [], "anchors": [], "starts": [], "phrases": []}
     pack = zstandard.ZstdCompressor(level=1).compress
-    for text, shared in zip(columns["text"], columns["shared"]):
+    for text, copy, shared in zip(columns["text"], columns["copy"], columns["shared"]):
         words = (text or b"").split()
         starts, ends, here = np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.int64)
         if shared:
@@ -67,8 +90,10 @@ def candidate_phrases(columns: dict[str, list]) -> dict[str, list]:
             here = runs[at[first]].view(np.int64)
             use = np.isin(here, np.array(shared, np.int64))
             starts, ends, here = first[use], last[use] + WINDOW, here[use]
-        joined = b" ".join(words)
+        removed = len(words) if copy and len(words) >= WINDOW else 0
+        joined = b"" if removed else b" ".join(words)
         out["n_words"].append(len(words))
+        out["n_removed"].append(removed)
         out["kept"].append(None if len(starts) else hashlib.sha256(joined).hexdigest())
         out["packed"].append(pack(joined) if len(starts) else None)
         out["anchors"].append(here.tolist())
@@ -143,16 +168,21 @@ def repeated_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     the shard of their anchor, equal phrases as one row; automata there find the windows that recur.
     """
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    joined = with_decisions(texts, shared_anchors(texts)).select("row.doc_id", "row.text", "verdict.shared")
-    parts = staged(map_batches(joined, candidate_phrases, "doc_id long, n_words long, kept string, packed binary, "
+    hints = passage_hints(texts)
+    joined = with_decisions(texts, hints).select("row.doc_id", "row.text", "verdict.copy", "verdict.shared")
+    parts = staged(map_batches(joined, candidate_phrases, "doc_id long, n_words long, n_removed long, kept string, packed binary, "
                                "anchors array<long>, starts array<long>, phrases array<string>"), "phrases")
+    discard(hints)
+    del hints, joined
+    release_shuffles(docs.sparkSession)
     phrases = parts.select("doc_id", F.explode(F.arrays_zip("anchors", "starts", "phrases")).alias("p")).select(
         "doc_id", "p.anchors", "p.starts", "p.phrases").toDF("doc_id", "anchor", "start", "phrase")
     distinct = phrases.groupBy("anchor", "phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shards = distinct.repartition("anchor").sortWithinPartitions("anchor")
     digest = [F.xxhash64("phrase").alias("h1"), F.xxhash64(F.lit(1), "phrase").alias("h2")]
-    recurring = shards.mapInArrow(locate_phrases, "phrase string, at array<int>, firsts array<long>").select(
-        *digest, F.arrays_zip("at", "firsts").alias("found"))
+    recurring = staged(shards.mapInArrow(locate_phrases, "phrase string, at array<int>, firsts array<long>").select(
+        *digest, F.arrays_zip("at", "firsts").alias("found")), "recurring")
+    release_shuffles(docs.sparkSession)
     places = phrases.select("doc_id", "start", *digest).join(recurring, ["h1", "h2"]).select(
         "doc_id", F.expr("transform(filter(found, x -> x.firsts < doc_id), x -> start + x.at)").alias("windows"))
     return parts, places.where(F.size("windows") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("windows")).alias("windows"))
@@ -168,7 +198,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     parts, windows = repeated_passages(docs)
     whole = parts.where("kept is not null").select(
-        "doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), F.lit(None).cast("string").alias("text"), F.col("kept").alias("kept_sha256"))
+        "doc_id", "n_words", "n_removed", F.when(F.col("n_removed") > 0, "").alias("text"), F.col("kept").alias("kept_sha256"))
     cut = with_decisions(parts.where("kept is null").select("doc_id", "n_words", "packed"), windows).select(
         "row.*", "verdict.windows")
     cut = map_batches(cut, drop_windows, "doc_id long, n_words long, n_removed long, text string")

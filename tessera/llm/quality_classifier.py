@@ -64,6 +64,8 @@ def label_model(patterns: dict[str, int]) -> dict[str, float]:
     ``patterns`` counts the documents of each pattern.  The labellers are taken as independent
     given the true label; each has its own chance of every vote under either label.
     """
+    if not patterns:
+        return {}
     keys = sorted(patterns)
     weight = np.array([patterns[k] for k in keys], float)
     cast = np.array([[[v == o for o in (BAD, GOOD, ABSTAIN)] for v in k] for k in keys], float)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ ORDINARY = "(?<![A-Za-z0-9+/_-])([A-Za-z][A-Za-z0-9_-]{7,})(?![A-Za-z0-9+/_=-])"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 SAMPLE_DOCS = 20_000
 MIN_LOG_RATIO = 0.7     # mean per character pair, in nats
+PRIOR_PAIRS = 10        # pairs' worth of belief in the overall character frequencies
 MASK = "[secret]"
 
 
@@ -75,28 +74,37 @@ def pair_log_ratios(samples: DataFrame) -> list[float]:
     sample of either label every ratio is 0.
     """
     size = len(ALPHABET) + 1
-    pairs = samples.select("secret", "value", F.explode(F.expr("sequence(1, greatest(char_length(value) - 1, 1))")).alias("i"))
-    code = [F.expr(f"instr('{ALPHABET}', substring(value, i + {k}, 1))") for k in (0, 1)]
-    counts = pairs.where("char_length(value) > 1").groupBy("secret", code[0].alias("a"), code[1].alias("b")).count()
-    seen: dict[bool, dict] = {True: defaultdict(float), False: defaultdict(float)}
-    for row in counts.collect():    # at most two rows for each pair of the alphabet
-        seen[row.secret][row.a, row.b] += row["count"]
-        seen[row.secret][row.a] += row["count"]
-    if not seen[True] or not seen[False]:
+    codes = samples.where("char_length(value) > 1").select("secret", character_codes(F.col("value")).alias("codes"))
+    pairs = codes.select("secret", F.explode(neighbours(F.col("codes"))).alias("pair"))
+    counts = {True: np.zeros((size, size)), False: np.zeros((size, size))}
+    for row in pairs.groupBy("secret", "pair.a", "pair.b").count().collect():    # two rows per pair of the alphabet at most
+        counts[row.secret][row.a, row.b] = row["count"]
+    if not counts[True].any() or not counts[False].any():
         return [0.0] * size * size
-    chance = {label: lambda a, b, n=n: (n[a, b] + 0.5) / (n[a] + 0.5 * size) for label, n in seen.items()}
-    return [math.log(chance[True](a, b) / chance[False](a, b)) for a in range(size) for b in range(size)]
+
+    def chances(seen: np.ndarray) -> np.ndarray:
+        # rare first characters lean on how often the second one follows any
+        overall = (seen.sum(axis=0) + 0.5) / (seen.sum() + 0.5 * size)
+        return (seen + PRIOR_PAIRS * overall) / (seen.sum(axis=1, keepdims=True) + PRIOR_PAIRS)
+
+    return np.log(chances(counts[True]) / chances(counts[False])).ravel().tolist()
+
+
+def character_codes(value: Column) -> Column:
+    """Places of a string's characters in the alphabet, from 1; 0 for any other."""
+    return F.transform(F.split(value, ""), lambda c: F.when(c == "", 0).otherwise(F.instr(F.lit(ALPHABET), c)))
+
+
+def neighbours(codes: Column) -> Column:
+    """Each code with the next one, as ``a, b``."""
+    count = F.size(codes) - 1
+    return F.zip_with(F.slice(codes, 1, count), F.slice(codes, 2, count), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
 
 
 def log_ratio(value: Column, ratios: list[float]) -> Column:
     """Mean log ratio over the character pairs of a string."""
     table, size = F.lit(ratios), len(ALPHABET) + 1
-
-    def code(i: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), value.substr(i, F.lit(1)))
-
-    total = F.aggregate(F.sequence(F.lit(1), F.char_length(value) - 1), F.lit(0.0),
-                        lambda s, i: s + F.get(table, code(i) * size + code(i + 1)))
+    total = F.aggregate(neighbours(character_codes(value)), F.lit(0.0), lambda s, p: s + F.get(table, p["a"] * size + p["b"]))
     return total / (F.char_length(value) - 1)
 
 
