@@ -12,7 +12,7 @@ SINGLE_SPACE = " "
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def trim_split(pieces: Column, s: Column) -> Column:

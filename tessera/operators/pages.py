@@ -14,17 +14,17 @@ MISSING = "?"
 
 
 def _clean(field):
-    return F.regexp_replace(field, '"', "")
+    return F.regexp_replace(field, r'^"|"\z', "")
 
 
 def with_page_problems(pages: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
     """Add ``problem`` (null for a valid row) and, for valid rows, ``features``.
 
     A row is valid when its label is 0 or 1 and it has exactly ``n_fields`` fields,
-    each ``?`` (read as 0.0) or a decimal number once quotes are removed.
+    each ``?`` (read as 0.0) or a decimal number once the quotes around it are removed; a null field is malformed.
     """
     fields = F.transform("fields", _clean)
-    well_formed = F.forall(fields, lambda x: (x == MISSING) | x.rlike(DECIMAL_NUMBER))
+    well_formed = F.forall(fields, lambda x: F.coalesce((x == MISSING) | x.rlike(DECIMAL_NUMBER), F.lit(False)))
     problem = (F.when(F.col("label").isNull(), F.lit("missing label"))
                 .when(~F.col("label").isin(0, 1), F.lit("label not 0 or 1"))
                 .when(F.col("fields").isNull() | (F.size("fields") != n_fields), F.lit("wrong field count"))
@@ -65,7 +65,7 @@ def category_index(valid: DataFrame) -> DataFrame:
 def one_hot_features(valid: DataFrame) -> DataFrame:
     """Features = one 1.0/0.0 slot per category (every category has one), then the numbers."""
     index = category_index(valid)
-    joined = valid.join(F.broadcast(index), "category")
+    joined = valid.join(index, "category")
     slots = F.transform(F.sequence(F.lit(0), F.col("n_categories") - 1),
                         lambda j: F.when(j == F.col("idx"), F.lit(1.0)).otherwise(F.lit(0.0)))
     return joined.withColumn("features", F.concat(slots, F.col("features"))).drop("idx", "n_categories")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,8 +74,21 @@ def keyed_split(df: DataFrame, weights: Sequence[float], seed: int, names: Seque
 
 
 def sample_with_replacement(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Seeded Poisson sample with replacement (each row copied Poisson(fraction) times)."""
-    return df.sample(withReplacement=True, fraction=fraction, seed=seed)
+    """Seeded Poisson sample with replacement (each row copied Poisson(fraction) times).
+
+    The number of copies follows from a hash of the row's values and the seed, so the same rows
+    come out however they are partitioned.  Equal rows get equal numbers.
+    """
+    chance = total = math.exp(-fraction)
+    bounds = [total]    # chances of at most 0, 1, 2, ... copies
+    while chance > 1e-12 or len(bounds) < fraction:
+        chance *= fraction / len(bounds)
+        total += chance
+        bounds.append(total)
+    grain = 1 << 52
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns]), F.lit(grain)) / grain
+    copies = F.size(F.filter(F.lit(bounds), lambda bound: bound <= draw))
+    return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).drop("_copy")
 
 
 def fold_sum(df: DataFrame, col: str, zero: int = 1, partitions: int = 3) -> DataFrame:

@@ -189,7 +189,9 @@ def group_similarity(weights: DataFrame, groups: DataFrame, doc: str = "path") -
              .groupBy("group_a", "group_b").agg(F.sum(F.col("sa") * F.col("sb")).alias("dot")))
     sa = sizes.join(self_dots, "group").select(F.col("group").alias("group_a"), F.col("n").alias("na"), "self")
     sb = sizes.select(F.col("group").alias("group_b"), F.col("n").alias("nb"))
-    g = dots.join(sa, "group_a").join(sb, "group_b")
+    # every pair of groups has a row, also one whose posts share no bucket
+    g = sa.join(sb, F.col("group_a") <= F.col("group_b")).join(dots, ["group_a", "group_b"], "left").withColumn(
+        "dot", F.coalesce("dot", F.lit(0.0)))
     same = F.col("group_a") == F.col("group_b")
     n_pairs = F.when(same, F.col("na") * (F.col("na") - 1) / 2).otherwise(F.col("na") * F.col("nb")).cast("bigint")
     mean = F.when(same, (F.col("dot") - F.col("self")) / (F.col("na") * (F.col("na") - 1))).otherwise(

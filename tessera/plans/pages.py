@@ -36,12 +36,12 @@ def page_numeric_features(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 _VALID_PAGES_SQL = """
 vp AS (SELECT url_id, category, CAST(label AS DOUBLE) AS label,
-              list_transform(fields, lambda x: CASE WHEN replace(x, '"', '') = '?' THEN 0.0
-                                                    ELSE CAST(replace(x, '"', '') AS DOUBLE) END) AS features
+              list_transform(fields, lambda x: CASE WHEN regexp_replace(x, '^"|"$', '', 'g') = '?' THEN 0.0
+                                                    ELSE CAST(regexp_replace(x, '^"|"$', '', 'g') AS DOUBLE) END) AS features
        FROM site_pages
        WHERE label IN (0, 1) AND len(fields) = 22
-         AND list_bool_and(list_transform(fields, lambda x: replace(x, '"', '') = '?'
-             OR regexp_full_match(replace(x, '"', ''), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))))
+         AND list_bool_and(list_transform(fields, lambda x: regexp_replace(x, '^"|"$', '', 'g') = '?'
+             OR regexp_full_match(regexp_replace(x, '^"|"$', '', 'g'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))))
 """
 
 PAGE_NUMERIC_FEATURES_SQL = "WITH " + _VALID_PAGES_SQL + "SELECT url_id, category, label, features FROM vp"
@@ -348,6 +348,6 @@ SELECT url_id, category, label, len(fields) AS n_fields,
        ELSE 'malformed number' END AS reason
 FROM site_pages
 WHERE label IS NULL OR label NOT IN (0, 1) OR fields IS NULL OR len(fields) <> 22
-   OR NOT list_bool_and(list_transform(fields, lambda x: replace(x, '"', '') = '?'
-          OR regexp_full_match(replace(x, '"', ''), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')))
+   OR NOT list_bool_and(list_transform(fields, lambda x: regexp_replace(x, '^"|"$', '', 'g') = '?'
+          OR regexp_full_match(regexp_replace(x, '^"|"$', '', 'g'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')))
 """
