@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import bounded_sample, documents, hash_order, map_batches
 
 FIT_ROWS = 20_000           # labelled documents used for fitting
+FIT_PARTITIONS = 8          # the fitting rows are few and short; each tree level passes over them again
 MIN_SUPPORT = 4             # toxic documents that must hold a lexicon entry
 MIN_LOG_ODDS = 2.5
 PREFIX_SIZES = range(3, 9)  # invented or inflected insults share their beginnings
@@ -98,7 +99,7 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, fit_rows: int = FIT_RO
     teach = rows.where("part < 6").select("text", "toxic").toPandas()     # bounded by fit_rows
     lexicon = learn_lexicon(teach["text"].tolist(), teach["toxic"].tolist())
     data = feature_rows(rows.select("doc_id", "text", F.col("toxic").cast("double").alias("label"), "part").where("part >= 6")
-                        .withColumn("part", F.col("part").cast("long")), lexicon, " label double, part long,").persist()
+                        .withColumn("part", F.col("part").cast("long")), lexicon, " label double, part long,").repartition(FIT_PARTITIONS).persist()
     shares = {r.part: r.share for r in data.groupBy((F.col("part") < 10).alias("part")).agg(F.avg("label").alias("share")).collect()}
     if not 0 < shares.get(True, 0) < 1 or not 0 < shares.get(False, 0) < 1:
         data.unpersist()
