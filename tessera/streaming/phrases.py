@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.sources.tables import SCHEMAS, table_path
-from tessera.streaming.runtime import run_windowed
+from tessera.streaming.runtime import report_intervals
 
 SCHEMA = SCHEMAS["phrases"]
-# Phrases may arrive up to 30 seconds late.
-LATENESS = "1 minute"
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -30,14 +28,16 @@ def words(df: DataFrame) -> DataFrame:
 def windowed_word_counts(spark: SparkSession, data_dir: str, width_seconds: int = 10, slide_seconds: int = 5,
                          run_dir: str | None = None) -> DataFrame:
     """Word counts of the phrase stream in 10-second windows sliding every 5 seconds."""
-    width, slide = f"{width_seconds} seconds", f"{slide_seconds} seconds"
+    def partial(rows: DataFrame) -> DataFrame:
+        window = F.window("ts", f"{width_seconds} seconds", f"{slide_seconds} seconds").alias("w")
+        return (words(rows).groupBy(window, "word").agg(F.count(F.lit(1)).alias("n"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n"))
 
-    def aggregate(df: DataFrame) -> DataFrame:
-        return (df.groupBy(F.window("ts", width, slide).alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
-                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n"))
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("window_start", "window_end", "word").agg(F.sum("n").alias("n"))
 
-    return run_windowed(spark, table_path(data_dir, "phrases"), SCHEMA, words, aggregate, lambda df: df,
-                        RESULT_SCHEMA, slide_seconds, LATENESS, "windowed_word_counts", run_dir)
+    return report_intervals(spark, table_path(data_dir, "phrases"), SCHEMA, partial, merge, lambda df: df,
+                            RESULT_SCHEMA, "windowed_word_counts", run_dir)
 
 
 WINDOWED_WORD_COUNTS_SQL = """

@@ -4,14 +4,13 @@ Online training treats each 10-second event-time window as one batch: for a wind
 with n valid rows, ``w <- w - step * mean((w.x - y) x)`` with the step never
 decaying and weights carried between windows.  The gradient is linear in the
 window's sufficient statistics, ``(X'X w - X'y) / n``, so the stream only has to
-aggregate ``X'X``, ``X'y`` and ``n`` per window: numpy forms them per Arrow batch
-inside the tasks and Spark sums the partials per window (dim^2 + dim numbers per
-window whatever the row count).  Finished windows reach
-``foreachBatch`` in order; each batch loads the last stored weights, folds its
-windows and stores the new weights under its batch id, so a re-delivered batch
-recomputes from the previous version and a restarted job resumes from the last
-stored weights.  Predictions and errors are then computed per row against the
-stored weights, in plain IEEE double arithmetic.
+aggregate ``X'X``, ``X'y`` and ``n`` per window.  Each micro-batch stores the
+statistics of its own rows; the driver then folds the windows in time order, from
+the earliest one that the micro-batch touches, starting at the weights stored before
+it.  So a late row corrects every later weight, a re-delivered micro-batch recomputes
+from the previous version, and a restarted job resumes from the last stored weights.
+Predictions and errors are then computed per row against the stored weights, in plain
+IEEE double arithmetic.
 """
 
 from __future__ import annotations
@@ -20,23 +19,21 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import vectors as V
 from tessera.session import new_run_dir
-from tessera.sources.tables import SCHEMAS, spread, table_path
-from tessera.streaming.purchases import dedupe
-from tessera.streaming.runtime import await_stream, batch_input, feed, read_parts, write_batch
+from tessera.sources.tables import SCHEMAS, table_path
+from tessera.streaming.runtime import (append_once, batch_input, feed, newest, read_batches, run_to_end,
+                                       write_batch)
 
 SCHEMA = SCHEMAS["points"]
 DIM = 100
 WIDTH_SECONDS = 10
-# Points may arrive up to two minutes late.
-LATENESS = "5 minutes"
-# Above this many stored weight rows the per-row join shuffles instead of broadcasting.
-MAX_BROADCAST_WEIGHT_ROWS = 200_000
+# Windows whose sums a task holds before it passes them on (about 80 KB each).
+HELD_WINDOWS = 500
 
 WEIGHTS_SCHEMA = T.StructType([
     T.StructField("batch_start", T.TimestampType()),
@@ -57,75 +54,68 @@ def is_valid_point(dim: int = DIM):
     return finite_label & has_full_vector(dim) & V.all_finite(F.col("features"))
 
 
-def points_ingest(spark: SparkSession, data_dir: str, dim: int = DIM, run_dir: str | None = None) -> DataFrame:
-    """Validate labelled points, drop replays and append clean points (quarantine the rest)."""
-    run_dir = run_dir or new_run_dir(spark, "points_ingest")
+def _problem(dim: int):
+    """What is wrong with a point; null for a valid one."""
+    return (F.when(F.col("label").isNull(), F.lit("null label"))
+             .when(~F.coalesce(has_full_vector(dim), F.lit(False)), F.lit("wrong vector"))
+             .when(~is_valid_point(dim), F.lit("non-finite value")))
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        ok = is_valid_point(dim)
-        write_batch(df.filter(ok), f"{run_dir}/points", batch_id)
-        reason = (F.when(F.col("label").isNull(), F.lit("null label"))
-                   .when(~has_full_vector(dim), F.lit("wrong vector"))
-                   .otherwise(F.lit("non-finite value")))
-        write_batch(df.filter(~ok).withColumn("reason", reason), f"{run_dir}/quarantine", batch_id)
-        df.unpersist()
 
-    query = (dedupe(feed(spark, table_path(data_dir, "points"), SCHEMA)).writeStream
-             .option("checkpointLocation", f"{run_dir}/checkpoint")
-             .foreachBatch(sink).trigger(availableNow=True).start())
-    await_stream(query)
-    return read_parts(spark, f"{run_dir}/points", SCHEMA)
+def _ingested(spark: SparkSession, data_dir: str, dim: int, run_dir: str | None) -> DataFrame:
+    return append_once(spark, table_path(data_dir, "points"), SCHEMA, _problem(dim), "points_ingest", run_dir)
 
 
-QUARANTINE_SCHEMA = T.StructType(SCHEMA.fields + [T.StructField("reason", T.StringType())])
+def points_ingest(spark: SparkSession, data_dir: str, dim: int = DIM, run_dir: str | None = None) -> DataFrame:
+    """Validate labelled points, drop replays and append them to a table; returns its valid rows."""
+    return _ingested(spark, data_dir, dim, run_dir).filter(F.col("reason").isNull()).drop("reason")
 
 
 def points_quarantine(spark: SparkSession, data_dir: str, dim: int = DIM, run_dir: str | None = None) -> DataFrame:
     """Run the point ingest and return the rows it set aside (once per offset), with the reason."""
-    run_dir = run_dir or new_run_dir(spark, "points_ingest")
-    points_ingest(spark, data_dir, dim, run_dir)
-    return read_parts(spark, f"{run_dir}/quarantine", QUARANTINE_SCHEMA)
+    return _ingested(spark, data_dir, dim, run_dir).filter(F.col("reason").isNotNull())
 
 
-def _training_rows(df: DataFrame, dim: int) -> DataFrame:
-    return df.filter(F.col("label").isNotNull() & has_full_vector(dim))
+def _windowed(rows: DataFrame, dim: int) -> DataFrame:
+    """Rows with a full vector and the start of their window."""
+    return (rows.filter(has_full_vector(dim))
+            .withColumn("batch_start", F.window("ts", f"{WIDTH_SECONDS} seconds").start))
 
 
-PARTIAL_SCHEMA = T.StructType([
+STATISTICS_SCHEMA = T.StructType([
     T.StructField("batch_start", T.TimestampType()),
     T.StructField("n", T.LongType()),
     T.StructField("s", T.ArrayType(T.DoubleType())),
 ])
 
 
-def _partial_statistics(rows: DataFrame) -> DataFrame:
-    """Per Arrow batch and window: n and [vec(X'X), X'y] computed with numpy.
+def _partial_statistics(rows: DataFrame, dim: int) -> DataFrame:
+    """Per task and window: n and [vec(X'X), X'y] of the labelled rows, summed with numpy.
 
-    The output has one small row per window present in a batch, so the shuffle that
-    follows carries dim^2 + dim numbers per (batch, window), not per input row.
+    A window without labelled rows has n = 0, so that it too gets a row of weights.
     """
     def partials(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for start, g in pdf.groupby("batch_start", sort=False):
-                x = np.vstack(g["features"].to_numpy()).astype(np.float64)
-                y = g["label"].to_numpy(np.float64)
-                s = np.concatenate([(x.T @ x).ravel(), x.T @ y])
-                yield pd.DataFrame({"batch_start": [start], "n": [len(g)], "s": [s]})
+        held: dict = {}
 
-    if not rows.isStreaming:
-        rows = spread(rows)
-    keyed = rows.select(F.window("ts", f"{WIDTH_SECONDS} seconds").start.alias("batch_start"),
-                        "label", "features")
-    return keyed.mapInPandas(partials, PARTIAL_SCHEMA)
+        def passed_on():
+            out = pd.DataFrame([(start, n, s) for start, (n, s) in held.items()], columns=["batch_start", "n", "s"])
+            held.clear()
+            return out
 
+        for pdf in batches:
+            for start, g in pdf.groupby("batch_start", sort=False):
+                n, s = held.get(start, (0, np.zeros(dim * dim + dim)))
+                g = g[g["labelled"]]
+                if len(g):
+                    x = np.vstack(g["features"].to_numpy()).astype(np.float64)
+                    s = s + np.concatenate([(x.T @ x).ravel(), x.T @ g["label"].to_numpy(np.float64)])
+                held[start] = n + len(g), s
+                if len(held) >= HELD_WINDOWS:
+                    yield passed_on()
+        if held:
+            yield passed_on()
 
-def _window_statistics(partials: DataFrame) -> DataFrame:
-    """Per 10-second window: n and the summed statistics vector."""
-    return (partials.groupBy("batch_start")
-                    .agg(F.sum("n").cast("bigint").alias("n"), Summarizer.sum(array_to_vector("s")).alias("s")))
+    keyed = _windowed(rows, dim).select("batch_start", "label", "features", F.col("label").isNotNull().alias("labelled"))
+    return keyed.mapInPandas(partials, STATISTICS_SCHEMA)
 
 
 def _fold(windows, start: dict[float, np.ndarray], steps, dim: int):
@@ -140,10 +130,10 @@ def _fold(windows, start: dict[float, np.ndarray], steps, dim: int):
         xtx = s[: dim * dim].reshape(dim, dim)
         xty = s[dim * dim:]
         for step in steps:
-            w = current[step]
-            with np.errstate(over="ignore", invalid="ignore"):
-                grad = (xtx @ w - xty) / row.n
-                new = w - step * grad
+            w = new = current[step]
+            if row.n:
+                with np.errstate(over="ignore", invalid="ignore"):
+                    new = w - step * ((xtx @ w - xty) / row.n)
             yield (row.batch_start, float(step), int(row.n), [float(v) for v in w], [float(v) for v in new])
             current[step] = new
 
@@ -163,90 +153,63 @@ def _write_fold(spark: SparkSession, stats: DataFrame, start, steps, dim: int, f
     spark.createDataFrame(chunk, WEIGHTS_SCHEMA).write.mode("overwrite").parquet(f"{folder}/chunk={part:06d}")
 
 
-def _latest_weights(spark: SparkSession, weights_dir: str, steps, dim: int, before=None) -> dict:
-    stored = read_parts(spark, weights_dir, WEIGHTS_SCHEMA)
-    if before is not None:
-        stored = stored.filter(F.col("batch_start") < F.lit(before))
-    last = (stored.withColumn("_r", F.row_number().over(
-                Window.partitionBy("step").orderBy(F.col("batch_start").desc())))
-                  .filter("_r = 1").select("step", "weights").collect())
+def _weights_before(stored: DataFrame, first, steps, dim: int) -> dict:
+    """Each model's newest weights of the last window before ``first`` (zeros where there is none)."""
+    last = (stored.filter(F.col("batch_start") < first)
+            .groupBy("step").agg(F.max_by("weights", F.struct("batch_start", "batch")).alias("weights")).collect())
     found = {r.step: np.asarray(r.weights, dtype=float) for r in last}
-    return {s: found.get(float(s), np.zeros(dim)) for s in steps}
+    return {s: found.get(s, np.zeros(dim)) for s in steps}
 
 
 def train_online(spark: SparkSession, data_dir: str, steps=(0.01,), dim: int = DIM,
-                 run_dir: str | None = None, drain: bool = True) -> tuple[str, DataFrame]:
-    """Run the online models over the feed; returns (run_dir, stored weight rows)."""
+                 run_dir: str | None = None) -> DataFrame:
+    """Run the online models over the feed; returns their weights before and after each window.
+
+    A ``run_dir`` belongs to one set of ``steps``.
+    """
     run_dir = run_dir or new_run_dir(spark, "online_regression")
-    weights_dir = f"{run_dir}/weights"
-    source = table_path(data_dir, "points")
+    statistics_dir, weights_dir = f"{run_dir}/statistics", f"{run_dir}/weights"
     steps = tuple(float(s) for s in steps)
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        first = df.agg(F.min("batch_start").alias("m")).collect()[0].m
-        if first is not None:
-            start = _latest_weights(spark, weights_dir, steps, dim, before=first)
-            _write_fold(spark, df, start, steps, dim, f"{weights_dir}/batch={batch_id:012d}")
-        df.unpersist()
-
-    partials = _partial_statistics(_training_rows(feed(spark, source, SCHEMA), dim))
-    stream = partials.withWatermark("batch_start", LATENESS)
-    query = (_window_statistics(stream).writeStream.outputMode("append")
-             .option("checkpointLocation", f"{run_dir}/checkpoint")
-             .foreachBatch(sink).trigger(availableNow=True).start())
-    await_stream(query)
-    stored = read_parts(spark, weights_dir, WEIGHTS_SCHEMA)
-    if not drain:
-        return run_dir, stored
-    # windows still open at the end of the input are folded from the tail of the feed;
-    # the drain lives beside the stream's weights and is recomputed on every run
-    last = stored.agg(F.max("batch_start").alias("m")).collect()[0].m
-    rows = _training_rows(batch_input(spark, source, SCHEMA), dim)
-    if last is not None:
-        rows = rows.filter(F.col("ts") >= F.lit(last) + F.expr(f"INTERVAL {WIDTH_SECONDS} SECONDS"))
-    start = _latest_weights(spark, weights_dir, steps, dim)
-    _write_fold(spark, _window_statistics(_partial_statistics(rows)), start, steps, dim, f"{run_dir}/drain")
-    return run_dir, stored.unionByName(read_parts(spark, f"{run_dir}/drain", WEIGHTS_SCHEMA))
-
-
-def online_regression_weights(spark: SparkSession, data_dir: str, step: float = 0.01, dim: int = DIM) -> DataFrame:
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        write_batch(_partial_statistics(rows, dim), statistics_dir, batch_id)
+        stored = read_batches(spark, statistics_dir, STATISTICS_SCHEMA).filter(F.col("batch") <= batch_id)
+        first = stored.filter(F.col("batch") == batch_id).agg(F.min(F.unix_micros("batch_start"))).first()[0]
+        if first is None:
+            return
+        first = F.timestamp_micros(F.lit(first).cast("long"))
+        windows = (stored.filter(F.col("batch_start") >= first).groupBy("batch_start")
+                   .agg(F.sum("n").alias("n"), Summarizer.sum(array_to_vector("s")).alias("s")))
+        earlier = read_batches(spark, weights_dir, WEIGHTS_SCHEMA).filter(F.col("batch") < batch_id)
+        _write_fold(spark, windows, _weights_before(earlier, first, steps, dim), steps, dim,
+                    f"{weights_dir}/batch={batch_id:012d}")
+
+    run_to_end(feed(spark, table_path(data_dir, "points"), SCHEMA), sink, run_dir)
+    return newest(read_batches(spark, weights_dir, WEIGHTS_SCHEMA), "batch_start").select(*WEIGHTS_SCHEMA.fieldNames())
+
+
+def online_regression_weights(spark: SparkSession, data_dir: str, step: float = 0.01, dim: int = DIM,
+                              run_dir: str | None = None) -> DataFrame:
     """Weights after each 10-second batch of the point stream (step 0.01, no intercept)."""
-    _, weights = train_online(spark, data_dir, (step,), dim)
-    return weights.select("batch_start", "n", "weights")
+    return train_online(spark, data_dir, (step,), dim, run_dir).filter("n > 0").select("batch_start", "n", "weights")
 
 
-def _weights_side(weights: DataFrame) -> DataFrame:
-    return F.broadcast(weights) if weights.count() <= MAX_BROADCAST_WEIGHT_ROWS else weights
+def online_predictions(spark: SparkSession, data_dir: str, step: float = 0.01, dim: int = DIM,
+                       run_dir: str | None = None) -> DataFrame:
+    """Every full-vector point predicted with the weights after training on its own batch."""
+    weights = train_online(spark, data_dir, (step,), dim, run_dir).select("batch_start", "weights")
+    rows = _windowed(batch_input(spark, table_path(data_dir, "points"), SCHEMA), dim)
+    return (rows.join(weights, "batch_start")
+                .select("seq", "batch_start", "label", V.dot(F.col("weights"), F.col("features")).alias("prediction")))
 
 
-def online_predictions(spark: SparkSession, data_dir: str, step: float = 0.01, dim: int = DIM) -> DataFrame:
-    """Every full-vector point predicted with the weights after training on its own batch."""
-    _, weights = train_online(spark, data_dir, (step,), dim)
-    rows = (batch_input(spark, table_path(data_dir, "points"), SCHEMA).filter(has_full_vector(dim))
-            .withColumn("batch_start", F.window("ts", f"{WIDTH_SECONDS} seconds").start))
-    # windows without a trained update use the weights carried in: the latest trained
-    # window at or before them (an as-of lookup over the small window table)
-    windows = rows.select("batch_start").distinct()
-    trained = weights.select(F.col("batch_start").alias("trained_start"), "weights")
-    marks = windows.join(trained, windows["batch_start"] == trained["trained_start"], "full") \
-                   .select(F.coalesce("batch_start", "trained_start").alias("batch_start"), "weights")
-    carried = marks.withColumn("weights", F.last("weights", ignorenulls=True).over(
-        Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, 0)))
-    zero = F.array_repeat(F.lit(0.0), dim)
-    table = carried.select("batch_start", F.coalesce("weights", zero).alias("w"))
-    return (rows.join(_weights_side(table), "batch_start")
-                .select("seq", "batch_start", "label", V.dot(F.col("w"), F.col("features")).alias("prediction")))
-
-
-def online_error_monitor(spark: SparkSession, data_dir: str, steps=(0.01, 1.0), dim: int = DIM) -> DataFrame:
+def online_error_monitor(spark: SparkSession, data_dir: str, steps=(0.01, 1.0), dim: int = DIM,
+                         run_dir: str | None = None) -> DataFrame:
     """Per batch and model: MSE and RMSE of the predictions made before training on the batch."""
-    _, weights = train_online(spark, data_dir, steps, dim)
-    rows = (_training_rows(batch_input(spark, table_path(data_dir, "points"), SCHEMA), dim)
-            .withColumn("batch_start", F.window("ts", f"{WIDTH_SECONDS} seconds").start))
-    table = weights.select("batch_start", "step", "before")
+    weights = train_online(spark, data_dir, steps, dim, run_dir).select("batch_start", "step", "before")
+    rows = _windowed(batch_input(spark, table_path(data_dir, "points"), SCHEMA), dim).filter(F.col("label").isNotNull())
     err = V.dot(F.col("before"), F.col("features")) - F.col("label")
-    return (rows.join(_weights_side(table), "batch_start")
+    return (rows.join(weights, "batch_start")
                 .groupBy("batch_start", "step")
                 .agg(F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse"))
                 .select("batch_start", "step", "n", "mse", F.sqrt("mse").alias("rmse")))

@@ -3,9 +3,8 @@ product popularity, running per-buyer totals, approximate hourly buyers and a
 late-arrival audit.
 
 The feed delivers rows ``(seq, ts, user, product, price)``; a replayed delivery
-repeats its row with the same ``seq``.  Delivery offsets grow with arrival, so a
-watermark on the offset itself bounds de-duplication state exactly: any row whose
-offset falls behind the watermark is necessarily a replay of a row already seen.
+repeats its row with the same ``seq``.  Rows count however late they arrive, and a
+job run again with the same ``run_dir`` takes in only what is new.
 """
 
 from __future__ import annotations
@@ -17,14 +16,10 @@ from pyspark.sql import types as T
 from tessera.operators.relational import running_max_before
 from tessera.session import new_run_dir
 from tessera.sources.tables import SCHEMAS, table_path
-from tessera.streaming.runtime import (await_stream, batch_input, feed, read_parts, run_windowed,
+from tessera.streaming.runtime import (append_once, batch_input, feed, read_batches, report_intervals, run_to_end,
                                        write_batch)
 
 SCHEMA = SCHEMAS["purchases"]
-# Purchases may arrive up to 90 minutes late; windows stay open this long.
-LATENESS = "2 hours"
-# Replays follow their first delivery within this many offsets.
-REPLAY_HORIZON_OFFSETS = 1_000_000
 MONEY = T.DecimalType(20, 2)
 
 
@@ -32,69 +27,36 @@ def _cents(col: str = "price"):
     return F.col(col).cast(MONEY)
 
 
-def dedupe(stream: DataFrame, horizon: int = REPLAY_HORIZON_OFFSETS) -> DataFrame:
-    """One row per delivery offset; state is bounded by a watermark on the offset."""
-    # offset 0 must not sit on the initial watermark (time 0 counts as late)
-    offset_time = F.timestamp_seconds(F.col("seq") + 1)
-    return (stream.withColumn("_offset_time", offset_time)
-                  .withWatermark("_offset_time", f"{horizon} seconds")
-                  .dropDuplicatesWithinWatermark(["seq"])
-                  .drop("_offset_time"))
-
-
-def is_valid_purchase():
-    return (F.col("user").isNotNull() & (F.trim(F.col("user")) != "")
-            & F.col("product").isNotNull() & F.col("price").isNotNull())
-
-
 def _problem():
+    """What is wrong with a purchase; null for a valid one."""
     return (F.when(F.col("user").isNull(), F.lit("null user"))
              .when(F.trim(F.col("user")) == "", F.lit("empty user"))
              .when(F.col("product").isNull(), F.lit("null product"))
              .when(F.col("price").isNull(), F.lit("null price")))
 
 
+def _ingested(spark: SparkSession, data_dir: str, run_dir: str | None) -> DataFrame:
+    return append_once(spark, table_path(data_dir, "purchases"), SCHEMA, _problem(), "purchase_ingest", run_dir)
+
+
 def purchase_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Validate the feed, drop replays and append clean rows to the purchases table.
+    """Validate the feed, drop replays and append purchases to a table; returns its valid rows.
 
-    Invalid rows go to ``quarantine`` with a reason, also once per offset.  Restarting
+    Invalid rows stay in the same table with a reason, also once per offset.  Restarting
     with the same ``run_dir`` resumes from the checkpoint without loss or duplicates.
     """
-    run_dir = run_dir or new_run_dir(spark, "purchase_ingest")
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        write_batch(df.filter(is_valid_purchase()), f"{run_dir}/purchases", batch_id)
-        write_batch(df.filter(~is_valid_purchase()).withColumn("reason", _problem()),
-                    f"{run_dir}/quarantine", batch_id)
-        df.unpersist()
-
-    query = (dedupe(feed(spark, table_path(data_dir, "purchases"), SCHEMA)).writeStream
-             .option("checkpointLocation", f"{run_dir}/checkpoint")
-             .foreachBatch(sink).trigger(availableNow=True).start())
-    await_stream(query)
-    return read_parts(spark, f"{run_dir}/purchases", SCHEMA)
-
-
-QUARANTINE_SCHEMA = T.StructType(SCHEMA.fields + [T.StructField("reason", T.StringType())])
+    return _ingested(spark, data_dir, run_dir).filter(F.col("reason").isNull()).drop("reason")
 
 
 def purchase_quarantine(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Run the purchase ingest and return the rows it set aside (once per offset), with the reason."""
-    run_dir = run_dir or new_run_dir(spark, "purchase_ingest")
-    purchase_ingest(spark, data_dir, run_dir)
-    return read_parts(spark, f"{run_dir}/quarantine", QUARANTINE_SCHEMA)
+    return _ingested(spark, data_dir, run_dir).filter(F.col("reason").isNotNull())
 
 
 def dedupe_purchase_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The feed without replayed deliveries (one row per seq); no validation."""
-    run_dir = run_dir or new_run_dir(spark, "dedupe_purchase_stream")
-    query = (dedupe(feed(spark, table_path(data_dir, "purchases"), SCHEMA)).writeStream
-             .format("parquet").option("path", f"{run_dir}/deduped")
-             .option("checkpointLocation", f"{run_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    await_stream(query)
-    return spark.read.schema(SCHEMA).parquet(f"{run_dir}/deduped")
+    return append_once(spark, table_path(data_dir, "purchases"), SCHEMA, F.lit(None).cast("string"),
+                       "dedupe_purchase_stream", run_dir).drop("reason")
 
 
 REPORT_SCHEMA = T.StructType([
@@ -111,12 +73,12 @@ def _counted(df: DataFrame) -> DataFrame:
     return df.filter(F.col("user").isNotNull() & F.col("product").isNotNull() & F.col("price").isNotNull())
 
 
-def _by_window_user_product(width: str):
-    def aggregate(df: DataFrame) -> DataFrame:
-        return (df.groupBy(F.window("ts", width).alias("w"), "user", "product")
-                  .agg(F.count(F.lit(1)).alias("n"), F.sum(_cents()).alias("cents"))
-                  .select(F.col("w.start").alias("window_start"), "user", "product", "n", "cents"))
-    return aggregate
+def _merged(*keys: str):
+    """Add up the counts (and amounts) of partial aggregates of the same interval and keys."""
+    def merge(parts: DataFrame) -> DataFrame:
+        sums = [F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in ("n", "cents") if c in parts.columns]
+        return parts.groupBy("window_start", *keys).agg(*sums)
+    return merge
 
 
 def report_from_groups(groups: DataFrame) -> DataFrame:
@@ -135,10 +97,13 @@ def report_from_groups(groups: DataFrame) -> DataFrame:
 def purchase_report(spark: SparkSession, data_dir: str, width_seconds: int = 10,
                     run_dir: str | None = None) -> DataFrame:
     """Per 10-second interval: purchases, distinct buyers, revenue and the best seller."""
-    width = f"{width_seconds} seconds"
-    return run_windowed(spark, table_path(data_dir, "purchases"), SCHEMA, _counted,
-                        _by_window_user_product(width), report_from_groups, REPORT_SCHEMA,
-                        width_seconds, LATENESS, "purchase_report", run_dir)
+    def partial(rows: DataFrame) -> DataFrame:
+        return (_counted(rows).groupBy(F.window("ts", f"{width_seconds} seconds").alias("w"), "user", "product")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(_cents()).cast(MONEY).alias("cents"))
+                .select(F.col("w.start").alias("window_start"), "user", "product", "n", "cents"))
+
+    return report_intervals(spark, table_path(data_dir, "purchases"), SCHEMA, partial, _merged("user", "product"),
+                            report_from_groups, REPORT_SCHEMA, "purchase_report", run_dir)
 
 
 POPULARITY_SCHEMA = T.StructType([
@@ -150,22 +115,21 @@ POPULARITY_SCHEMA = T.StructType([
 
 
 def _rank_products(counts: DataFrame) -> DataFrame:
-    w = Window.partitionBy("window_start").orderBy(F.col("purchases").desc(), F.col("product").asc())
-    return counts.withColumn("rank", F.row_number().over(w).cast("int")).select(*POPULARITY_SCHEMA.fieldNames())
+    w = Window.partitionBy("window_start").orderBy(F.col("n").desc(), F.col("product").asc())
+    return counts.select("window_start", "product", F.col("n").alias("purchases"),
+                         F.row_number().over(w).cast("int").alias("rank"))
 
 
 def product_popularity(spark: SparkSession, data_dir: str, width_seconds: int = 10,
                        run_dir: str | None = None) -> DataFrame:
     """Products ranked by purchases within each 10-second interval."""
-    width = f"{width_seconds} seconds"
-
-    def aggregate(df: DataFrame) -> DataFrame:
-        return (df.groupBy(F.window("ts", width).alias("w"), "product").agg(F.count(F.lit(1)).alias("purchases"))
-                  .select(F.col("w.start").alias("window_start"), "product", "purchases"))
+    def partial(rows: DataFrame) -> DataFrame:
+        return (rows.filter(F.col("product").isNotNull())
+                .groupBy(F.window("ts", f"{width_seconds} seconds").alias("w"), "product")
+                .agg(F.count(F.lit(1)).alias("n")).select(F.col("w.start").alias("window_start"), "product", "n"))
 
-    return run_windowed(spark, table_path(data_dir, "purchases"), SCHEMA,
-                        lambda df: df.filter(F.col("product").isNotNull()), aggregate, _rank_products,
-                        POPULARITY_SCHEMA, width_seconds, LATENESS, "product_popularity", run_dir)
+    return report_intervals(spark, table_path(data_dir, "purchases"), SCHEMA, partial, _merged("product"),
+                            _rank_products, POPULARITY_SCHEMA, "product_popularity", run_dir)
 
 
 APPROX_SCHEMA = T.StructType([
@@ -175,17 +139,23 @@ APPROX_SCHEMA = T.StructType([
 ])
 
 
-def approx_hourly_buyers(spark: SparkSession, data_dir: str, rsd: float = 0.01,
+def approx_hourly_buyers(spark: SparkSession, data_dir: str, log2_registers: int = 14,
                          run_dir: str | None = None) -> DataFrame:
-    """Per hour: exact purchase count and a HyperLogLog++ estimate of distinct buyers."""
-    def aggregate(df: DataFrame) -> DataFrame:
-        return (df.groupBy(F.window("ts", "1 hour").alias("w"))
-                  .agg(F.count(F.lit(1)).alias("purchases"), F.approx_count_distinct("user", rsd).alias("approx_users"))
-                  .select(F.col("w.start").alias("window_start"), "purchases", "approx_users"))
+    """Per hour: exact purchase count and an estimate of distinct buyers from mergeable HyperLogLog sketches.
+
+    With 2^14 registers the standard error is about 0.8%.
+    """
+    def partial(rows: DataFrame) -> DataFrame:
+        return (rows.filter(F.col("user").isNotNull()).groupBy(F.window("ts", "1 hour").alias("w"))
+                .agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("user", log2_registers).alias("buyers"))
+                .select(F.col("w.start").alias("window_start"), "n", "buyers"))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("window_start").agg(
+            F.sum("n").alias("purchases"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_users"))
 
-    return run_windowed(spark, table_path(data_dir, "purchases"), SCHEMA,
-                        lambda df: df.filter(F.col("user").isNotNull()), aggregate,
-                        lambda df: df, APPROX_SCHEMA, 3600, LATENESS, "approx_hourly_buyers", run_dir)
+    return report_intervals(spark, table_path(data_dir, "purchases"), SCHEMA, partial, merge, lambda df: df,
+                            APPROX_SCHEMA, "approx_hourly_buyers", run_dir)
 
 
 TOTALS_SCHEMA = T.StructType([
@@ -195,31 +165,21 @@ TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def running_user_totals(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                        output_mode: str = "complete", max_files_per_trigger: int | None = None) -> DataFrame:
+def running_user_totals(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """All-time purchase count and revenue per buyer, kept in checkpointed streaming state.
 
-    In complete mode every update re-emits every known buyer (idle buyers stay);
-    each update overwrites the ``totals`` snapshot.  Resuming with the same
+    Every update writes a new version of the whole table, idle buyers included, to its
+    own folder, so a crash never costs the version before.  Resuming with the same
     ``run_dir`` continues from the saved state.
     """
     run_dir = run_dir or new_run_dir(spark, "running_user_totals")
-    stream = feed(spark, table_path(data_dir, "purchases"), SCHEMA, max_files_per_trigger)
-    totals = (stream.filter(F.col("user").isNotNull() & F.col("price").isNotNull())
-                    .groupBy("user").agg(F.count(F.lit(1)).alias("purchases"),
-                                         F.sum(_cents()).cast(MONEY).alias("revenue")))
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{run_dir}/totals")
-
-    query = (totals.writeStream.outputMode(output_mode)
-             .option("checkpointLocation", f"{run_dir}/checkpoint")
-             .foreachBatch(sink).trigger(availableNow=True).start())
-    await_stream(query)
-    try:
-        return spark.read.schema(TOTALS_SCHEMA).parquet(f"{run_dir}/totals")
-    except Exception:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
+    totals = (feed(spark, table_path(data_dir, "purchases"), SCHEMA)
+              .filter(F.col("user").isNotNull() & F.col("price").isNotNull())
+              .groupBy("user").agg(F.count(F.lit(1)).alias("purchases"), F.sum(_cents()).cast(MONEY).alias("revenue")))
+    run_to_end(totals, lambda df, batch_id: write_batch(df, f"{run_dir}/totals", batch_id), run_dir, "complete")
+    versions = read_batches(spark, f"{run_dir}/totals", TOTALS_SCHEMA)
+    last = versions.agg(F.max("batch")).first()[0]
+    return versions.filter(F.col("batch") == F.lit(last)).drop("batch")
 
 
 def late_purchase_audit(spark: SparkSession, data_dir: str, watermark_seconds: int = 1800,

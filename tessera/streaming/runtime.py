@@ -1,4 +1,4 @@
-"""Feeds, batch-keyed table writes and the windowed-report runner shared by the stream jobs.
+"""Feeds, batch-keyed tables and the runners shared by the stream jobs.
 
 Every job reads its feed with ``readStream`` and an explicit schema and keeps its
 progress in a checkpoint folder, so a stopped job resumes where it left off.
@@ -6,40 +6,39 @@ Results written from ``foreachBatch`` go to one folder per batch id and overwrit
 it, so a batch that Spark re-delivers after a failure replaces its own output
 instead of duplicating it.
 
-Event-time windows are aggregated with a watermark in append mode: a window is
-finished exactly once, when the watermark passes its end.  A replayed log ends
-before the watermark passes its last windows; :func:`run_windowed` then drains
-them from the tail of the input (rows at or after the first unfinished window),
-which is complete because the input has ended.
+No job drops a row for arriving late.  Interval reports store mergeable partial
+aggregates of each micro-batch and work out anew the intervals that the batch
+touches; replay removal compares each micro-batch with the rows already written.
+Neither needs a watermark, and what a job remembers lies in tables, not in memory.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.session import new_run_dir
 
+# New files read by one micro-batch, so that a long backlog is worked off in steps.
+MICRO_BATCH_BYTES = 16 * 1024**3
+
 
 def source_glob(path: str) -> str:
-    """A path pattern the file stream source accepts for a folder or a single file."""
+    """``path`` as a pattern that matches only itself.
+
+    The file stream source takes a plain path to be a folder; a pattern may also name a single file.
+    """
     path = path.rstrip("/")
-    if os.path.isfile(path):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    return f"{path[:-1]}[{path[-1]}]"
 
 
-def feed(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over Parquet files at ``path`` with the given schema."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_glob(path))
+def feed(spark: SparkSession, path: str, schema: T.StructType, max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+    """A streaming DataFrame over Parquet files at ``path`` (folder or file) with the given schema."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(source_glob(path))
 
 
 def batch_input(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -51,64 +50,89 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id:012d}")
 
 
-def read_parts(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """All batch folders of a table (empty frame when nothing was written yet)."""
+def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """All rows of a batch-keyed table with their ``batch`` (no rows when nothing was written yet)."""
+    keyed = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     try:
-        return spark.read.schema(schema).parquet(table_dir).select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(keyed).parquet(table_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], keyed)
 
 
-def await_stream(query) -> None:
-    query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(str(err))
-
-
-def run_windowed(spark: SparkSession, source_path: str, schema: T.StructType,
-                 prepare: Callable[[DataFrame], DataFrame],
-                 aggregate: Callable[[DataFrame], DataFrame],
-                 finish: Callable[[DataFrame], DataFrame],
-                 result_schema: T.StructType,
-                 slide_seconds: int, watermark: str, job: str,
-                 run_dir: str | None = None, drain: bool = True,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run a windowed stream to the end of its input and return the finished result.
-
-    ``prepare`` filters/derives rows (stream and batch alike), ``aggregate`` groups
-    them by event-time window and must expose ``window_start``; ``finish`` turns the
-    aggregates of finished windows into result rows (it runs inside foreachBatch).
-    """
-    run_dir = run_dir or new_run_dir(spark, job)
-    result_dir = f"{run_dir}/result"
-    stream = prepare(feed(spark, source_path, schema, max_files_per_trigger).withWatermark("ts", watermark))
+def newest(table: DataFrame, *keys: str) -> DataFrame:
+    """The rows of the last batch that wrote each key, without the ``batch`` column."""
+    last = table.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return table.join(last, [*keys, "batch"]).drop("batch")
+
+
+def in_range_of(rows: DataFrame, time: str) -> Column:
+    """A filter that the Parquet scan can use: ``time`` lies between its extremes in ``rows``."""
+    first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+    return F.col(time).between(F.timestamp_micros(F.lit(first).cast("long")), F.timestamp_micros(F.lit(last).cast("long")))
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        # finish may read the finished windows more than once; compute them once
-        df = df.persist()
-        write_batch(finish(df), result_dir, batch_id)
-        df.unpersist()
 
-    query = (aggregate(stream).writeStream.outputMode("append")
+def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], run_dir: str,
+               output_mode: str = "append") -> None:
+    """Pass everything that has arrived since the last run with ``run_dir`` to ``sink``, batch by batch."""
+    query = (stream.writeStream.outputMode(output_mode)
              .option("checkpointLocation", f"{run_dir}/checkpoint")
-             .foreachBatch(sink)
-             .trigger(availableNow=True).start())
-    await_stream(query)
-    done = read_parts(spark, result_dir, result_schema)
-    if not drain:
-        return done
-    # The drain is recomputed on every run (it lives beside the stream's output), so a
-    # resumed job never mistakes an earlier drain for finished stream output.
-    last = done.agg(F.max("window_start").alias("m")).collect()[0].m
-    rows = prepare(batch_input(spark, source_path, schema))
-    if last is not None:
-        rows = rows.filter(F.col("ts") >= F.lit(last) + F.expr(f"INTERVAL {slide_seconds} SECONDS"))
-    tail = aggregate(rows)
-    if last is not None:
-        tail = tail.filter(F.col("window_start") > F.lit(last))
-    finish(tail).write.mode("overwrite").parquet(f"{run_dir}/drain")
-    return done.unionByName(spark.read.schema(result_schema).parquet(f"{run_dir}/drain"))
+             .foreachBatch(sink).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def append_once(spark: SparkSession, source_path: str, schema: T.StructType, problem: Column,
+                job: str, run_dir: str | None = None) -> DataFrame:
+    """Append each delivery offset (``seq``) of a feed once; returns the table with its ``reason`` column.
+
+    ``problem`` names what is wrong with a row, or is null for a good one.  Good and
+    bad rows are one table, so that both are written in one step.  A batch is compared
+    with written rows of its own range of offsets only, and a replay is recognised
+    however long after the first delivery it comes.
+    """
+    run_dir = run_dir or new_run_dir(spark, job)
+    table_dir = f"{run_dir}/deliveries"
+    written = T.StructType([*schema.fields, T.StructField("reason", T.StringType())])
+
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+        seen = (read_batches(rows.sparkSession, table_dir, written)
+                .filter((F.col("batch") < batch_id) & (F.col("seq").between(low, high) | F.col("seq").isNull()))
+                .select(F.col("seq").alias("_seen")))
+        fresh = rows.dropDuplicates(["seq"]).join(seen, F.col("seq").eqNullSafe(F.col("_seen")), "left_anti")
+        write_batch(fresh.withColumn("reason", problem), table_dir, batch_id)
+
+    run_to_end(feed(spark, source_path, schema), sink, run_dir)
+    return read_batches(spark, table_dir, written).drop("batch")
+
+
+def report_intervals(spark: SparkSession, source_path: str, schema: T.StructType,
+                     partial: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
+                     finish: Callable[[DataFrame], DataFrame], result_schema: T.StructType,
+                     job: str, run_dir: str | None = None) -> DataFrame:
+    """Report on event-time intervals of a feed, counting rows however late they are.
+
+    ``partial`` aggregates the rows of one micro-batch by ``window_start`` and any
+    further keys; ``merge`` combines such aggregates of several batches; ``finish``
+    turns the merged aggregates of whole intervals into result rows.
+    """
+    run_dir = run_dir or new_run_dir(spark, job)
+    parts_dir, result_dir = f"{run_dir}/partials", f"{run_dir}/result"
+
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        own = partial(rows)
+        write_batch(own, parts_dir, batch_id)
+        parts = read_batches(spark, parts_dir, own.schema)
+        touched = parts.filter(F.col("batch") == batch_id).select("window_start").distinct()
+        whole = parts.filter((F.col("batch") <= batch_id) & in_range_of(touched, "window_start"))
+        # finish may read the merged aggregates more than once; compute them once
+        merged = merge(whole.join(touched, "window_start", "left_semi")).persist()
+        write_batch(finish(merged), result_dir, batch_id)
+        merged.unpersist()
+
+    run_to_end(feed(spark, source_path, schema), sink, run_dir)
+    return newest(read_batches(spark, result_dir, result_schema), "window_start").select(*result_schema.fieldNames())
 
 
 def show_stream(stream: DataFrame, n: int = 10, output_mode: str = "append", checkpoint: str | None = None):

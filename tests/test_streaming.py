@@ -43,34 +43,48 @@ def test_approx_buyers_within_bound(spark, sf001):
         assert abs(r.approx_users - users) <= max(2, 0.05 * users)
 
 
-def _split_feed(spark, src, folder, table, cut_seq):
-    df = spark.read.parquet(f"{src}/{table}.parquet")
-    df.filter(F.col("seq") < cut_seq).coalesce(1).write.parquet(f"{folder}/part1")
-    df.filter(F.col("seq") >= cut_seq).coalesce(1).write.parquet(f"{folder}/part2")
+PARTS = 3
+STREAM_JOBS = [
+    P.purchase_ingest, P.purchase_quarantine, P.dedupe_purchase_stream, P.purchase_report, P.product_popularity,
+    P.approx_hourly_buyers, P.running_user_totals, H.windowed_word_counts, Q.points_ingest, Q.points_quarantine,
+    Q.online_regression_weights, Q.online_predictions, Q.online_error_monitor,
+]
 
 
-def _add_parts(folder, table, parts):
-    """Grow the feed folder <folder>/data/<table>.parquet with the given part files."""
-    target = f"{folder}/data"
-    os.makedirs(f"{target}/{table}.parquet", exist_ok=True)
-    for p in parts:
-        for f in os.listdir(f"{folder}/{p}"):
-            if f.endswith(".parquet"):
-                os.link(f"{folder}/{p}/{f}", f"{target}/{table}.parquet/{p}-{f}")
-    return target
+@pytest.fixture(scope="module")
+def scattered(spark, sf0001):
+    """The feeds in parts that each span the whole time and all offsets; replays fall in other parts."""
+    folder = tempfile.mkdtemp(prefix="tessera-parts-")
+    for table in ("purchases", "points", "phrases"):
+        rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        rows = rows.unionByName(rows.filter("seq % 10 = 0")).withColumn("part", F.monotonically_increasing_id() % PARTS)
+        rows = rows.cache()
+        for part in range(PARTS):
+            rows.filter(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{folder}/{part}/{table}.parquet")
+        rows.drop("part").coalesce(1).write.parquet(f"{folder}/whole/{table}.parquet")
+        rows.unpersist()
+    return folder
 
 
-def test_ingest_and_totals_resume_after_stop(spark, sf001):
+@pytest.mark.parametrize("job", STREAM_JOBS, ids=lambda job: job.__name__)
+def test_late_rows_and_restarts_change_nothing(spark, scattered, job):
     folder = tempfile.mkdtemp(prefix="tessera-resume-")
-    _split_feed(spark, sf001, folder, "purchases", 10000)
-    feed_dir = _add_parts(folder, "purchases", ["part1"])
-    P.purchase_ingest(spark, feed_dir, run_dir=f"{folder}/ingest")
-    P.running_user_totals(spark, feed_dir, run_dir=f"{folder}/totals")
-    _add_parts(folder, "purchases", ["part2"])
-    resumed = P.purchase_ingest(spark, feed_dir, run_dir=f"{folder}/ingest")
-    again = P.running_user_totals(spark, feed_dir, run_dir=f"{folder}/totals")
-    assert sorted(resumed.collect()) == sorted(P.purchase_ingest(spark, sf001).collect())
-    assert sorted(again.collect()) == sorted(P.running_user_totals(spark, sf001).collect())
+    for part in range(PARTS):
+        for table in ("purchases", "points", "phrases"):
+            os.makedirs(f"{folder}/data/{table}.parquet", exist_ok=True)
+            for f in os.listdir(f"{scattered}/{part}/{table}.parquet"):
+                if f.endswith(".parquet"):
+                    os.link(f"{scattered}/{part}/{table}.parquet/{f}", f"{folder}/data/{table}.parquet/{part}-{f}")
+        got = job(spark, f"{folder}/data", run_dir=f"{folder}/run")
+    got, want = got.toPandas(), job(spark, f"{scattered}/whole").toPandas()
+    keys = [c for c in ("batch_start", "window_start", "step", "seq", "user", "product", "word") if c in got.columns]
+    got, want = (d.sort_values(keys, ignore_index=True) for d in (got, want))
+    assert len(want)
+    pd.testing.assert_frame_equal(got, want, rtol=1e-6, atol=1e-9)
+
+
+def test_single_file_feed_named_by_uri(spark, sf0001):
+    assert P.purchase_report(spark, f"file:{sf0001}").count() == P.purchase_report(spark, sf0001).count()
 
 
 def _numpy_online(spark, d, steps):
@@ -129,34 +143,6 @@ def test_online_predictions_use_trained_weights(spark, sf001):
         assert r.prediction == pytest.approx(float(np.dot(w, r.features)), rel=1e-9, abs=1e-9)
 
 
-def test_windowed_jobs_resume_after_stop(spark, sf001):
-    folder = tempfile.mkdtemp(prefix="tessera-resume-")
-    _split_feed(spark, sf001, folder, "purchases", 10000)
-    _split_feed(spark, sf001, folder + "/p", "points", 200)
-    feed_dir = _add_parts(folder, "purchases", ["part1"])
-    pts_dir = f"{folder}/data"
-    for p in ("part1",):
-        os.makedirs(f"{pts_dir}/points.parquet", exist_ok=True)
-        for f in os.listdir(f"{folder}/p/{p}"):
-            if f.endswith(".parquet"):
-                os.link(f"{folder}/p/{p}/{f}", f"{pts_dir}/points.parquet/{p}-{f}")
-    P.purchase_report(spark, feed_dir, run_dir=f"{folder}/report")
-    Q.train_online(spark, feed_dir, run_dir=f"{folder}/online")
-    _add_parts(folder, "purchases", ["part2"])
-    for f in os.listdir(f"{folder}/p/part2"):
-        if f.endswith(".parquet"):
-            os.link(f"{folder}/p/part2/{f}", f"{pts_dir}/points.parquet/part2-{f}")
-    resumed = P.purchase_report(spark, feed_dir, run_dir=f"{folder}/report")
-    assert sorted(resumed.collect()) == sorted(P.purchase_report(spark, sf001).collect())
-    _, w = Q.train_online(spark, feed_dir, run_dir=f"{folder}/online")
-    _, whole = Q.train_online(spark, sf001)
-    got = {r.batch_start: r for r in w.collect()}
-    want = {r.batch_start: r for r in whole.collect()}
-    assert set(got) == set(want)
-    for k, r in want.items():
-        assert got[k].n == r.n and np.allclose(got[k].weights, r.weights, rtol=1e-9, atol=1e-12)
-
-
 def test_late_audit_matches_sequential_scan(spark, sf001):
     from tessera.operators.relational import running_max_before
     pdf = (spark.read.parquet(f"{sf001}/purchases.parquet").dropDuplicates(["seq"]).toPandas()
