@@ -16,7 +16,7 @@ def weighted_edges(links: DataFrame) -> DataFrame:
     is one that adaptive execution can split when a source is hot.
     """
     pairs = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_links"))
-    out = links.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
+    out = pairs.groupBy("src").agg(F.sum("n_links").alias("_out"))
     return (pairs.join(out, "src")
                  .withColumn("weight", F.col("n_links") / F.col("_out"))
                  .drop("_out"))
@@ -45,10 +45,10 @@ def pagerank(links: DataFrame, rounds: int = 5, damping: float = 0.85, keep_all:
     with ``keep_all=True`` every node stays ranked and one without in-links holds
     ``1 - d``.  Mass of nodes without out-links is never redistributed.
 
-    The weighted edge table is built once, partitioned by source and checkpointed;
-    every round then shuffles only the rank table to meet it, aggregates
-    contributions per destination (combined map-side, so a hub destination does
-    not overload one task) and checkpoints the new ranks to keep the plan short.
+    The weighted edge table is built once and checkpointed.  Every round joins it with
+    the ranks on the source, a join that adaptive execution can split at a hub, which a
+    fixed partitioning by source could not; contributions are combined map-side before
+    they meet at their destination, and the new ranks are checkpointed to keep the plan short.
     """
     edges = cut_lineage(weighted_edges(links).select("src", "dst", "weight"))
     base = 1.0 - damping

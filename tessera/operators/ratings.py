@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VALID_RATINGS = (1, 2, 3, 4, 5)
+# Stands for a missing time: microseconds long before the first year that a timestamp can hold.
+NO_TIME = -(1 << 59)
 
 
 def is_valid_rating(col: str = "rating"):
@@ -27,13 +29,16 @@ def quarantine_ratings(ratings: DataFrame) -> DataFrame:
 def latest_ratings(valid: DataFrame) -> DataFrame:
     """One row per (user, film): the latest rating wins, ties to the larger rating.
 
-    ``max(struct(rated_at, rating))`` orders a null time before every time and breaks
-    ties on the rating; it is an ordinary aggregate, so copies are combined map-side.
+    Time and rating are packed into one number (the rating in the last three bits, a null
+    time before every time), whose maximum Spark keeps in a hash table; a maximum of
+    structs would sort all ratings instead.
     """
-    best = F.max(F.struct(F.col("rated_at"), F.col("rating").cast("double").alias("rating")))
-    return (valid.groupBy("user_id", "item_id").agg(best.alias("_best"))
-                 .select("user_id", "item_id", F.col("_best.rating").alias("rating"),
-                         F.col("_best.rated_at").alias("rated_at")))
+    micros = F.coalesce(F.unix_micros("rated_at"), F.lit(NO_TIME))
+    packed = F.max(F.shiftleft(micros, 3) + F.col("rating").cast("bigint")).alias("_best")
+    time = F.shiftright("_best", 3)
+    return (valid.groupBy("user_id", "item_id").agg(packed)
+                 .select("user_id", "item_id", F.col("_best").bitwiseAND(F.lit(7)).cast("double").alias("rating"),
+                         F.when(time != NO_TIME, F.timestamp_micros(time)).alias("rated_at")))
 
 
 def item_genres(movies: DataFrame, genres: DataFrame) -> DataFrame:

@@ -23,8 +23,12 @@ from tessera.functions.strings import NON_WORD_RUN, SINGLE_SPACE, has_digit, par
 STOP_WORDS = ("the", "to", "a", "of", "and")
 DIM = 1 << 18
 MIN_LEN = 2
+# Tokens found only once are dropped; cleaned_token_rows relies on this being two.
 MIN_COUNT = 2
 
+# Parts into which the documents of one token are dealt when it meets the vocabulary.
+TOKEN_SHARES = 16
+
 # Above this many buckets the IDF table is joined by shuffle instead of broadcast.
 MAX_BROADCAST_BUCKETS = 1 << 22
 
@@ -78,10 +82,12 @@ def vocabulary(counts: DataFrame, stop_words: Sequence[str] = STOP_WORDS, min_le
 
 def cleaned_token_rows(corpus: DataFrame, doc: str = "path", text: str = "text") -> DataFrame:
     """Occurrences (doc, pos, token) of vocabulary tokens only, positions as in the text."""
-    counts = token_counts(corpus, text)
-    vocab = vocabulary(counts).select("token")
     rows = word_token_rows(corpus, doc, text, drop_digits=True).filter(is_kept_word(F.col("token")))
-    return rows.join(vocab, "token", "left_semi")
+    # A token found once stands in one document only, so the rare ones are removed by document and
+    # token: no task gathers all occurrences of a frequent token.
+    once = (rows.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min(doc).alias("_doc"))
+                .filter(F.col("n") == 1).select("_doc", F.col("token").alias("_token")))
+    return rows.join(once, F.col(doc).eqNullSafe(F.col("_doc")) & (F.col("token") == F.col("_token")), "left_anti")
 
 
 def tokenize(corpus: DataFrame, doc: str = "path", text: str = "text") -> DataFrame:
@@ -100,14 +106,17 @@ def hashed_tf(corpus: DataFrame, doc: str = "path", text: str = "text", dim: int
     derived from those counts (filtering by token identity does not change a kept
     token's corpus count), so both branches share one exchange that Spark reuses.
     The vocabulary carries the bucket, so the Java-hash fold runs once per distinct
-    token, and the inner join with it also removes rare words.
+    token, and the inner join with it also removes rare words.  It is joined in
+    ``TOKEN_SHARES`` copies, each to its share of the documents, which splits a token
+    that most documents hold.
     """
     occ = (word_token_rows(corpus, doc, text, drop_digits=True)
            .filter(is_kept_word(F.col("token")))
            .groupBy(doc, "token").agg(F.count(F.lit(1)).alias("c")))
     vocab = (occ.groupBy("token").agg(F.sum("c").alias("n")).filter(F.col("n") >= MIN_COUNT)
                 .select("token", hash_bucket(F.col("token"), dim).alias("bucket")))
-    return (occ.join(vocab, "token")
+    shares = vocab.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(TOKEN_SHARES - 1))))
+    return (occ.withColumn("_share", F.pmod(F.hash(doc), F.lit(TOKEN_SHARES))).join(shares, ["token", "_share"])
                .groupBy(doc, "bucket").agg(F.sum("c").cast("double").alias("tf")))
 
 

@@ -23,9 +23,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: (path, text) with the whole file as text."""
-    return (spark.read.text(path, wholetext=True)
-                 .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
+    """One row per file: (path, text) with the whole file as text, empty for an empty file."""
+    file = F.col("_metadata.file_path").alias("path")
+    texts = spark.read.text(path, wholetext=True)
+    # Spark's readers pass over empty files, so those are taken from the listing
+    listed = spark.createDataFrame([(name,) for name in texts.inputFiles()], "path string")
+    filled = spark.read.format("binaryFile").load(path).select(file)
+    empty = listed.join(filled, "path", "left_anti").select("path", F.lit("").alias("text"))
+    return texts.select(file, F.col("value").alias("text")).unionByName(empty)
 
 
 def from_rows(spark: SparkSession, rows, schema) -> DataFrame:
@@ -34,6 +39,7 @@ def from_rows(spark: SparkSession, rows, schema) -> DataFrame:
 
 
 def _num(col: Column, typ: str, on_error: str) -> Column:
+    col = F.coalesce(col, F.lit(""))  # a missing field is as malformed as an empty one
     if on_error == "fail":
         return col.cast(typ)
     if on_error == "drop":
@@ -104,7 +110,7 @@ def parse_purchases(lines: DataFrame, on_error: str = "fail") -> DataFrame:
 def parse_points(lines: DataFrame, with_label: bool = True, on_error: str = "fail") -> DataFrame:
     """``label<TAB>x1,x2,...`` to (label DOUBLE, features ARRAY<DOUBLE>); the label can be dropped."""
     f = F.split(F.col("value"), "\t", -1)
-    feats = F.transform(F.split(F.get(f, 1), ",", -1), lambda x: _num(F.trim(x), "double", on_error))
+    feats = F.transform(F.split(F.coalesce(F.get(f, 1), F.lit("")), ",", -1), lambda x: _num(F.trim(x), "double", on_error))
     cols = [*_others(lines)]
     if with_label:
         cols.append(_num(F.get(f, 0), "double", on_error).alias("label"))

@@ -1,5 +1,5 @@
 import pytest
-from pyspark.errors import ArithmeticException, NumberFormatException, SparkRuntimeException
+from pyspark.errors import NumberFormatException
 
 from tessera.sources import lines as L
 
@@ -18,6 +18,22 @@ def test_parse_ratings(spark):
         L.parse_ratings(bad).collect()
 
 
+@pytest.mark.parametrize("parse,line", [(L.parse_ratings, "7\t42"), (L.parse_ratings, ""), (L.parse_purchases, "Ann,Headphones"),
+                                        (L.parse_points, "1.5")])
+def test_missing_fields_are_malformed(spark, parse, line):
+    # made-up lines that end too early
+    assert parse(_lines(spark, [line]), on_error="drop").count() == 0
+    with pytest.raises(NumberFormatException):
+        parse(_lines(spark, [line])).collect()
+
+
+def test_corpus_keeps_empty_files(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("two\nlines é\n", encoding="utf-8")
+    (tmp_path / "b.txt").write_text("")
+    got = {r.path.rsplit("/", 1)[1]: r.text for r in L.read_corpus(spark, str(tmp_path)).collect()}
+    assert got == {"a.txt": "two\nlines é\n", "b.txt": ""}
+
+
 def test_parse_items_and_genres(spark):
     # made-up catalogue lines, one with a quote and a Latin-1 letter in the title
     items = L.parse_items(_lines(spark, ['42|Some "Film" (1995)|x||y|0|1|1', "43|Café|||"])).collect()
@@ -64,7 +80,7 @@ def test_stream_lines_from_text_files(spark):
     import tempfile
 
     from tessera.sources.lines import parse_purchases
-    from tessera.streaming.runtime import await_stream, stream_lines
+    from tessera.streaming.runtime import stream_lines
     folder = tempfile.mkdtemp(prefix="tessera-lines-")
     os.makedirs(f"{folder}/in")
     # made-up purchase lines
@@ -73,6 +89,6 @@ def test_stream_lines_from_text_files(spark):
     parsed = parse_purchases(stream_lines(spark, "text", path=f"{folder}/in"))
     q = (parsed.writeStream.format("parquet").option("path", f"{folder}/out")
          .option("checkpointLocation", f"{folder}/ck").trigger(availableNow=True).start())
-    await_stream(q)
+    q.awaitTermination()
     rows = sorted(spark.read.parquet(f"{folder}/out").select("user", "price").collect())
     assert [(r.user, r.price) for r in rows] == [("Ann", 5.49), ("Bob", 9.99)]
