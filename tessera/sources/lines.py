@@ -27,7 +27,9 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     file = F.col("_metadata.file_path").alias("path")
     texts = spark.read.text(path, wholetext=True)
     # Spark's readers pass over empty files, so those are taken from the listing
-    listed = spark.createDataFrame([(name,) for name in texts.inputFiles()], "path string")
+    # (which writes local files as file:///x, the metadata as file:/x)
+    listed = spark.createDataFrame([(name,) for name in texts.inputFiles()], "path string").select(
+        F.regexp_replace("path", "^file:///", "file:/").alias("path"))
     filled = spark.read.format("binaryFile").load(path).select(file)
     empty = listed.join(filled, "path", "left_anti").select("path", F.lit("").alias("text"))
     return texts.select(file, F.col("value").alias("text")).unionByName(empty)
