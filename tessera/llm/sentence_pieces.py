@@ -7,6 +7,7 @@ import re
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -63,29 +64,46 @@ class PieceCodec:
                 ends.setdefault(piece[-2:], {1}).add(len(piece))
         self.sizes = {pair: sorted(sizes, reverse=True) for pair, sizes in ends.items()}
         self.pairs = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
+        self.finder = ahocorasick.Automaton()
+        for piece in self.ids:
+            if len(piece) > 1:
+                self.finder.add_word(piece, len(piece))
+        self.finder.make_automaton()
         self.memo: dict[str, list[int]] = {}
-        self.fitting: dict[tuple[str | None, str], bool] = {}
+        self.cuts: dict[str, int] = {}
+
+    def cut(self, text: str) -> int:
+        """Where merging a short text leaves one boundary: 0 if it becomes a single piece, -1 if more than two.
 
-    def merged(self, text: str) -> list[str]:
-        """Pieces of a short text by merging, best score and then leftmost first."""
-        parts = list(text)
+        The pair of best score merges first, the leftmost of equals.
+        """
+        scores, parts = self.scores, list(text)
+        ranks = [scores.get(a + b) for a, b in zip(parts, parts[1:])]
         while True:
-            joined = [(self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not joined:
-                return parts
-            i = -max(joined)[1]
+            known = [rank for rank in ranks if rank is not None]
+            if not known:
+                break
+            i = ranks.index(max(known))
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = scores.get(parts[i - 1] + parts[i])
+            if i < len(ranks):
+                ranks[i] = scores.get(parts[i] + parts[i + 1])
+        return (0, len(parts[0]))[len(parts) - 1] if len(parts) < 3 else -1
+
+    def known_cut(self, text: str) -> int:
+        """``cut`` of a text, remembered."""
+        found = self.cuts.get(text)
+        if found is None:
+            if len(self.cuts) >= MEMO_ENTRIES:
+                self.cuts.clear()
+            found = self.cuts[text] = self.cut(text)
+        return found
 
     def fits(self, before: str | None, piece: str) -> bool:
         """Whether ``piece`` may follow ``before``."""
-        if not self.merges:
-            return True
-        key = before, piece
-        if key not in self.fitting:
-            if len(self.fitting) >= MEMO_ENTRIES:
-                self.fitting.clear()
-            self.fitting[key] = self.merged((before or "") + piece) == [p for p in key if p is not None]
-        return self.fitting[key]
+        return not self.merges or self.known_cut((before or "") + piece) == len(before or "")
 
     def piece_ids(self, piece: str) -> list[int]:
         """The id of a piece; of a character without one, the ids of its bytes or the unknown id."""
@@ -123,6 +141,27 @@ class PieceCodec:
                 shared.back = None
         yield from self.committed(window[-1])
 
+    def word_ids(self, text: str) -> list[int]:
+        """Ids of a text that fits into the window of a merge model, so that nothing is final before its end.
+
+        This is the search of ``stream`` with the pieces that end at each boundary, longest first, found by an automaton.
+        """
+        sizes, settled, cuts = [0] + [1] * len(text), -1, self.cuts
+        for last, size in self.finder.iter(text):
+            if last == settled:
+                continue
+            start = last + 1 - size
+            before = sizes[start]
+            joint = text[start - before:last + 1]
+            found = cuts.get(joint)
+            if (self.known_cut(joint) if found is None else found) == before:
+                sizes[last + 1], settled = size, last
+        pieces, end = [], len(text)
+        while end:
+            pieces.append(text[end - sizes[end]:end])
+            end -= sizes[end]
+        return [i for piece in reversed(pieces) for i in self.piece_ids(piece)]
+
     @staticmethod
     def meeting(nodes: set[Node]) -> Node:
         """The last boundary that the paths to all ``nodes`` have in common."""
@@ -144,8 +183,12 @@ class PieceCodec:
         """Ids of one segment, cut further wherever no piece holds the two characters side by side."""
         cuts = [0, *(i for i in range(1, len(segment)) if segment[i - 1:i + 1] not in self.pairs), len(segment)]
         if len(cuts) == 2:
-            return list(self.stream(segment))
-        return [i for start, end in zip(cuts, cuts[1:]) for i in self.remembered(segment[start:end], self.stream)]
+            return self.part_ids(segment)
+        return [i for start, end in zip(cuts, cuts[1:]) for i in self.remembered(segment[start:end], self.part_ids)]
+
+    def part_ids(self, part: str) -> list[int]:
+        """Ids of a part that pieces may span."""
+        return self.word_ids(part) if self.merges and len(part) <= self.longest else list(self.stream(part))
 
     def remembered(self, text: str, encode: Callable[[str], Iterable[int]]) -> list[int]:
         """What ``encode`` gives for ``text``, kept if the text is short."""
