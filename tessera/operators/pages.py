@@ -17,6 +17,16 @@ def _clean(field):
     return F.regexp_replace(field, r'^"|"\z', "")
 
 
+def is_number_field(field):
+    """Whether a raw numeric field is ``?`` or a decimal number; a null field is neither."""
+    return F.coalesce((field == MISSING) | field.rlike(DECIMAL_NUMBER), F.lit(False))
+
+
+def number_value(field):
+    """Value of a well-formed numeric field; a missing one counts as 0.0."""
+    return F.when(field == MISSING, F.lit(0.0)).otherwise(field.try_cast("double"))
+
+
 def with_page_problems(pages: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
     """Add ``problem`` (null for a valid row) and, for valid rows, ``features``.
 
@@ -24,12 +34,12 @@ def with_page_problems(pages: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
     each ``?`` (read as 0.0) or a decimal number once the quotes around it are removed; a null field is malformed.
     """
     fields = F.transform("fields", _clean)
-    well_formed = F.forall(fields, lambda x: F.coalesce((x == MISSING) | x.rlike(DECIMAL_NUMBER), F.lit(False)))
+    well_formed = F.forall(fields, is_number_field)
     problem = (F.when(F.col("label").isNull(), F.lit("missing label"))
                 .when(~F.col("label").isin(0, 1), F.lit("label not 0 or 1"))
                 .when(F.col("fields").isNull() | (F.size("fields") != n_fields), F.lit("wrong field count"))
                 .when(~well_formed, F.lit("malformed number")))
-    features = F.transform(fields, lambda x: F.when(x == MISSING, F.lit(0.0)).otherwise(x.try_cast("double")))
+    features = F.transform(fields, number_value)
     return (pages.withColumn("problem", problem)
                  .withColumn("features", F.when(F.col("problem").isNull(), features)))
 

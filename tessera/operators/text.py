@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import hash_bucket
 from tessera.functions.strings import NON_WORD_RUN, SINGLE_SPACE, has_digit, parent_dir, with_java_split
+from tessera.operators.relational import top_n_per_group
 
 # The five stop words of the original cleaning step (exactly these, not a stock list).
 STOP_WORDS = ("the", "to", "a", "of", "and")
@@ -153,6 +154,44 @@ def term_weights(terms: DataFrame, idf: DataFrame, n_docs: int, dim: int = DIM)
                          (F.col("tf") * F.log((F.lit(n_docs) + 1.0) / (df_ + 1.0))).alias("weight"))
 
 
+def new_text_weights(texts: DataFrame, counts: DataFrame, idf: DataFrame, doc: str, text: str, dim: int = DIM) -> DataFrame:
+    """TF-IDF weights (doc, bucket, weight) of texts outside the corpus, by the corpus's stored frequencies.
+
+    ``counts`` are the corpus's token counts: its rare words are removed here too, while words that
+    it never holds stay.  A bucket without a row in ``idf`` counts as one that no document holds.
+    """
+    words = word_token_rows(texts, doc, text, drop_digits=True).filter(is_kept_word(F.col("token")))
+    occ = words.groupBy(doc, "token").agg(F.count(F.lit(1)).alias("c"))
+    rare = rare_tokens(counts)
+    tf = (occ.join(rare, "token", "left_anti").groupBy(doc, hash_bucket(F.col("token"), dim).alias("bucket"))
+             .agg(F.sum("c").cast("double").alias("tf")))
+    unseen = F.log(F.lit(idf.agg(F.max("n_docs")).first()[0] or 0) + 1.0)
+    return tf.join(_idf_side(idf.select("bucket", "idf"), dim), "bucket", "left").select(
+        doc, "bucket", (F.col("tf") * F.coalesce("idf", unseen)).alias("weight"))
+
+
+def nearest_group(weights: DataFrame, groups: DataFrame, doc: str) -> DataFrame:
+    """For each document of non-zero weights, the group (group_name, bucket, weight) of highest cosine.
+
+    Cosines are compared after rounding to nine decimals, ties going to the smallest name.  All
+    weights are at least zero, so a document that meets no group has cosine 0 with each of them.
+    Groups are joined in ``TOKEN_SHARES`` copies, which splits a bucket that most documents hold.
+    """
+    sizes = norms(groups, "group_name").filter(F.col("norm") > 0)
+    first = sizes.agg(F.min("group_name")).first()[0]
+    unit = groups.join(sizes, "group_name").select("group_name", "bucket", (F.col("weight") / F.col("norm")).alias("u"))
+    shares = unit.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(TOKEN_SHARES - 1))))
+    dots = (weights.withColumn("_share", F.pmod(F.hash(doc), F.lit(TOKEN_SHARES))).join(shares, ["bucket", "_share"])
+                   .groupBy(doc, "group_name").agg(F.sum(F.col("weight") * F.col("u")).alias("dot")))
+    cosines = (dots.join(norms(weights, doc), doc).filter(F.col("norm") > 0)
+                   .select(doc, "group_name", (F.col("dot") / F.col("norm")).alias("cosine"))
+                   .filter(F.round("cosine", 9) > 0))
+    best = top_n_per_group(cosines, [doc], [F.round("cosine", 9).desc(), F.col("group_name").asc()], 1)
+    everyone = norms(weights, doc).filter((F.col("norm") > 0) & F.lit(first is not None)).select(doc)
+    return everyone.join(best, doc, "left").select(
+        doc, F.coalesce("group_name", F.lit(first)).alias("group_name"), F.coalesce("cosine", F.lit(0.0)).alias("cosine"))
+
+
 def norms(weights: DataFrame, doc: str = "path") -> DataFrame:
     return weights.groupBy(doc).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
 

@@ -189,6 +189,28 @@ def page_predictions(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     return L.logistic_scores(df, w, threshold).select("url_id", "label", "score", "prediction")
 
 
+def label_new_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the pages without a label by a model that learns from the labelled ones.
+
+    Categories, means and deviations are those of the labelled pages, so a page's score does
+    not depend on the other new pages.  A category that no labelled page has fills no slot.
+    Without labelled pages every score is 0.5.
+    """
+    training = _valid(spark, data_dir)
+    known = PG.one_hot_features(training)
+    scaler = PG.fit_scaler(known)
+    if not scaler.mean:
+        scaler = PG.Scaler((0.0,) * DIM, (0.0,) * DIM)
+    dim = len(scaler.mean)
+    weights = _logistic_weights(scaler.transform(known), dim)
+    unlabelled = read_table(spark, data_dir, "site_pages").filter(F.col("label").isNull())
+    new = PG.numeric_features(unlabelled.withColumn("label", F.lit(0)))
+    index = PG.category_index(training).select("category", "idx")
+    slots = [F.when(F.col("idx") == i, 1.0).otherwise(0.0) for i in range(dim - DIM)]
+    vectors = new.join(index, "category", "left").withColumn("features", F.concat(F.array(*slots).cast("array<double>"), "features"))
+    return L.logistic_scores(scaler.transform(vectors), weights).select("url_id", "category", "score", "prediction")
+
+
 def _logistic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.binary_metrics(page_predictions(spark, data_dir))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 
 from tessera.functions.strings import parent_dir
 from tessera.operators import text as X
+from tessera.operators.blocked import similar_sparse
 from tessera.operators.relational import sample_with_replacement, top_n_per_group
 from tessera.session import cut_lineage, new_run_dir
 from tessera.sources.tables import read_table, spread
@@ -332,3 +333,63 @@ def group_tfidf(spark: SparkSession, data_dir: str, substring: str = "sci.") ->
 
 
 GROUP_TFIDF_SQL = "WITH " + _TF_SQL + "SELECT path, bucket, weight FROM w WHERE contains(path, 'sci.')"
+
+
+def page_group_match(spark: SparkSession, data_dir: str, corpus_dir: str | None = None) -> DataFrame:
+    """The discussion group that each web page's text resembles most, with their cosine.
+
+    ``corpus_dir`` is a folder that :func:`post_tfidf` wrote, whose frequencies and weights are used
+    as they are; without it that job runs first.  A page without weights, or a corpus without
+    any, gives nulls.
+    """
+    if corpus_dir is None:
+        corpus_dir = new_run_dir(spark, "page_group_match")
+        post_tfidf(spark, data_dir, corpus_dir)
+    idf, weights = spark.read.parquet(f"{corpus_dir}/idf"), spark.read.parquet(f"{corpus_dir}/weights")
+    groups = (weights.groupBy(parent_dir(F.col("path")).alias("group_name"), "bucket").agg(F.sum("weight").alias("weight"))
+                     .filter(F.col("group_name").isNotNull()))
+    pages = read_table(spark, data_dir, "site_pages").select("url_id", "boilerplate")
+    counts = X.token_counts(_posts(spark, data_dir))
+    vectors = cut_lineage(X.new_text_weights(pages, counts, idf, "url_id", "boilerplate"))
+    return pages.select("url_id").join(X.nearest_group(vectors, groups, "url_id"), "url_id", "left")
+
+
+PAGE_GROUP_MATCH_SQL = "WITH " + _TF_SQL + f""",
+pw AS (SELECT url_id, unnest({_WORDS_SQL.replace('text', 'boilerplate')}) AS token FROM site_pages),
+pc AS (SELECT url_id, token, count(*) AS c FROM pw
+       WHERE NOT regexp_matches(token, '[0-9]') AND token NOT IN ('the', 'to', 'a', 'of', 'and') AND length(token) >= 2
+         AND token NOT IN (SELECT token FROM tc WHERE n < 2) GROUP BY url_id, token),
+ph AS (SELECT token, {_java_hash_sql('token')} AS h FROM (SELECT DISTINCT token FROM pc)),
+pt AS (SELECT url_id, CAST(((CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END) % 262144 + 262144) % 262144 AS INTEGER) AS bucket,
+              sum(c) AS tf FROM pc JOIN ph USING (token) GROUP BY 1, 2),
+pv AS (SELECT url_id, bucket, tf * ln(((SELECT n FROM nd) + 1.0) / (coalesce(df, 0) + 1.0)) AS weight FROM pt LEFT JOIN idf USING (bucket)),
+gv AS (SELECT string_split(path, '/')[-2] AS group_name, bucket, sum(weight) AS weight FROM w GROUP BY 1, 2),
+pn AS (SELECT url_id, sqrt(sum(weight * weight)) AS norm FROM pv GROUP BY url_id HAVING norm > 0),
+gn AS (SELECT group_name, sqrt(sum(weight * weight)) AS norm FROM gv WHERE group_name IS NOT NULL GROUP BY group_name HAVING norm > 0),
+dt AS (SELECT url_id, group_name, sum(pv.weight * gv.weight) AS dot FROM pv JOIN gv USING (bucket) GROUP BY 1, 2),
+cs AS (SELECT url_id, group_name, coalesce(dot, 0) / (pn.norm * gn.norm) AS cosine
+       FROM pn CROSS JOIN gn LEFT JOIN dt USING (url_id, group_name)),
+rk AS (SELECT *, row_number() OVER (PARTITION BY url_id ORDER BY round(cosine, 9) DESC, group_name) AS r FROM cs)
+SELECT site_pages.url_id, group_name, cosine FROM site_pages LEFT JOIN rk ON rk.url_id = site_pages.url_id AND r = 1
+"""
+
+
+def similar_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every post the ``k`` other posts of highest TF-IDF cosine; writes the weights on the way."""
+    weights = post_tfidf(spark, data_dir)
+    unit = weights.join(X.norms(weights).filter(F.col("norm") > 0), "path").groupBy("path").agg(
+        F.collect_list(F.struct("bucket", (F.col("weight") / F.col("norm")).alias("u"))).alias("v"))
+    vectors = cut_lineage(unit.select(F.col("path").alias("key"), F.col("v.bucket").alias("dims"), F.col("v.u").alias("weights")))
+    return similar_sparse(vectors, k).select(
+        F.col("key").alias("path"), "rank", F.col("neighbour").alias("neighbour_path"), F.col("score").alias("cosine"))
+
+
+SIMILAR_POSTS_SQL = "WITH " + _TF_SQL + """,
+nm AS (SELECT path, sqrt(sum(weight * weight)) AS norm FROM w GROUP BY path HAVING norm > 0),
+u AS (SELECT path, bucket, weight / norm AS u FROM w JOIN nm USING (path)),
+c AS (SELECT a.path, b.path AS neighbour_path, sum(a.u * b.u) AS cosine
+      FROM u a JOIN u b ON a.bucket = b.bucket AND a.path <> b.path GROUP BY 1, 2),
+r AS (SELECT path, row_number() OVER (PARTITION BY path ORDER BY round(cosine, 9) DESC, neighbour_path) AS rank,
+             neighbour_path, cosine FROM c WHERE round(cosine, 9) > 0)
+SELECT path, CAST(rank AS INTEGER) AS rank, neighbour_path, cosine FROM r WHERE rank <= 10
+"""

@@ -63,6 +63,17 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("ts", T.TimestampType()),
         T.StructField("value", T.StringType()),
     ]),
+    "rating_lines": T.StructType([
+        T.StructField("line", T.StringType()),
+    ]),
+    "page_lines": T.StructType([
+        T.StructField("line", T.StringType()),
+    ]),
+    "purchase_lines": T.StructType([
+        T.StructField("seq", T.LongType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("line", T.StringType()),
+    ]),
     "embeddings": T.StructType([
         T.StructField("vec_id", T.LongType()),
         T.StructField("embedding", T.ArrayType(T.FloatType())),

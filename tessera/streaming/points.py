@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,7 +89,7 @@ STATISTICS_SCHEMA = T.StructType([
 
 
 def _partial_statistics(rows: DataFrame, dim: int) -> DataFrame:
-    """Per task and window: n and [vec(X'X), X'y] of the labelled rows, summed with numpy.
+    """Per task and window of ``_windowed`` rows: n and [vec(X'X), X'y] of the labelled rows, summed with numpy.
 
     A window without labelled rows has n = 0, so that it too gets a row of weights.
     """
@@ -114,7 +114,7 @@ def _partial_statistics(rows: DataFrame, dim: int) -> DataFrame:
         if held:
             yield passed_on()
 
-    keyed = _windowed(rows, dim).select("batch_start", "label", "features", F.col("label").isNotNull().alias("labelled"))
+    keyed = rows.select("batch_start", "label", "features", F.col("label").isNotNull().alias("labelled"))
     return keyed.mapInPandas(partials, STATISTICS_SCHEMA)
 
 
@@ -153,35 +153,39 @@ def _write_fold(spark: SparkSession, stats: DataFrame, start, steps, dim: int, f
     spark.createDataFrame(chunk, WEIGHTS_SCHEMA).write.mode("overwrite").parquet(f"{folder}/chunk={part:06d}")
 
 
-def _weights_before(stored: DataFrame, first, steps, dim: int) -> dict:
-    """Each model's newest weights of the last window before ``first`` (zeros where there is none)."""
+def _weights_before(stored: DataFrame, first, steps, initial: np.ndarray) -> dict:
+    """Each model's newest weights of the last window before ``first`` (``initial`` where there is none)."""
     last = (stored.filter(F.col("batch_start") < first)
             .groupBy("step").agg(F.max_by("weights", F.struct("batch_start", "batch")).alias("weights")).collect())
     found = {r.step: np.asarray(r.weights, dtype=float) for r in last}
-    return {s: found.get(s, np.zeros(dim)) for s in steps}
+    return {s: found.get(s, initial) for s in steps}
 
 
 def train_online(spark: SparkSession, data_dir: str, steps=(0.01,), dim: int = DIM,
-                 run_dir: str | None = None) -> DataFrame:
+                 run_dir: str | None = None, windows: Column | None = None,
+                 initial: np.ndarray | None = None) -> DataFrame:
     """Run the online models over the feed; returns their weights before and after each window.
 
-    A ``run_dir`` belongs to one set of ``steps``.
+    ``windows`` is a condition on ``batch_start`` that chooses the windows to train on; the models
+    start at ``initial`` (zeros by default).  A ``run_dir`` belongs to one set of these arguments.
     """
+    initial = np.zeros(dim) if initial is None else initial
     run_dir = run_dir or new_run_dir(spark, "online_regression")
     statistics_dir, weights_dir = f"{run_dir}/statistics", f"{run_dir}/weights"
     steps = tuple(float(s) for s in steps)
 
     def sink(rows: DataFrame, batch_id: int) -> None:
-        write_batch(_partial_statistics(rows, dim), statistics_dir, batch_id)
+        chosen = _windowed(rows, dim) if windows is None else _windowed(rows, dim).filter(windows)
+        write_batch(_partial_statistics(chosen, dim), statistics_dir, batch_id)
         stored = read_batches(spark, statistics_dir, STATISTICS_SCHEMA).filter(F.col("batch") <= batch_id)
         first = stored.filter(F.col("batch") == batch_id).agg(F.min(F.unix_micros("batch_start"))).first()[0]
         if first is None:
             return
         first = F.timestamp_micros(F.lit(first).cast("long"))
-        windows = (stored.filter(F.col("batch_start") >= first).groupBy("batch_start")
+        sums = (stored.filter(F.col("batch_start") >= first).groupBy("batch_start")
                    .agg(F.sum("n").alias("n"), Summarizer.sum(array_to_vector("s")).alias("s")))
         earlier = read_batches(spark, weights_dir, WEIGHTS_SCHEMA).filter(F.col("batch") < batch_id)
-        _write_fold(spark, windows, _weights_before(earlier, first, steps, dim), steps, dim,
+        _write_fold(spark, sums, _weights_before(earlier, first, steps, initial), steps, dim,
                     f"{weights_dir}/batch={batch_id:012d}")
 
     run_to_end(feed(spark, table_path(data_dir, "points"), SCHEMA), sink, run_dir)
@@ -215,6 +219,42 @@ def online_error_monitor(spark: SparkSession, data_dir: str, steps=(0.01, 1.0),
                 .select("batch_start", "step", "n", "mse", F.sqrt("mse").alias("rmse")))
 
 
+SAVED_SCHEMA = T.StructType([T.StructField("weights", T.ArrayType(T.DoubleType()))])
+
+
+def save_online_weights(spark: SparkSession, data_dir: str, stop_at: str, path: str, step: float = 0.01,
+                        dim: int = DIM) -> None:
+    """Train on the windows that start before ``stop_at`` (UTC) and save the last weights at ``path``."""
+    trained = train_online(spark, data_dir, (step,), dim, windows=F.col("batch_start") < F.lit(stop_at).cast("timestamp"))
+    last = trained.agg(F.max_by("weights", "batch_start").alias("weights"))
+    last.select(F.coalesce("weights", F.array_repeat(F.lit(0.0), dim)).alias("weights")).write.parquet(path)
+
+
+def online_resume_monitor(spark: SparkSession, data_dir: str, stop_at: str = "2026-05-04 09:30:00", step: float = 0.01,
+                          dim: int = DIM, saved: str | None = None) -> DataFrame:
+    """Error per batch of a model resumed from saved weights and of a copy that no longer learns.
+
+    ``saved`` names the weights of an earlier run up to ``stop_at``; without it that run comes first.
+    """
+    if saved is None:
+        saved = f"{new_run_dir(spark, 'online_resume_monitor')}/weights"
+        save_online_weights(spark, data_dir, stop_at, saved, step, dim)
+    start = spark.read.schema(SAVED_SCHEMA).parquet(saved).first().weights
+    rest = F.col("batch_start") >= F.lit(stop_at).cast("timestamp")
+    resumed = train_online(spark, data_dir, (step,), dim, windows=rest, initial=np.array(start)).select("batch_start", "before")
+    points = _windowed(batch_input(spark, table_path(data_dir, "points"), SCHEMA), dim).filter(rest & F.col("label").isNotNull())
+
+    def squared_error(weights: Column) -> Column:
+        error = V.dot(weights, F.col("features")) - F.col("label")
+        return error * error
+
+    frozen = F.array(*[F.lit(w) for w in start])
+    scored = points.join(resumed, "batch_start").groupBy("batch_start").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(squared_error(frozen)).alias("frozen"), F.avg(squared_error(F.col("before"))).alias("resumed"))
+    return (scored.unpivot(["batch_start", "n"], ["frozen", "resumed"], "model", "mse")
+            .select("batch_start", "model", "n", "mse", F.sqrt("mse").alias("rmse")))
+
+
 POINTS_INGEST_SQL = """
 SELECT DISTINCT seq, ts, label, features FROM points
 WHERE label IS NOT NULL AND isfinite(label) AND len(features) = 100

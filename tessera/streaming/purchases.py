@@ -106,6 +106,32 @@ def purchase_report(spark: SparkSession, data_dir: str, width_seconds: int = 10,
                             report_from_groups, REPORT_SCHEMA, "purchase_report", run_dir)
 
 
+# A price in a text line: digits with an optional fraction and exponent, spaces around them aside.
+PRICE = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
+PRICE_LIMIT = 10**12
+
+
+def purchase_lines_report(spark: SparkSession, data_dir: str, width_seconds: int = 10,
+                          run_dir: str | None = None) -> DataFrame:
+    """The purchase report of a feed of raw ``user,product,price`` lines, by time of arrival.
+
+    Lines without a readable price below ``PRICE_LIMIT`` are left out.  Users and products
+    count as written, and replayed lines count again.
+    """
+    def partial(rows: DataFrame) -> DataFrame:
+        price = F.get("fields", 2)
+        size = F.abs(F.trim(price).try_cast("decimal(38,18)"))
+        return (rows.select("arrived_at", F.split("line", ",", -1).alias("fields"))
+                .filter(price.rlike(PRICE) & (size < PRICE_LIMIT))
+                .groupBy(F.window("arrived_at", f"{width_seconds} seconds").alias("w"),
+                         F.get("fields", 0).alias("user"), F.get("fields", 1).alias("product"))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(F.trim(price).try_cast(MONEY)).cast(MONEY).alias("cents"))
+                .select(F.col("w.start").alias("window_start"), "user", "product", "n", "cents"))
+
+    return report_intervals(spark, table_path(data_dir, "purchase_lines"), SCHEMAS["purchase_lines"], partial,
+                            _merged("user", "product"), report_from_groups, REPORT_SCHEMA, "purchase_lines_report", run_dir)
+
+
 POPULARITY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("product", T.StringType()),
@@ -224,6 +250,21 @@ SELECT t.window_start, t.purchases, t.unique_users, t.revenue, p.product AS top_
 FROM t JOIN p ON p.window_start = t.window_start AND p.r = 1
 """
 
+PURCHASE_LINES_REPORT_SQL = """
+WITH f AS (SELECT make_timestamp((epoch_us(arrived_at) // 10000000) * 10000000) AS window_start,
+                  string_split(line, ',') AS f FROM purchase_lines),
+c AS (SELECT window_start, f[1] AS "user", f[2] AS product, TRY_CAST(trim(f[3]) AS DECIMAL(20,2)) AS cents FROM f
+      WHERE regexp_full_match(f[3], ' *[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)? *')
+        AND abs(TRY_CAST(trim(f[3]) AS DOUBLE)) < 1e12),
+t AS (SELECT window_start, count(*) AS purchases, count(DISTINCT "user") AS unique_users,
+             CAST(sum(cents) AS DECIMAL(20,2)) AS revenue FROM c GROUP BY window_start),
+p AS (SELECT window_start, product, count(*) AS np,
+             row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, product) AS r
+      FROM c GROUP BY window_start, product)
+SELECT t.window_start, t.purchases, t.unique_users, t.revenue, p.product AS top_product, p.np AS top_purchases
+FROM t JOIN p ON p.window_start = t.window_start AND p.r = 1
+"""
+
 PRODUCT_POPULARITY_SQL = f"""
 SELECT window_start, product, count(*) AS purchases,
        CAST(row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, product) AS INTEGER) AS rank

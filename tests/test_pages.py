@@ -182,3 +182,34 @@ def test_curve_areas_reduce_to_hard_formulas(spark):
     # real-valued scores: a perfect ranking has both areas 1
     perfect = spark.createDataFrame([(1.0, 0.9), (1.0, 0.8), (0.0, 0.3), (0.0, 0.1)], "label double, score double")
     assert C.curve_areas(perfect) == (pytest.approx(1.0), pytest.approx(1.0))
+
+
+def test_new_pages_are_scored_as_the_training_pages_would_be(spark, sf001):
+    """A labelled page scored as a new one gets the score that the model gives it."""
+    got = {r.url_id: r for r in P.label_new_pages(spark, sf001).collect()}
+    pages = {r.url_id: r for r in spark.read.parquet(f"{sf001}/site_pages.parquet").collect()}
+    training = P.page_features_standardized(spark, sf001).toPandas()
+    x, y = np.vstack(training.features), training.label.to_numpy()
+    w = np.zeros(x.shape[1])
+    for t in range(1, 11):
+        before, w = w, w - (1 / (1 + np.exp(-x @ w)) - y) @ x / len(x) / np.sqrt(t)
+        if t > 1 and np.linalg.norm(w - before) < 0.001 * max(1, np.linalg.norm(w)):
+            break
+    labelled = P.page_numeric_features(spark, sf001).toPandas()
+    categories = sorted(set(labelled.category), key=str.encode)
+    raw = np.array([[*(c == k for k in categories), *f] for c, f in zip(labelled.category, labelled.features)], float)
+    mean, std = raw.mean(axis=0), raw.std(axis=0, ddof=1)
+
+    def numbers(fields):
+        try:
+            return [0.0 if f == "?" else float(f) for f in fields] if len(fields) == 22 else None
+        except ValueError:
+            return None
+
+    new = {i: numbers(p.fields) for i, p in pages.items() if p.label is None}
+    assert set(got) == {i for i, f in new.items() if f is not None} and got
+    for i, r in got.items():
+        v = np.array([*(pages[i].category == k for k in categories), *new[i]], float)
+        v = np.divide(v - mean, std, out=np.zeros_like(v), where=std > 0)
+        assert r.score == pytest.approx(1 / (1 + np.exp(-v @ w)), abs=1e-9)
+        assert r.prediction == float(r.score > 0.5) and r.category == pages[i].category

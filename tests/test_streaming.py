@@ -173,3 +173,15 @@ def test_empty_feed_gives_no_rows(spark, sf0001):
     assert P.purchase_report(spark, folder).count() == 0
     assert P.running_user_totals(spark, folder).count() == 0
     assert Q.online_regression_weights(spark, folder).count() == 0
+
+
+def test_resumed_model_goes_on_as_if_never_stopped(spark, sf0001):
+    rows = Q.online_resume_monitor(spark, sf0001).collect()
+    resumed = {r.batch_start: r for r in rows if r.model == "resumed"}
+    frozen = {r.batch_start: r for r in rows if r.model == "frozen"}
+    whole = {r.batch_start: r for r in Q.online_error_monitor(spark, sf0001, steps=(0.01,)).collect()
+             if r.batch_start >= min(resumed)}
+    assert resumed.keys() == frozen.keys() == whole.keys() and len(resumed) > 10
+    assert frozen[min(frozen)].mse == pytest.approx(resumed[min(resumed)].mse, rel=1e-9)
+    assert all(r.mse == pytest.approx(whole[b].mse, rel=1e-6) and r.n == whole[b].n for b, r in resumed.items())
+    assert sum(r.mse for r in resumed.values()) < sum(r.mse for r in frozen.values())

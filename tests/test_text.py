@@ -74,3 +74,11 @@ def test_sampling(spark, sf001):
     assert "comp." in row[0].path_a and "sci." in row[0].path_b
     direct = P.post_pair_cosine(spark, sf001, [(row[0].path_a, row[0].path_b)]).collect()[0].cosine
     assert direct == pytest.approx(row[0].cosine, rel=1e-12)
+
+
+def test_page_group_match_matches_sql(spark, sf001):
+    assert_same_rows(P.page_group_match(spark, sf001), sf001, P.PAGE_GROUP_MATCH_SQL)
+
+
+def test_similar_posts_match_sql(spark, sf001):
+    assert_same_rows(P.similar_posts(spark, sf001), sf001, P.SIMILAR_POSTS_SQL)
