@@ -69,19 +69,6 @@ def parent_dir(path: Column) -> Column:
     return F.when(F.size(parts) >= 2, F.element_at(parts, -2))
 
 
-def strip_quotes(s: Column) -> Column:
-    return F.regexp_replace(s, '"', "")
-
-
-def is_decimal(s: Column) -> Column:
-    return s.rlike(DECIMAL_NUMBER)
-
-
-def to_double(s: Column) -> Column:
-    """String to double, null when it does not parse (no error under ANSI mode)."""
-    return s.try_cast("double")
-
-
 def format_time(millis: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Epoch milliseconds as text in an explicit pattern (session time zone)."""
     return F.date_format(F.timestamp_millis(millis), fmt)

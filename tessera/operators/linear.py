@@ -171,10 +171,3 @@ def logistic_scores(df: DataFrame, weights, threshold: float = 0.5,
     score = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin(weights, features_col)))
     return (df.withColumn("score", score)
               .withColumn("prediction", F.when(F.col("score") > threshold, 1.0).otherwise(0.0)))
-
-
-def linear_predictions(df: DataFrame, weights, threshold: float = 0.0,
-                       features_col: str = "features") -> DataFrame:
-    """Add ``score = w.x`` and ``prediction = 1.0 if score > threshold`` (SVM rule)."""
-    return (df.withColumn("score", margin(weights, features_col))
-              .withColumn("prediction", F.when(F.col("score") > threshold, 1.0).otherwise(0.0)))

@@ -10,7 +10,6 @@ the corpus-sized entry table is a broadcast of at most ``dim`` rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -250,7 +249,3 @@ def group_similarity(weights: DataFrame, groups: DataFrame, doc: str = "path") -
 
 def literal_terms(spark, terms: Iterable[str]) -> DataFrame:
     return spark.createDataFrame([(t,) for t in terms], "term string")
-
-
-def ln_ratio(n_docs: int, df: int) -> float:
-    return math.log((n_docs + 1) / (df + 1))
