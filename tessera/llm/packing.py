@@ -178,6 +178,14 @@ class Packer:
                     self.sequence_id, self.filled, size = self.sequence_id + 1, 0, 1 << max(0, left.bit_length() - 1)
 
 
+def shard_key(ids: np.ndarray, mix: np.ndarray) -> int:
+    """Smallest shuffled id among a document's tokens, which similar texts tend to share.
+
+    The end id, which every document has, does not count.  Empty texts have a key of their own.
+    """
+    return int(mix[ids[:-1]].min(initial=len(mix)))
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TOKENS) -> DataFrame:
     """Token pieces ``doc_id, start, ids, doc_tokens, sequence_id, offset`` of all documents.
 
@@ -193,7 +201,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TO
         mix = np.random.default_rng(11).permutation(encoder.vocabulary).astype(np.int32)
         for batch in batches:
             packed = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
-            meet = [int(mix[np.frombuffer(ids, encoder.code)].min()) for ids in packed]
+            meet = [shard_key(np.frombuffer(ids, encoder.code), mix) for ids in packed]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(meet, pa.int32()), pa.array(packed, pa.binary())],
                                              ["doc_id", "meet", "packed"])
 
