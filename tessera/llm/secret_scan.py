@@ -20,6 +20,7 @@ IDENTIFIER = "(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,})"
 ORDINARY = "(?<![A-Za-z0-9+/_-])([A-Za-z][A-Za-z0-9_-]{7,})(?![A-Za-z0-9+/_=-])"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 SAMPLE_DOCS = 20_000
+SHORT_PART = 4          # parts of a path below this length are judged with their neighbours only
 MIN_LOG_RATIO = 0.7     # mean per character pair, in nats
 PRIOR_PAIRS = 10        # pairs' worth of belief in the overall character frequencies
 MASK = "[secret]"
@@ -108,12 +109,34 @@ def log_ratio(value: Column, ratios: list[float]) -> Column:
     return total / (F.char_length(value) - 1)
 
 
+def random_stretches(runs: Column, ratios: list[float], least: float) -> Column:
+    """The stretches of 20 characters or more within ``runs`` that look random, as spans.
+
+    The parts between slashes are judged one by one, so that path words do not hide a key among them.
+    Neighbouring parts that pass form one stretch, as keys may hold slashes too.
+    """
+    def part(p: Column) -> Column:
+        looks = F.when(F.char_length(p) < SHORT_PART, True).otherwise(log_ratio(p, ratios) >= least)
+        return F.when(looks, p).otherwise(F.repeat(F.lit(" "), F.char_length(p)))
+
+    # ordinary parts and the slashes beside them become blanks, which keeps all positions
+    blanked = F.transform(runs, lambda x: F.struct(x["start"].alias("start"), F.regexp_replace(
+        F.array_join(F.transform(F.split(x["value"], "/"), part), "/"), "/(?= )|(?<= )/", " ").alias("value")))
+
+    def within(x: Column) -> Column:
+        return F.transform(found(x["value"], "random", IDENTIFIER, 1, 20), lambda s: F.struct(
+            (x["start"] + s["start"]).alias("start"), s["rank"].alias("rank"), (x["start"] + s["end"]).alias("end"),
+            s["kind"].alias("kind"), s["value"].alias("value")))
+
+    return F.filter(F.flatten(F.transform(blanked, within)), lambda s: log_ratio(s["value"], ratios) >= least)
+
+
 def find_secrets(docs: DataFrame, samples: DataFrame | None = None, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
     """Every row of ``docs`` as struct ``row`` with its ``spans``: ``start, rank, end, kind, value``, sorted.
 
-    Besides the fixed patterns, identifiers of 20 characters or more that hold a digit become spans
-    of kind ``random`` if two character models, of secrets and of ordinary identifiers, prefer the
-    first.  They are trained on ``samples`` (see ``labelled_strings``).  A random span that overlaps a
+    Besides the fixed patterns, identifiers of 20 characters or more, or stretches of them between
+    slashes, become spans of kind ``random`` if two character models, of secrets and of ordinary
+    identifiers, prefer the first.  They are trained on ``samples`` (see ``labelled_strings``).  A random span that overlaps a
     fixed one is left out.  A null text is an empty one.
     """
     ratios = pair_log_ratios(labelled_strings(docs) if samples is None else samples)
@@ -122,10 +145,10 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None, min_log_rati
     spans = rows.select("row", base_spans(text).alias("base"), found(text, "random", IDENTIFIER, 1, 20).alias("more"))
 
     def wanted(x: Column) -> Column:
-        apart = ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
-        return x["value"].rlike("[0-9]") & apart & (log_ratio(x["value"], ratios) >= min_log_ratio)
+        return ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
 
-    return spans.select("row", F.array_sort(F.concat("base", F.filter("more", wanted))).alias("spans"))
+    more = F.filter(random_stretches(F.col("more"), ratios, min_log_ratio), wanted)
+    return spans.select("row", F.array_sort(F.concat("base", more)).alias("spans"))
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
