@@ -28,13 +28,11 @@ def term_runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Recor
 
     A run is built in memory: once it holds ``most`` postings, it is sorted, passed on and begun anew.
     """
-    def run() -> pa.RecordBatch:
-        rows = sorted((lang, term, source, n, found[term]) for (lang, source), (counts, found) in block.items()
-                      for term, n in counts.items())
-        lang, term, source, n, docs = zip(*rows) if rows else [()] * 5
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lang, pa.string()), pa.array(term, pa.binary()).cast(pa.string()), pa.array(source, pa.string()),
-             pa.array(n, pa.int64()), pa.array(docs, pa.int64())], ["lang", "term", "source", "n", "docs"])
+    def run() -> list[pa.RecordBatch]:
+        parts = [pa.table({"lang": pa.repeat(lang, len(counts)), "term": pa.array(counts, pa.binary()).cast(pa.string()),
+                           "source": pa.repeat(source, len(counts)), "n": pa.array(counts.values(), pa.int64()),
+                           "docs": pa.array(map(found.__getitem__, counts), pa.int64())}) for (lang, source), (counts, found) in block.items()]
+        return pa.concat_tables(parts).sort_by("term").combine_chunks().to_batches()
 
     block: dict[tuple[str, str], tuple[Counter, Counter]] = {}
     held = 0
@@ -48,9 +46,10 @@ def term_runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Recor
             found.update(set(terms))
             held += len(counts)
             if held >= most:
-                yield run()
+                yield from run()
                 block, held = {}, 0
-    yield run()
+    if block:
+        yield from run()
 
 
 def starts(*columns: pa.Array) -> np.ndarray:
