@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from heapq import heappop, heappush
 
 import numpy as np
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import documents, map_batches
+from tessera.llm.packing import CLASSES, PLAIN
 
 # what the vocabularies of this kind merge within: contractions, letters, numbers, other marks and blanks
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEMO_PARTS = 500_000
 MEMO_LENGTH = 64
 WORD_BITS = 8           # the bitmap has words of 2**8 ranks
@@ -67,6 +69,10 @@ class BytePairs(dict):
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.queue = RankQueue(max(self.tokens) + 1)
         self.split = regex.compile(SPLIT).findall
+        latin = SPLIT
+        for name, characters in CLASSES.items():
+            latin = latin.replace(name, characters)
+        self.split_latin = re.compile(latin).findall
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= MEMO_PARTS:
@@ -119,7 +125,8 @@ class BytePairs(dict):
 
     def encode(self, text: str) -> bytes:
         """Packed ids of a text."""
-        return b"".join(map(self.__getitem__, self.split(text)))
+        split = self.split_latin if PLAIN(text) else self.split
+        return b"".join(map(self.__getitem__, split(text)))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
