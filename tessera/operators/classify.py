@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import vectors as V
+from tessera.operators.numbering import running_totals
 
 
 def binary_metrics(scored: DataFrame, label_col: str = "label", pred_col: str = "prediction",
@@ -108,6 +109,32 @@ def tree_predictions(model, df: DataFrame, features_col: str = "features") -> Da
     return out.drop("_vec", "rawPrediction", "probability")
 
 
+def threshold_curve(scored: DataFrame, score_col: str = "score", label_col: str = "label") -> DataFrame:
+    """What a classifier finds at every score it gives: counts, precision, recall and the curve areas so far.
+
+    One row per distinct score, as ``threshold``; rows scoring at least that much are found.  ``roc_area``
+    and ``pr_area`` lie under (false-positive rate, recall) from (0, 0) and (recall, precision) from
+    (0, 1), neighbouring points joined by straight lines, up to this threshold.  Rows of equal score
+    count together, so at the lowest threshold ``roc_area`` is the share of pairs of a positive and a
+    negative row that the scores put in the right order, ties counting half.
+    """
+    y = F.col(label_col).cast("double") == 1.0
+    points = scored.groupBy(F.col(score_col).alias("threshold")).agg(F.count(F.when(y, 1)).alias("tp"), F.count(F.when(~y, 1)).alias("fp"))
+    found = {"true_positives": F.col("tp"), "false_positives": F.col("fp")}
+    points = running_totals(points, [F.desc("threshold")], found)
+    hits, misses = F.col("true_positives"), F.col("false_positives")
+    before = hits - F.col("tp")
+    precision = hits / (hits + misses)
+    earlier = F.when(before + misses - F.col("fp") > 0, before / (before + misses - F.col("fp"))).otherwise(1.0)
+    areas = {"roc_area": F.col("fp") * (hits + before) / 2.0, "pr_area": F.col("tp") * (precision + earlier) / 2.0}
+    points = running_totals(points.withColumn("precision", precision), [F.desc("threshold")], areas)
+    size = scored.agg(F.count(F.when(y, 1)).alias("pos"), F.count(F.when(~y, 1)).alias("neg"))
+    pos, neg = F.nullif("pos", F.lit(0)), F.nullif("neg", F.lit(0))
+    return points.crossJoin(F.broadcast(size)).select(      # one row
+        "threshold", "true_positives", "false_positives", "precision", (hits / pos).alias("recall"),
+        (F.col("roc_area") / pos / neg).alias("roc_area"), (F.col("pr_area") / pos).alias("pr_area"))
+
+
 def curve_areas(scored: DataFrame, score_col: str = "score", label_col: str = "label") -> tuple[float, float]:
     """(ROC area, PR area) of real-valued scores, exact (no binning).
 

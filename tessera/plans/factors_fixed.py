@@ -124,14 +124,11 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, item_id, cosine FROM r WHERE ran
 """
 
 
-def _label_centres(v: DataFrame):
-    centres = FX.elementwise_mean(v.filter(F.col("label").isNotNull()), "label")
-    return FX.collect_centres(centres, "label")
-
-
 def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = FX.well_formed(_factors(spark, data_dir)).cache()
-    return FX.assign_to_centres(v, _label_centres(v))
+    """Nearest label-mean centre of every well-formed vector."""
+    v = FX.well_formed(_factors(spark, data_dir))
+    centres = FX.elementwise_mean(v.filter(F.col("label").isNotNull()), "label").withColumnRenamed("label", "cluster")
+    return FX.nearest_of_table(v, centres, ["vec_id", "side"])
 
 
 def assign_clusters_fixed(spark: SparkSession, data_dir: str) -> DataFrame:

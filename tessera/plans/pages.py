@@ -189,6 +189,25 @@ def page_predictions(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     return L.logistic_scores(df, w, threshold).select("url_id", "label", "score", "prediction")
 
 
+def _page_classifier(training: DataFrame) -> tuple[DataFrame, PG.Scaler, tuple[float, ...]]:
+    """Features of the training pages, their scaler and the logistic weights fitted on them."""
+    known = PG.one_hot_features(training)
+    scaler = PG.fit_scaler(known)
+    if not scaler.mean:
+        scaler = PG.Scaler((0.0,) * DIM, (0.0,) * DIM)
+    return known, scaler, _logistic_weights(scaler.transform(known), len(scaler.mean))
+
+
+def score_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and curve areas of the page classifier at every score that it gives its training pages.
+
+    Scores are rounded to six decimals.  This shows where to set the threshold of ``label_new_pages``.
+    """
+    known, scaler, weights = _page_classifier(_valid(spark, data_dir))
+    scored = L.logistic_scores(scaler.transform(known), weights)
+    return C.threshold_curve(scored.withColumn("score", F.round("score", 6)))
+
+
 def label_new_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the pages without a label by a model that learns from the labelled ones.
 
@@ -197,12 +216,8 @@ def label_new_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     Without labelled pages every score is 0.5.
     """
     training = _valid(spark, data_dir)
-    known = PG.one_hot_features(training)
-    scaler = PG.fit_scaler(known)
-    if not scaler.mean:
-        scaler = PG.Scaler((0.0,) * DIM, (0.0,) * DIM)
+    known, scaler, weights = _page_classifier(training)
     dim = len(scaler.mean)
-    weights = _logistic_weights(scaler.transform(known), dim)
     unlabelled = read_table(spark, data_dir, "site_pages").filter(F.col("label").isNull())
     new = PG.numeric_features(unlabelled.withColumn("label", F.lit(0)))
     index = PG.category_index(training).select("category", "idx")

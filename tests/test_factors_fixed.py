@@ -55,3 +55,43 @@ def test_blocked_top_k_edge_cases(spark):
         assert all(qid not in [cid for _, cid, _ in rows] for qid, rows in out.items())
     few = top_k_by_score(q.filter("qid = 1"), c.filter("cid in (1, 2)"), 5, metric="dot", exclude_self=True).collect()
     assert [(r.rank, r.cid) for r in few] == [(1, 2)]
+
+
+def test_short_vectors_are_skipped(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from tessera.operators import blocked
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(900, 6)) * np.where(np.arange(900) % 3 == 0, 10.0, 0.5)[:, None]
+    vectors[10:20] = vectors[9]     # equal products
+    vectors[30] = 0
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, features array<double>")
+    q, c = df.withColumnRenamed("id", "qid"), df.withColumnRenamed("id", "cid")
+    got = {}
+    for r in blocked.top_k_by_score(q, c, 5, block_rows=50).orderBy("qid", "rank").collect():
+        got.setdefault(r.qid, []).append(r.cid)
+    scores = (vectors @ vectors.T).round(9)
+    assert got == {i: np.argsort(-s, kind="stable")[:5].tolist() for i, s in enumerate(scores)}
+    blocks, lengths = blocked.blocks_by_length(c.withColumnRenamed("features", "cf"), 50)
+    assert len(lengths) == 18 and lengths == sorted(lengths, reverse=True)
+    queries = q.withColumnRenamed("features", "qf")
+    first = blocked._score_prefixes(queries.withColumns({"_from": F.lit(0), "_to": F.lit(0)}), blocks, 50, blocked._block_scorer(5, "dot", False))
+    need = {r.qid: r._to for r in blocked.reachable_blocks(queries, first, lengths, 5).collect()}
+    assert need[30] == 17 and sum(need.values()) < 0.5 * 900 * 17     # a zero vector has no bound
+
+
+def test_nearest_of_many_centres(spark):
+    import numpy as np
+
+    from tessera.operators import factors as FX
+    rng = np.random.default_rng(6)
+    centres, points = rng.normal(size=(2_500, 3)), rng.normal(size=(300, 3))
+    centres[7] = centres[2_400]     # a tie
+    points[0] = centres[7]
+    table = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(centres)], "cluster int, centre array<double>")
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, features array<double>")
+    got = {r.id: (r.cluster, r.distance) for r in FX.nearest_of_table(vectors, table, ["id"]).collect()}
+    far = ((points[:, None] - centres[None]) ** 2).sum(-1)
+    assert {i: c for i, (c, _) in got.items()} == dict(enumerate(far.argmin(axis=1).tolist())) and got[0][0] == 7
+    assert np.allclose([got[i][1] for i in range(300)], far.min(axis=1))

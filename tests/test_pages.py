@@ -213,3 +213,37 @@ def test_new_pages_are_scored_as_the_training_pages_would_be(spark, sf001):
         v = np.divide(v - mean, std, out=np.zeros_like(v), where=std > 0)
         assert r.score == pytest.approx(1 / (1 + np.exp(-v @ w)), abs=1e-9)
         assert r.prediction == float(r.score > 0.5) and r.category == pages[i].category
+
+
+def test_thresholds_match_counting(spark):
+    from tessera.operators.classify import curve_areas, threshold_curve
+    rng = np.random.default_rng(8)      # labels and scores with many ties, made up for the test
+    labels, scores = rng.integers(0, 2, 400), rng.integers(0, 60, 400) / 64
+    df = spark.createDataFrame(list(zip(labels.tolist(), scores.tolist())), "label int, score double")
+    rows = threshold_curve(df).orderBy(F.desc("threshold")).collect()
+    assert [r.threshold for r in rows] == sorted(set(scores.tolist()), reverse=True)
+    x = y = roc = pr = 0.0
+    last = 1.0
+    for r in rows:
+        found = scores >= r.threshold
+        tp, fp = int(labels[found].sum()), int((1 - labels[found]).sum())
+        recall, rate, precision = tp / labels.sum(), fp / (1 - labels).sum(), tp / (tp + fp)
+        roc, pr = roc + (rate - x) * (recall + y) / 2, pr + (recall - y) * (precision + last) / 2
+        x, y, last = rate, recall, precision
+        assert (r.true_positives, r.false_positives) == (tp, fp)
+        assert np.allclose([r.precision, r.recall, r.roc_area, r.pr_area], [precision, recall, roc, pr])
+    ones, zeros = scores[labels == 1][:, None], scores[labels == 0][None]
+    assert np.isclose(rows[-1].roc_area, ((ones > zeros) + (ones == zeros) / 2).mean())
+    assert np.allclose(curve_areas(df), (rows[-1].roc_area, rows[-1].pr_area))
+    one_sided = threshold_curve(df.where("label = 0")).first()
+    assert one_sided.recall is None and one_sided.roc_area is None and one_sided.pr_area is None
+    assert threshold_curve(df.where("label = 1")).first().roc_area is None
+    assert threshold_curve(df.where("false")).count() == 0
+
+
+def test_page_thresholds_cover_all_training_pages(spark, sf0001, odd):
+    for folder in (sf0001, odd):
+        rows = P.score_thresholds(spark, folder).orderBy("threshold").collect()
+        n = P.page_predictions(spark, folder).count()
+        assert rows[0].true_positives + rows[0].false_positives == n and rows[0].recall == 1
+        assert 0.5 < rows[0].roc_area <= 1
