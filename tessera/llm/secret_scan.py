@@ -20,6 +20,23 @@ IDENTIFIER = "(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,})"
 ORDINARY = "(?<![A-Za-z0-9+/_-])([A-Za-z][A-Za-z0-9_-]{7,})(?![A-Za-z0-9+/_=-])"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 SAMPLE_DOCS = 20_000
+MADE_STRINGS = 4_000    # random strings, and as many ordinary identifiers, that are always among the samples
+# words that programs and addresses are made of
+NAMES = """access account action address admin amount api application archive article asset author backup balance batch block
+branch browser buffer bucket button cache callback campaign cart catalog category channel check client cluster code column
+comment commit common company component config connection content context cookie count country create customer dashboard data
+database date default delete deploy design detail device directory document domain download draft element email enable
+endpoint error event example export field file filter folder footer format frame function gateway global group handler
+header height history host image import index info input instance invoice issue item job key label language layer layout
+level library license link list listener local location login manager market member menu message method metric mobile model
+module monitor name network notification number object offer option order organization output package page parameter parent
+password path payment percent phone pipeline player plugin policy position post preview price process product profile
+program project property protocol provider public query queue random rate record region release remote report request
+resource response result return review role root route rule sample schedule schema score screen script search section
+security segment select sender sequence server service session setting shipping shop signal site size source stage start
+state static status storage stream string style subject submit summary support switch system table target task team
+template test text theme thread ticket time title token tool total track transaction transfer translation type update
+upload user utility value vendor version video view wallet warehouse webhook widget width window worker workflow""".split()
 SHORT_PART = 4          # parts of a path below this length are judged with their neighbours only
 MIN_LOG_RATIO = 0.7     # mean per character pair, in nats
 PRIOR_PAIRS = 10        # pairs' worth of belief in the overall character frequencies
@@ -55,16 +72,35 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[found(text, kind, *rule) for kind, rule in PATTERNS.items()]))
 
 
+def made_strings(spark: SparkSession, count: int = MADE_STRINGS) -> DataFrame:
+    """``value, secret``: random strings of letters and digits, and identifiers joined from ordinary words.
+
+    Hashes of running numbers choose characters and words, so the strings are the same in every run.
+    """
+    def pick(options: Column, *seeds: Column) -> Column:
+        return F.element_at(options, (F.pmod(F.xxhash64(*seeds), F.size(options)) + 1).cast("int"))
+
+    numbers, row = spark.range(count), F.col("id")
+    characters = F.array(*[F.lit(c) for c in ALPHABET[:62]])
+    secret = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(32)), lambda i: pick(characters, row, i)), "")
+    words = F.transform(F.sequence(F.lit(1), F.lit(3)), lambda i: pick(F.array(*[F.lit(n) for n in NAMES]), F.lit(7), row, i))
+    joined = [F.array_join(words, "_"), F.array_join(words, "-"), F.array_join(F.transform(words, F.initcap), ""), F.upper(F.array_join(words, "_"))]
+    ordinary = pick(F.array(*joined), F.lit(8), row)
+    return numbers.select(secret.alias("value"), F.lit(True).alias("secret")).unionAll(numbers.select(ordinary, F.lit(False)))
+
+
 def labelled_strings(docs: DataFrame, rows: int = SAMPLE_DOCS) -> DataFrame:
     """``value, secret``: strings that the fixed patterns found, and ordinary identifiers beside them.
 
-    They come from about ``rows`` documents, chosen by a hash of ``doc_id``.
+    They come from about ``rows`` documents, chosen by a hash of ``doc_id``.  ``made_strings`` are added, so
+    that the models know both kinds whatever the documents hold.
     """
     text = F.coalesce("text", F.lit(""))
     some = bounded_sample(docs.select("doc_id", "text"), "doc_id", rows, 5)
     secrets = some.select(F.explode(base_spans(text)).alias("s")).select(F.col("s.value").alias("value"), F.lit(True).alias("secret"))
     words = some.select(F.explode(F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(1))).alias("value"))
-    return secrets.unionAll(words.where(~F.col("value").rlike("[0-9a-f]{24}|AKIA[A-Z0-9]{16}")).select("value", F.lit(False)))
+    words = words.where(~F.col("value").rlike("[0-9a-f]{24}|AKIA[A-Z0-9]{16}")).select("value", F.lit(False))
+    return secrets.unionAll(words).unionAll(made_strings(docs.sparkSession))
 
 
 def pair_log_ratios(samples: DataFrame) -> list[float]:
