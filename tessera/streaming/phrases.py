@@ -37,7 +37,7 @@ def windowed_word_counts(spark: SparkSession, data_dir: str, width_seconds: int
         return parts.groupBy("window_start", "window_end", "word").agg(F.sum("n").alias("n"))
 
     return report_intervals(spark, table_path(data_dir, "phrases"), SCHEMA, partial, merge, lambda df: df,
-                            RESULT_SCHEMA, "windowed_word_counts", run_dir)
+                            RESULT_SCHEMA, "windowed_word_counts", width_seconds, run_dir)
 
 
 WINDOWED_WORD_COUNTS_SQL = """

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from tessera.operators.relational import running_max_before
 from tessera.session import new_run_dir
 from tessera.sources.tables import SCHEMAS, table_path
-from tessera.streaming.runtime import (append_once, batch_input, feed, read_batches, report_intervals, run_to_end,
-                                       write_batch)
+from tessera.streaming.runtime import (add_part, append_once, batch_input, feed, read_batches, read_parts, report_intervals,
+                                       run_to_end, write_batch)
 
 SCHEMA = SCHEMAS["purchases"]
 MONEY = T.DecimalType(20, 2)
@@ -103,7 +103,7 @@ def purchase_report(spark: SparkSession, data_dir: str, width_seconds: int = 10,
                 .select(F.col("w.start").alias("window_start"), "user", "product", "n", "cents"))
 
     return report_intervals(spark, table_path(data_dir, "purchases"), SCHEMA, partial, _merged("user", "product"),
-                            report_from_groups, REPORT_SCHEMA, "purchase_report", run_dir)
+                            report_from_groups, REPORT_SCHEMA, "purchase_report", width_seconds, run_dir)
 
 
 # A price in a text line: digits with an optional fraction and exponent, spaces around them aside.
@@ -129,7 +129,8 @@ def purchase_lines_report(spark: SparkSession, data_dir: str, width_seconds: int
                 .select(F.col("w.start").alias("window_start"), "user", "product", "n", "cents"))
 
     return report_intervals(spark, table_path(data_dir, "purchase_lines"), SCHEMAS["purchase_lines"], partial,
-                            _merged("user", "product"), report_from_groups, REPORT_SCHEMA, "purchase_lines_report", run_dir)
+                            _merged("user", "product"), report_from_groups, REPORT_SCHEMA, "purchase_lines_report",
+                            width_seconds, run_dir)
 
 
 POPULARITY_SCHEMA = T.StructType([
@@ -155,7 +156,7 @@ def product_popularity(spark: SparkSession, data_dir: str, width_seconds: int =
                 .agg(F.count(F.lit(1)).alias("n")).select(F.col("w.start").alias("window_start"), "product", "n"))
 
     return report_intervals(spark, table_path(data_dir, "purchases"), SCHEMA, partial, _merged("product"),
-                            _rank_products, POPULARITY_SCHEMA, "product_popularity", run_dir)
+                            _rank_products, POPULARITY_SCHEMA, "product_popularity", width_seconds, run_dir)
 
 
 APPROX_SCHEMA = T.StructType([
@@ -177,11 +178,13 @@ def approx_hourly_buyers(spark: SparkSession, data_dir: str, log2_registers: int
                 .select(F.col("w.start").alias("window_start"), "n", "buyers"))
 
     def merge(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("window_start").agg(
-            F.sum("n").alias("purchases"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_users"))
+        return parts.groupBy("window_start").agg(F.sum("n").alias("n"), F.hll_union_agg("buyers").alias("buyers"))
 
-    return report_intervals(spark, table_path(data_dir, "purchases"), SCHEMA, partial, merge, lambda df: df,
-                            APPROX_SCHEMA, "approx_hourly_buyers", run_dir)
+    def finish(hours: DataFrame) -> DataFrame:
+        return hours.select("window_start", F.col("n").alias("purchases"), F.hll_sketch_estimate("buyers").alias("approx_users"))
+
+    return report_intervals(spark, table_path(data_dir, "purchases"), SCHEMA, partial, merge, finish,
+                            APPROX_SCHEMA, "approx_hourly_buyers", 3_600, run_dir)
 
 
 TOTALS_SCHEMA = T.StructType([
@@ -192,20 +195,26 @@ TOTALS_SCHEMA = T.StructType([
 
 
 def running_user_totals(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """All-time purchase count and revenue per buyer, kept in checkpointed streaming state.
+    """All-time purchase count and revenue per buyer.
 
-    Every update writes a new version of the whole table, idle buyers included, to its
-    own folder, so a crash never costs the version before.  Resuming with the same
-    ``run_dir`` continues from the saved state.
+    A micro-batch writes the amounts of its own buyers only; the totals of all buyers are the sums of
+    what is written.  Resuming with the same ``run_dir`` adds what has arrived since.
     """
     run_dir = run_dir or new_run_dir(spark, "running_user_totals")
-    totals = (feed(spark, table_path(data_dir, "purchases"), SCHEMA)
-              .filter(F.col("user").isNotNull() & F.col("price").isNotNull())
-              .groupBy("user").agg(F.count(F.lit(1)).alias("purchases"), F.sum(_cents()).cast(MONEY).alias("revenue")))
-    run_to_end(totals, lambda df, batch_id: write_batch(df, f"{run_dir}/totals", batch_id), run_dir, "complete")
-    versions = read_batches(spark, f"{run_dir}/totals", TOTALS_SCHEMA)
-    last = versions.agg(F.max("batch")).first()[0]
-    return versions.filter(F.col("batch") == F.lit(last)).drop("batch")
+    parts_dir, done_dir = f"{run_dir}/totals", f"{run_dir}/done"
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("user").agg(F.sum("purchases").alias("purchases"), F.sum("revenue").cast(MONEY).alias("revenue"))
+
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        bought = rows.filter(F.col("user").isNotNull() & F.col("price").isNotNull())
+        own = bought.groupBy("user").agg(F.count(F.lit(1)).alias("purchases"), F.sum(_cents()).cast(MONEY).alias("revenue"))
+        add_part(own, parts_dir, batch_id, merge, "user")
+        write_batch(spark.range(1), done_dir, batch_id)
+
+    run_to_end(feed(spark, table_path(data_dir, "purchases"), SCHEMA), sink, run_dir)
+    last = read_batches(spark, done_dir, spark.range(1).schema).agg(F.max("batch")).first()[0]
+    return merge(read_parts(spark, parts_dir, TOTALS_SCHEMA, 0 if last is None else last + 1))
 
 
 def late_purchase_audit(spark: SparkSession, data_dir: str, watermark_seconds: int = 1800,

@@ -6,10 +6,15 @@ Results written from ``foreachBatch`` go to one folder per batch id and overwrit
 it, so a batch that Spark re-delivers after a failure replaces its own output
 instead of duplicating it.
 
-No job drops a row for arriving late.  Interval reports store mergeable partial
-aggregates of each micro-batch and work out anew the intervals that the batch
-touches; replay removal compares each micro-batch with the rows already written.
-Neither needs a watermark, and what a job remembers lies in tables, not in memory.
+No job drops a row for arriving late.  Reports store mergeable partial aggregates of
+each micro-batch and work out anew the intervals that the batch touches; replay removal
+compares each micro-batch with the rows already written.  Neither needs a watermark, and
+what a job remembers lies in tables, not in memory.
+
+Partial aggregates are merged as they pile up: every ``MERGE_EVERY`` folders of one level
+become one folder of the next.  After n micro-batches the digits of n in that base tell
+which folders hold everything, so a micro-batch reads a few folders per level, however
+long the job has run.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from tessera.session import new_run_dir
 
 # New files read by one micro-batch, so that a long backlog is worked off in steps.
 MICRO_BATCH_BYTES = 16 * 1024**3
+MERGE_EVERY = 16
 
 
 def source_glob(path: str) -> str:
@@ -61,18 +67,47 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> D
         return spark.createDataFrame([], keyed)
 
 
+def part_folders(table_dir: str, batches: int) -> list[str]:
+    """The folders that together hold the partial aggregates of the first ``batches`` micro-batches."""
+    folders, level = [], 0
+    while batches:
+        batches, extra = divmod(batches, MERGE_EVERY)
+        folders += [f"{table_dir}/level={level}/part={batches * MERGE_EVERY + i:012d}" for i in range(extra)]
+        level += 1
+    return folders
+
+
+def read_parts(spark: SparkSession, table_dir: str, schema: T.StructType, batches: int) -> DataFrame:
+    """Partial aggregates of the first ``batches`` micro-batches."""
+    folders = part_folders(table_dir, batches)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def add_part(rows: DataFrame, table_dir: str, batch_id: int, merge: Callable[[DataFrame], DataFrame], order: str) -> DataFrame:
+    """Write the partial aggregates of a micro-batch, and merge folders that have become many; returns the written rows.
+
+    Merged rows are laid out by ``order``, so a scan can skip what it does not need.  A batch that Spark
+    delivers again writes the same folders again.
+    """
+    spark, schema = rows.sparkSession, rows.schema
+    own = f"{table_dir}/level=0/part={batch_id:012d}"
+    rows.write.mode("overwrite").parquet(own)
+    level, number = 0, batch_id + 1
+    while number % MERGE_EVERY == 0:
+        number //= MERGE_EVERY
+        full = [f"{table_dir}/level={level}/part={i:012d}" for i in range((number - 1) * MERGE_EVERY, number * MERGE_EVERY)]
+        level += 1
+        merge(spark.read.schema(schema).parquet(*full)).select(*schema.fieldNames()).repartitionByRange(order).write.mode(
+            "overwrite").parquet(f"{table_dir}/level={level}/part={number - 1:012d}")
+    return spark.read.schema(schema).parquet(own)
+
+
 def newest(table: DataFrame, *keys: str) -> DataFrame:
     """The rows of the last batch that wrote each key, without the ``batch`` column."""
     last = table.groupBy(*keys).agg(F.max("batch").alias("batch"))
     return table.join(last, [*keys, "batch"]).drop("batch")
 
 
-def in_range_of(rows: DataFrame, time: str) -> Column:
-    """A filter that the Parquet scan can use: ``time`` lies between its extremes in ``rows``."""
-    first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
-    return F.col(time).between(F.timestamp_micros(F.lit(first).cast("long")), F.timestamp_micros(F.lit(last).cast("long")))
-
-
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], run_dir: str,
                output_mode: str = "append") -> None:
     """Pass everything that has arrived since the last run with ``run_dir`` to ``sink``, batch by batch."""
@@ -110,38 +145,57 @@ def append_once(spark: SparkSession, source_path: str, schema: T.StructType, pro
 def report_intervals(spark: SparkSession, source_path: str, schema: T.StructType,
                      partial: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
                      finish: Callable[[DataFrame], DataFrame], result_schema: T.StructType,
-                     job: str, run_dir: str | None = None) -> DataFrame:
+                     job: str, width_seconds: int, run_dir: str | None = None) -> DataFrame:
     """Report on event-time intervals of a feed, counting rows however late they are.
 
     ``partial`` aggregates the rows of one micro-batch by ``window_start`` and any
-    further keys; ``merge`` combines such aggregates of several batches; ``finish``
-    turns the merged aggregates of whole intervals into result rows.
+    further keys; ``merge`` combines such aggregates into ones of the same columns;
+    ``finish`` turns the merged aggregates of whole intervals into result rows.
+
+    The report table gets an interval once the feed has reached its end, ``width_seconds`` after its
+    start, and a corrected one if a late row comes.  The returned table also has the intervals that are
+    still open, as they stand.
     """
     run_dir = run_dir or new_run_dir(spark, job)
-    parts_dir, result_dir = f"{run_dir}/partials", f"{run_dir}/result"
+    parts_dir, result_dir, reached_dir = f"{run_dir}/partials", f"{run_dir}/report", f"{run_dir}/reached"
+    start, width = F.col("window_start"), F.expr(f"interval {width_seconds} seconds")
+    one_time = T.StructType([T.StructField("reached", T.TimestampType())])
+
+    def reached(batches: int) -> Column:
+        """The latest interval start in the first ``batches`` micro-batches, null if there is none."""
+        row = spark.read.schema(one_time).parquet(f"{reached_dir}/batch={batches - 1:012d}").select(
+            F.unix_micros("reached")).first() if batches else None
+        return F.timestamp_micros(F.lit(row[0] if row else None).cast("long"))
 
     def sink(rows: DataFrame, batch_id: int) -> None:
-        own = partial(rows)
-        write_batch(own, parts_dir, batch_id)
-        parts = read_batches(spark, parts_dir, own.schema)
-        touched = parts.filter(F.col("batch") == batch_id).select("window_start").distinct()
-        whole = parts.filter((F.col("batch") <= batch_id) & in_range_of(touched, "window_start"))
+        own = add_part(partial(rows), parts_dir, batch_id, merge, "window_start")
+        before = reached(batch_id)
+        write_batch(own.agg(F.greatest(F.max("window_start"), before).alias("reached")), reached_dir, batch_id)
+        now = reached(batch_id + 1)
+        # open until now, or changed by this batch
+        first = own.agg(F.unix_micros(F.min("window_start"))).first()[0]
+        first = F.timestamp_micros(F.lit(first).cast("long"))
+        parts = read_parts(spark, parts_dir, own.schema, batch_id + 1).where(start + width <= now)
+        opened = before.isNull() | (start + width > before)
+        touched = own.select("window_start").union(parts.where(opened).select("window_start")).distinct()
+        whole = parts.where(opened | (start >= first)).join(touched, "window_start", "left_semi")
         # finish may read the merged aggregates more than once; compute them once
-        merged = merge(whole.join(touched, "window_start", "left_semi")).persist()
+        merged = merge(whole).persist()
         write_batch(finish(merged), result_dir, batch_id)
         merged.unpersist()
 
-    run_to_end(feed(spark, source_path, schema), sink, run_dir)
-    return newest(read_batches(spark, result_dir, result_schema), "window_start").select(*result_schema.fieldNames())
-
+    def batches_done() -> int:
+        done = read_batches(spark, reached_dir, one_time).agg(F.max("batch")).first()[0]
+        return 0 if done is None else done + 1
 
-def show_stream(stream: DataFrame, n: int = 10, output_mode: str = "append", checkpoint: str | None = None):
-    """Print the first ``n`` rows of every micro-batch to the console; returns the running query."""
-    writer = (stream.writeStream.format("console").outputMode(output_mode)
-              .option("numRows", n).option("truncate", False))
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return writer.start()
+    run_to_end(feed(spark, source_path, schema), sink, run_dir)
+    complete = newest(read_batches(spark, result_dir, result_schema), "window_start").select(*result_schema.fieldNames())
+    done = batches_done()
+    if not done:
+        return complete
+    part_schema = spark.read.parquet(*part_folders(parts_dir, done)).schema
+    still_open = read_parts(spark, parts_dir, part_schema, done).where(start + width > reached(done))
+    return complete.unionByName(finish(merge(still_open)).select(*result_schema.fieldNames()))
 
 
 def stream_lines(spark: SparkSession, source: str = "text", path: str | None = None,

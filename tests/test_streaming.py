@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.streaming import phrases as H
 from tessera.streaming import points as Q
 from tessera.streaming import purchases as P
+from tessera.streaming import runtime
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -67,7 +68,8 @@ def scattered(spark, sf0001):
 
 
 @pytest.mark.parametrize("job", STREAM_JOBS, ids=lambda job: job.__name__)
-def test_late_rows_and_restarts_change_nothing(spark, scattered, job):
+def test_late_rows_and_restarts_change_nothing(spark, scattered, job, monkeypatch):
+    monkeypatch.setattr(runtime, "MERGE_EVERY", 2)      # so that three micro-batches merge partial tables
     folder = tempfile.mkdtemp(prefix="tessera-resume-")
     for part in range(PARTS):
         for table in ("purchases", "points", "phrases"):
@@ -185,3 +187,29 @@ def test_resumed_model_goes_on_as_if_never_stopped(spark, sf0001):
     assert frozen[min(frozen)].mse == pytest.approx(resumed[min(resumed)].mse, rel=1e-9)
     assert all(r.mse == pytest.approx(whole[b].mse, rel=1e-6) and r.n == whole[b].n for b, r in resumed.items())
     assert sum(r.mse for r in resumed.values()) < sum(r.mse for r in frozen.values())
+
+
+def test_merged_folders_hold_every_batch_once():
+    for batches in (0, 1, 15, 16, 17, 300, 4_095, 4_097):
+        held = []
+        for folder in runtime.part_folders("t", batches):
+            level, part = (int(x.split("=")[1]) for x in folder.split("/")[1:])
+            held += range(part * 16**level, (part + 1) * 16**level)
+        assert sorted(held) == list(range(batches))
+    assert len(runtime.part_folders("t", 10**6)) < 15 * 6
+
+
+def test_report_table_holds_complete_intervals_only(spark):
+    folder = tempfile.mkdtemp(prefix="tessera-open-")
+
+    def deliver(rows):        # purchases made up for the test, at seconds after nine
+        df = spark.createDataFrame([(i, s, "ann", "tea", 1.0) for i, s in rows], "seq long, second long, user string, product string, price double")
+        df = df.withColumn("ts", F.timestamp_seconds(F.lit(1_777_885_200) + F.col("second"))).select("seq", "ts", "user", "product", "price")
+        df.coalesce(1).write.mode("append").parquet(f"{folder}/data/purchases.parquet")
+        got = P.purchase_report(spark, f"{folder}/data", run_dir=f"{folder}/run").orderBy("window_start").collect()
+        written = runtime.newest(runtime.read_batches(spark, f"{folder}/run/report", P.REPORT_SCHEMA), "window_start").orderBy("window_start").collect()
+        return [r.purchases for r in got], [r.purchases for r in written]
+
+    assert deliver([(1, 1), (2, 2), (3, 11)]) == ([2, 1], [2])         # the second interval is still open
+    assert deliver([(4, 12)]) == ([2, 2], [2])
+    assert deliver([(5, 31), (6, 3)]) == ([3, 2, 1], [3, 2])           # a late row corrects the first one
