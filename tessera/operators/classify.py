@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -95,14 +96,34 @@ def fit_naive_bayes(df: DataFrame, dim: int, smoothing: float = 1.0,
 
 
 def fit_tree(df: DataFrame, impurity: str = "entropy", max_depth: int = 5, max_bins: int = 32,
-             label_col: str = "label", features_col: str = "features", seed: int = 42):
-    """A binary classification tree (Spark ML) on an ``ARRAY<DOUBLE>`` feature column."""
+             label_col: str = "label", features_col: str = "features", seed: int = 42, leaf_col: str = ""):
+    """A binary classification tree (Spark ML) on an ``ARRAY<DOUBLE>`` feature column.
+
+    If ``leaf_col`` is named, its predictions also tell the number of the leaf that a row falls into.
+    """
     data = df.withColumn("_vec", array_to_vector(F.col(features_col)))
     tree = DecisionTreeClassifier(labelCol=label_col, featuresCol="_vec", impurity=impurity,
-                                  maxDepth=max_depth, maxBins=max_bins, seed=seed)
+                                  maxDepth=max_depth, maxBins=max_bins, seed=seed, leafCol=leaf_col)
     return tree.fit(data)
 
 
+def cut_tree(model, leaf: Column, depths: Sequence[int]) -> dict[int, Column]:
+    """What a tree predicts for the rows of a ``leaf`` when it is cut off at each of ``depths``.
+
+    A tree grows level by level, so the cut one is the tree that a fit of that depth gives.
+    """
+    paths: list[list[float]] = []       # predictions from the root to each leaf, leaves from left to right
+    waiting = [(model._java_obj.rootNode(), [])]
+    while waiting:
+        node, above = waiting.pop()
+        path = [*above, node.prediction()]
+        if node.getClass().getSimpleName() == "LeafNode":
+            paths.append(path)
+        else:
+            waiting += [(node.rightChild(), path), (node.leftChild(), path)]
+    return {d: F.get(F.lit([p[min(d, len(p) - 1)] for p in paths]), leaf.cast("int")) for d in depths}
+
+
 def tree_predictions(model, df: DataFrame, features_col: str = "features") -> DataFrame:
     data = df.withColumn("_vec", array_to_vector(F.col(features_col)))
     out = model.transform(data)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
 
+PART_EDGES = 1_000_000      # edges of one source that a task takes at most, on average
+
 
 def weighted_edges(links: DataFrame) -> DataFrame:
     """Distinct (src, dst) with ``n_links`` and ``weight = n_links / out(src)``.
@@ -37,6 +40,28 @@ def degrees(links: DataFrame) -> DataFrame:
         F.coalesce("in_distinct", F.lit(0)).cast("bigint").alias("in_distinct"))
 
 
+def placed_edges(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Weighted edges (src, part, dst, weight), kept on disk by (src, part), and the hubs (src, parts).
+
+    A source with more than ``PART_EDGES`` edges is a hub; its edges are dealt to several parts, so that no
+    task holds them all.
+    """
+    edges = cut_lineage(weighted_edges(links).select("src", "dst", "weight"))
+    sizes = edges.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / PART_EDGES).cast("int").alias("parts"))
+    hubs = cut_lineage(sizes.where("parts > 1"))
+    part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
+    shards = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = edges.join(hubs, "src", "left").select("src", part, "dst", "weight").repartition(shards, "src", "part")
+    return placed.persist(StorageLevel.DISK_ONLY), hubs
+
+
+def contributions(edges: DataFrame, hubs: DataFrame, ranks: DataFrame) -> DataFrame:
+    """What each node (dst) receives in one round, as ``s``; a hub's rank goes to all parts of its edges."""
+    parts = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+    sent = ranks.join(hubs, F.col("node") == F.col("src"), "left").select(F.col("node").alias("src"), parts, "rank")
+    return edges.join(sent, ["src", "part"]).groupBy("dst").agg(F.sum(F.col("rank") * F.col("weight")).alias("s"))
+
+
 def pagerank(links: DataFrame, rounds: int = 5, damping: float = 0.85, keep_all: bool = False) -> DataFrame:
     """Unnormalized PageRank: ``rank(v) = (1 - d) + d * sum(rank(u) / out(u))``.
 
@@ -45,12 +70,11 @@ def pagerank(links: DataFrame, rounds: int = 5, damping: float = 0.85, keep_all:
     with ``keep_all=True`` every node stays ranked and one without in-links holds
     ``1 - d``.  Mass of nodes without out-links is never redistributed.
 
-    The weighted edge table is built once and checkpointed.  Every round joins it with
-    the ranks on the source, a join that adaptive execution can split at a hub, which a
-    fixed partitioning by source could not; contributions are combined map-side before
-    they meet at their destination, and the new ranks are checkpointed to keep the plan short.
+    The weighted edges are partitioned by their source once and stay where they are: a round
+    shuffles ranks and contributions only.  Contributions are combined map-side before they meet
+    at their destination, and the new ranks are checkpointed to keep the plan short.
     """
-    edges = cut_lineage(weighted_edges(links).select("src", "dst", "weight"))
+    edges, hubs = placed_edges(links)
     base = 1.0 - damping
     if keep_all:
         nodes = cut_lineage(links.select(F.col("src").alias("node"))
@@ -60,12 +84,12 @@ def pagerank(links: DataFrame, rounds: int = 5, damping: float = 0.85, keep_all:
         nodes = None
         ranks = edges.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
     for _ in range(rounds):
-        contrib = (edges.join(ranks, edges["src"] == ranks["node"])
-                        .groupBy("dst").agg(F.sum(F.col("rank") * F.col("weight")).alias("s")))
+        contrib = contributions(edges, hubs, ranks)
         if keep_all:
             new = (nodes.join(contrib, nodes["node"] == contrib["dst"], "left")
                         .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank")))
         else:
             new = contrib.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("s")).alias("rank"))
         ranks = cut_lineage(new)
+    edges.unpersist()
     return ranks

@@ -16,7 +16,7 @@ from tessera.operators import classify as C
 from tessera.operators import linear as L
 from tessera.operators import pages as PG
 from tessera.operators.relational import column_summary, uniform_from_hash
-from tessera.session import new_run_dir
+from tessera.session import cut_lineage, held, new_run_dir
 from tessera.sources.tables import read_table
 
 DIM = PG.N_FIELDS
@@ -247,47 +247,47 @@ def pr_auc_hard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_pages(spark: SparkSession, data_dir: str, smoothing: float = 1.0) -> DataFrame:
     """Multinomial naive Bayes on clamped features; class scores and predictions per page."""
-    df = PG.clamp_negative(_feature_set(spark, data_dir, "raw")).cache()
-    model = C.fit_naive_bayes(df, DIM, smoothing)
-    return model.transform(df).select("url_id", "label", "score_0", "score_1", "prediction")
+    with held(PG.clamp_negative(_feature_set(spark, data_dir, "raw"))) as df:
+        model = C.fit_naive_bayes(df, DIM, smoothing)
+        return cut_lineage(model.transform(df).select("url_id", "label", "score_0", "score_1", "prediction"))
 
 
 def decision_tree_pages(spark: SparkSession, data_dir: str, impurity: str = "entropy",
                         max_depth: int = 5) -> DataFrame:
     """A classification tree on unscaled numeric features; prediction for each training page."""
-    df = _feature_set(spark, data_dir, "raw").cache()
-    model = C.fit_tree(df, impurity, max_depth)
-    return C.tree_predictions(model, df).select("url_id", "label", "prediction")
+    with held(_feature_set(spark, data_dir, "raw")) as df:
+        model = C.fit_tree(df, impurity, max_depth)
+        return cut_lineage(C.tree_predictions(model, df).select("url_id", "label", "prediction"))
 
 
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic, SVM, naive Bayes and tree models scored on their own training rows."""
-    df = _feature_set(spark, data_dir, "raw").cache()
-    lr, svm = L.fit_gradient_descent(df, [L.GDSpec("logistic", 10, 1.0, 0.0), L.GDSpec("hinge", 10, 1.0, 0.01)], DIM)
-    nb = C.fit_naive_bayes(PG.clamp_negative(df), DIM)
-    tree = C.fit_tree(df, "entropy", 5)
-    sig = F.lit(1.0) / (F.lit(1.0) + F.exp(-L.margin(lr.weights)))
-    with_clamped = df.withColumn("_clamped", F.transform("features", lambda x: F.greatest(x, F.lit(0.0))))
-    nb_scored = nb.transform(with_clamped, features_col="_clamped")
-    scored = C.tree_predictions(tree, nb_scored.withColumnRenamed("prediction", "nb_prediction"))
-    preds = {
-        "logistic": F.when(sig > 0.5, 1.0).otherwise(0.0),
-        "svm": F.when(L.margin(svm.weights) > 0.0, 1.0).otherwise(0.0),
-        "naive_bayes": F.col("nb_prediction"),
-        "decision_tree": F.col("prediction"),
-    }
-    return C.metrics_by_model(scored, preds).select("model", "accuracy", "pr_auc", "roc_auc")
+    with held(_feature_set(spark, data_dir, "raw")) as df:
+        lr, svm = L.fit_gradient_descent(df, [L.GDSpec("logistic", 10, 1.0, 0.0), L.GDSpec("hinge", 10, 1.0, 0.01)], DIM)
+        nb = C.fit_naive_bayes(PG.clamp_negative(df), DIM)
+        tree = C.fit_tree(df, "entropy", 5)
+        sig = F.lit(1.0) / (F.lit(1.0) + F.exp(-L.margin(lr.weights)))
+        with_clamped = df.withColumn("_clamped", F.transform("features", lambda x: F.greatest(x, F.lit(0.0))))
+        nb_scored = nb.transform(with_clamped, features_col="_clamped")
+        scored = C.tree_predictions(tree, nb_scored.withColumnRenamed("prediction", "nb_prediction"))
+        preds = {
+            "logistic": F.when(sig > 0.5, 1.0).otherwise(0.0),
+            "svm": F.when(L.margin(svm.weights) > 0.0, 1.0).otherwise(0.0),
+            "naive_bayes": F.col("nb_prediction"),
+            "decision_tree": F.col("prediction"),
+        }
+        return cut_lineage(C.metrics_by_model(scored, preds).select("model", "accuracy", "pr_auc", "roc_auc"))
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on raw, scaled and scaled-with-category features."""
     out = []
     for name in ("raw", "scaled", "scaled_category"):
-        df = _feature_set(spark, data_dir, name).cache()
-        w = _logistic_weights(df, _dim(df))
-        m = C.binary_metrics(L.logistic_scores(df, w)).select(
-            F.lit(name).alias("feature_set"), "accuracy", "pr_auc", "roc_auc")
-        out.append(m)
+        with held(_feature_set(spark, data_dir, name)) as df:
+            w = _logistic_weights(df, _dim(df))
+            m = C.binary_metrics(L.logistic_scores(df, w)).select(
+                F.lit(name).alias("feature_set"), "accuracy", "pr_auc", "roc_auc")
+            out.append(cut_lineage(m))
     result = out[0]
     for m in out[1:]:
         result = result.unionByName(m)
@@ -313,62 +313,62 @@ def optimizer_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     The iteration-count settings are snapshots of one step-1 trajectory, so five
     trajectories cover the nine settings.
     """
-    df = _feature_set(spark, data_dir, "scaled_category").cache()
-    counts = (1, 5, 10, 50)
-    steps = (0.001, 0.01, 0.1, 1.0, 10.0)
-    specs = [L.GDSpec("logistic", max(counts) if st == 1.0 else 10, st, 0.0,
-                      snapshots=counts if st == 1.0 else ()) for st in steps]
-    results = dict(zip(steps, L.fit_gradient_descent(df, specs, _dim(df))))
-    preds = {f"iterations|{float(c)}": _predict_1(results[1.0].snapshots[c]) for c in counts}
-    for st in steps:
-        w = results[st].snapshots[10] if st == 1.0 else results[st].weights
-        preds[f"step|{st}"] = _predict_1(w)
-    m = C.metrics_by_model(df, preds)
-    parts = F.split("model", r"\|")
-    return m.select(parts[0].alias("param"), parts[1].cast("double").alias("value"), "roc_auc")
+    with held(_feature_set(spark, data_dir, "scaled_category")) as df:
+        counts = (1, 5, 10, 50)
+        steps = (0.001, 0.01, 0.1, 1.0, 10.0)
+        specs = [L.GDSpec("logistic", max(counts) if st == 1.0 else 10, st, 0.0,
+                          snapshots=counts if st == 1.0 else ()) for st in steps]
+        results = dict(zip(steps, L.fit_gradient_descent(df, specs, _dim(df))))
+        preds = {f"iterations|{float(c)}": _predict_1(results[1.0].snapshots[c]) for c in counts}
+        for st in steps:
+            w = results[st].snapshots[10] if st == 1.0 else results[st].weights
+            preds[f"step|{st}"] = _predict_1(w)
+        m = C.metrics_by_model(df, preds)
+        parts = F.split("model", r"\|")
+        return cut_lineage(m.select(parts[0].alias("param"), parts[1].cast("double").alias("value"), "roc_auc"))
 
 
 def l2_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training ROC area over L2 strengths at 10 iterations and step 1."""
-    df = _feature_set(spark, data_dir, "scaled_category").cache()
-    specs = {str(l2): L.GDSpec("logistic", 10, 1.0, l2) for l2 in (0.001, 0.01, 0.1, 1.0, 10.0)}
-    m = _sweep(spark, df, specs, _dim(df))
-    return m.select(F.col("model").cast("double").alias("l2"), "roc_auc")
+    with held(_feature_set(spark, data_dir, "scaled_category")) as df:
+        specs = {str(l2): L.GDSpec("logistic", 10, 1.0, l2) for l2 in (0.001, 0.01, 0.1, 1.0, 10.0)}
+        m = _sweep(spark, df, specs, _dim(df))
+        return cut_lineage(m.select(F.col("model").cast("double").alias("l2"), "roc_auc"))
 
 
 def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training ROC area of trees over depths, for entropy and Gini impurity."""
-    df = _feature_set(spark, data_dir, "raw").cache()
-    scored = df
-    preds = {}
-    for impurity in ("entropy", "gini"):
-        for depth in (1, 2, 3, 4, 5, 10, 20):
-            model = C.fit_tree(df, impurity, depth)
-            col = f"p_{impurity}_{depth}"
-            scored = C.tree_predictions(model, scored).withColumnRenamed("prediction", col)
-            preds[f"{impurity}|{depth}"] = F.col(col)
-    m = C.metrics_by_model(scored, preds)
-    parts = F.split("model", r"\|")
-    return m.select(parts[0].alias("impurity"), parts[1].cast("int").alias("depth"), "roc_auc")
+    with held(_feature_set(spark, data_dir, "raw")) as df:
+        scored = df
+        preds = {}
+        depths = (1, 2, 3, 4, 5, 10, 20)
+        for impurity in ("entropy", "gini"):
+            col = f"leaf_{impurity}"
+            model = C.fit_tree(df, impurity, max(depths), leaf_col=col)
+            scored = C.tree_predictions(model, scored).drop("prediction")
+            preds |= {f"{impurity}|{depth}": p for depth, p in C.cut_tree(model, F.col(col), depths).items()}
+        m = C.metrics_by_model(scored, preds)
+        parts = F.split("model", r"\|")
+        return cut_lineage(m.select(parts[0].alias("impurity"), parts[1].cast("int").alias("depth"), "roc_auc"))
 
 
 def l2_holdout_validation(spark: SparkSession, data_dir: str, seed: int = 123) -> DataFrame:
     """Test-set ROC area over small L2 strengths on a seeded 60/40 split of scaled pages."""
     df = _feature_set(spark, data_dir, "scaled_category")
-    split = df.withColumn("_train", uniform_from_hash(seed, F.col("url_id")) < 0.6).cache()
-    train = split.filter("_train")
-    test = split.filter("not _train")
-    dim = _dim(split)
-    values = (0.0, 0.001, 0.0025, 0.005, 0.01)
-    results = L.fit_gradient_descent(train, [L.GDSpec("logistic", 10, 1.0, v) for v in values], dim)
-    preds = {}
-    for v, res in zip(values, results):
-        sig = F.lit(1.0) / (F.lit(1.0) + F.exp(-L.margin(res.weights)))
-        preds[str(v)] = F.when(sig > 0.5, 1.0).otherwise(0.0)
-    n_train = train.count()
-    m = C.metrics_by_model(test, preds)
-    return m.select(F.col("model").cast("double").alias("l2"), F.lit(n_train).cast("bigint").alias("n_train"),
-                    F.col("n").alias("n_test"), "roc_auc")
+    with held(df.withColumn("_train", uniform_from_hash(seed, F.col("url_id")) < 0.6)) as split:
+        train = split.filter("_train")
+        test = split.filter("not _train")
+        dim = _dim(split)
+        values = (0.0, 0.001, 0.0025, 0.005, 0.01)
+        results = L.fit_gradient_descent(train, [L.GDSpec("logistic", 10, 1.0, v) for v in values], dim)
+        preds = {}
+        for v, res in zip(values, results):
+            sig = F.lit(1.0) / (F.lit(1.0) + F.exp(-L.margin(res.weights)))
+            preds[str(v)] = F.when(sig > 0.5, 1.0).otherwise(0.0)
+        n_train = train.count()
+        m = C.metrics_by_model(test, preds)
+        return cut_lineage(m.select(F.col("model").cast("double").alias("l2"), F.lit(n_train).cast("bigint").alias("n_train"),
+                        F.col("n").alias("n_test"), "roc_auc"))
 
 
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ notebooks) set the option themselves.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,3 +70,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` kept by Spark for the length of a ``with`` block that reads it several times.
+
+    What the block returns must be computed before it ends, for instance by :func:`cut_lineage`.
+    """
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

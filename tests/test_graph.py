@@ -34,3 +34,24 @@ def test_contributions_sum_to_one(spark, sf001):
     from pyspark.sql import functions as F
     sums = P.link_contributions(spark, sf001).groupBy("src").agg(F.sum("contribution").alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
+
+
+def test_rounds_move_no_edges_and_split_hubs(spark, sf001, monkeypatch):
+    from pyspark.sql import functions as F
+    links = spark.read.parquet(f"{sf001}/links.parquet")
+    want = {r.node: r.rank for r in G.pagerank(links).collect()}
+    monkeypatch.setattr(G, "PART_EDGES", 5)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        edges, hubs = G.placed_edges(links)
+        assert hubs.count() and edges.groupBy("src", "part").count().agg(F.max("count")).first()[0] < 25
+        ranks = links.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
+        plan = G.contributions(edges, hubs, ranks)._jdf.queryExecution().executedPlan().toString()
+        scan = next(i for i, line in enumerate(plan.splitlines()) if "InMemoryTableScan" in line)
+        join = max(i for i, line in enumerate(plan.splitlines()[:scan]) if "Join" in line)
+        assert not any("Exchange" in line for line in plan.splitlines()[join:scan])     # the edges meet the ranks where they are
+        got = {r.node: r.rank for r in G.pagerank(links).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == pytest.approx(want, rel=1e-9)

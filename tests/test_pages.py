@@ -247,3 +247,14 @@ def test_page_thresholds_cover_all_training_pages(spark, sf0001, odd):
         n = P.page_predictions(spark, folder).count()
         assert rows[0].true_positives + rows[0].false_positives == n and rows[0].recall == 1
         assert 0.5 < rows[0].roc_area <= 1
+
+
+def test_cut_trees_equal_shallow_fits(spark, sf001):
+    df = P._feature_set(spark, sf001, "raw").cache()
+    deep = C.fit_tree(df, "gini", 9, leaf_col="leaf")
+    cut = C.cut_tree(deep, F.col("leaf"), (1, 3, 6, 9))
+    rows = C.tree_predictions(deep, df).select("url_id", *[p.alias(f"d{d}") for d, p in cut.items()])
+    for depth in cut:
+        shallow = C.tree_predictions(C.fit_tree(df, "gini", depth), df).select("url_id", "prediction")
+        assert rows.join(shallow, "url_id").where(f"d{depth} != prediction").count() == 0
+    df.unpersist()
