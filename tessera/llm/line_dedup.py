@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import documents, staged, with_decisions
 
 MIN_CHARACTERS = 10
+NEAR_BITS = 16          # a range of documents has 2**16 ids
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -28,16 +29,20 @@ def keep_bitmaps(docs: DataFrame, min_characters: int = MIN_CHARACTERS) -> DataF
     A line goes when an equal one, blanks at its ends and the case of A-Z aside, stands in a
     document of smaller ``doc_id``.  ``keep`` maps a group of 64 lines to their bits (1: stays) and
     leaves out groups that stay whole.  Only 128-bit hashes of lines are shuffled.  They are
-    range-partitioned and sorted by hash, document and position, so that a line which a third of
-    all documents share spreads over many tasks, each of which passes on its first document.
+    range-partitioned by hash and range of documents and sorted by document and position within, so
+    that a line which a third of all documents share spreads over many tasks.  Each streams through
+    its rows and passes on a line's first document, and the next one if there is one.
     """
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("pos", "line"))
     keys = lines.select("doc_id", "pos", lower_ascii(F.btrim("line", F.lit(BLANKS))).alias("key"))
     hashes = staged(keys.where(F.char_length("key") >= min_characters).select(
         F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "pos"), "line-hashes")
-    order = ["h1", "h2", "doc_id", "pos"]
-    firsts = hashes.repartitionByRange(*order).sortWithinPartitions(*order).groupBy("h1", "h2").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
+    shard = ["h1", "h2", "near"]
+    order = Window.partitionBy(*shard).orderBy("doc_id", "pos")
+    shards = hashes.withColumn("near", F.shiftright("doc_id", NEAR_BITS)).repartitionByRange(*shard)
+    seen = shards.select("h1", "h2", "doc_id", F.first("doc_id").over(order).alias("first"), F.lag("doc_id").over(order).alias("before"))
+    heads = seen.where("before is null or (before = first and doc_id > first)")
+    firsts = heads.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
     later = hashes.join(firsts.select("h1", "h2", "first_doc"), ["h1", "h2"]).where("doc_id > first_doc")
     bits = later.groupBy("doc_id", F.expr("pos div 64").cast("int").alias("part")).agg(
         F.expr("~bit_or(shiftleft(1L, pos % 64))").alias("bits"))

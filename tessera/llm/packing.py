@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tessera.llm.common import documents
+from tessera.llm.common import documents, staged
 
 WINDOW_TOKENS = 4_096
 END_ID = 2
-BLOCK_DOCS = 512            # documents in one shard of the index
-BLOCK_TOKENS = 8_000_000    # or tokens, if that is reached first
+BLOCK_TOKENS = 2_000_000    # tokens that one shard of the index holds at least, if there are as many
 MEMO_PARTS = 700_000
 # printable Latin characters, blanks and common marks; none of them composes with another
 PLAIN = re.compile("[ \t\n\r!-~\u00a1-\u024f\u2010-\u2027\u20ac]*").fullmatch
@@ -80,10 +79,41 @@ def text_ids(path: str) -> TextIds:
     return _memo[path]
 
 
+class Statistics:
+    """Document frequency of every token, number of documents and of tokens, over the whole corpus."""
+
+    def __init__(self, encoded: DataFrame, code: str, vocabulary: int):
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found, docs, tokens = np.zeros(vocabulary, np.int64), 0, 0
+            for batch in batches:
+                for packed in batch.column(0).to_pylist():
+                    ids = np.frombuffer(packed, code)
+                    found[np.unique(ids)] += 1
+                    docs, tokens = docs + 1, tokens + len(ids)
+            yield pa.RecordBatch.from_arrays([pa.array(range(vocabulary + 2)), pa.array([*found.tolist(), docs, tokens])], ["token", "n"])
+
+        rows = encoded.select("packed").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
+        totals = np.zeros(vocabulary + 2, np.int64)     # one number per token of the vocabulary
+        totals[[r.token for r in rows]] = [r.n for r in rows]
+        self.found, docs, tokens = totals[:-2], int(totals[-2]), int(totals[-1])
+        self.mean_length = tokens / max(docs, 1)
+        # a token found in half of the documents or more tells nothing and weighs nothing
+        self.weight = np.maximum(0, np.log((docs - self.found + 0.5) / (self.found + 0.5)))
+
+    def rarity(self) -> np.ndarray:
+        """Place of each token among those that several documents share, rarest first; equal ones in a mixed order."""
+        mix = np.random.default_rng(11).permutation(len(self.found))
+        order = np.lexsort((mix, self.found, self.found < 2))
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order))
+        place[self.found < 2] = len(order)
+        return place
+
+
 class Index:
-    """BM25 postings of one block of documents."""
+    """BM25 postings of one shard of documents, with weights that hold for the whole corpus."""
 
-    def __init__(self, docs: list[np.ndarray], vocabulary: int):
+    def __init__(self, docs: list[np.ndarray], corpus: Statistics):
         self.terms = []
         counts = []
         for ids in docs:
@@ -95,19 +125,16 @@ class Index:
         lengths = np.array([len(d) for d in docs], float)
         term, tf = np.concatenate(self.terms), np.concatenate(counts)
         owner = np.repeat(np.arange(len(docs)), sizes)
-        found = np.bincount(term, minlength=vocabulary)
-        # a term found in half of the documents or more tells nothing and weighs nothing
-        weight = np.maximum(0, np.log((len(docs) - found + 0.5) / (found + 0.5)))
-        score = weight[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[owner] / lengths.mean()))
+        score = corpus.weight[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[owner] / corpus.mean_length))
         use = score > 0
         order = np.argsort(term[use], kind="stable")
         self.owner, self.score = owner[use][order], score[use][order]
-        self.size = np.bincount(term[use], minlength=vocabulary)
+        self.size = np.bincount(term[use], minlength=len(corpus.weight))
         self.start = np.cumsum(self.size) - self.size
         self.docs = len(docs)
 
     def scores(self, doc: int) -> np.ndarray:
-        """BM25 score of every document of the block for the terms of one of them."""
+        """BM25 score of every document of the shard for the terms of one of them."""
         terms = self.terms[doc]
         size = self.size[terms]
         terms, size = terms[size > 0], size[size > 0]
@@ -134,9 +161,12 @@ class Packer:
             self.sequence_id, self.filled = self.sequence_id + 1, 0
         return stop
 
-    def pack(self, doc_ids: list[int], docs: list[np.ndarray], vocabulary: int) -> None:
-        """Fill windows from one block: a seed document, then its best unused neighbours."""
-        index = Index(docs, vocabulary)
+    def pack(self, doc_ids: list[int], docs: list[np.ndarray], corpus: Statistics) -> None:
+        """Fill windows from one shard: a seed document, then its best unused neighbours.
+
+        Equal scores go by the order of the documents.
+        """
+        index = Index(docs, corpus)
         used = np.zeros(len(docs), bool)
         for seed in range(len(docs)):
             queue = iter([seed] if not used[seed] else [])
@@ -178,35 +208,41 @@ class Packer:
                     self.sequence_id, self.filled, size = self.sequence_id + 1, 0, 1 << max(0, left.bit_length() - 1)
 
 
-def shard_key(ids: np.ndarray, mix: np.ndarray) -> int:
-    """Smallest shuffled id among a document's tokens, which similar texts tend to share.
+def shard_key(ids: np.ndarray, rarity: np.ndarray) -> int:
+    """Place of the rarest token that a document shares with others, which brings related texts together.
 
-    The end id, which every document has, does not count.  Empty texts have a key of their own.
+    The end id, which every document has, does not count.  Texts that share nothing have one key.
     """
-    return int(mix[ids[:-1]].min(initial=len(mix)))
+    return int(rarity[ids[:-1]].min(initial=len(rarity)))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TOKENS) -> DataFrame:
     """Token pieces ``doc_id, start, ids, doc_tokens, sequence_id, offset`` of all documents.
 
     ``ids`` holds little-endian 32-bit ids, the end id 2 after each document included.  Documents
-    are brought together by their smallest hashed token, which similar texts tend to share; large
-    groups are split over tasks.  Each task indexes its documents in blocks, opens a window with
-    the next unused document and fills it with that one's best BM25 neighbours.  A document that
-    overflows is cut and goes on in the next window.  A task's last, unfinished window becomes
-    windows of power-of-two sizes, so none is padded.  A null text is an empty one: its end id alone.
+    are brought together by the rarest token that they share with any other; large groups are split
+    over tasks.  Each task indexes its documents in shards of ``BLOCK_TOKENS``, opens a window with the
+    next unused document and fills it with that one's best BM25 neighbours in the shard.  Document
+    frequencies and the mean length are those of all documents.  A document that overflows is cut and
+    goes on in the next window.  A task's last, unfinished window becomes windows of power-of-two
+    sizes, so none is padded.  A null text is an empty one: its end id alone.  Repeated rows are packed
+    each for itself.
     """
+    encoder = text_ids(tokenizer_path)
+    code, vocabulary = encoder.code, encoder.vocabulary
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_ids(tokenizer_path)
-        mix = np.random.default_rng(11).permutation(encoder.vocabulary).astype(np.int32)
+        encode = text_ids(tokenizer_path).encode
+        for batch in batches:
+            packed = pa.array([encode(text or "") for text in batch.column(1).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["doc_id", "packed"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
-            meet = [shard_key(np.frombuffer(ids, encoder.code), mix) for ids in packed]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(meet, pa.int32()), pa.array(packed, pa.binary())],
-                                             ["doc_id", "meet", "packed"])
+            meet = [shard_key(np.frombuffer(ids, code), rarity) for ids in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(meet, pa.int32()), batch.column(1)], ["doc_id", "meet", "packed"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_ids(tokenizer_path)
         packer = Packer(TaskContext.get().partitionId() << 36, window)
         doc_ids, held, tokens = [], [], 0
 
@@ -221,19 +257,21 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TO
         for batch in batches:
             for doc_id, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 doc_ids.append(doc_id)
-                held.append(np.frombuffer(packed, encoder.code))
+                held.append(np.frombuffer(packed, code))
                 tokens += len(held[-1])
-                if len(held) == BLOCK_DOCS or tokens >= BLOCK_TOKENS:
-                    packer.pack(doc_ids, held, encoder.vocabulary)
+                if tokens >= BLOCK_TOKENS:
+                    packer.pack(doc_ids, held, corpus)
                     doc_ids, held, tokens = [], [], 0
                     yield rows(True)
         if held:
-            packer.pack(doc_ids, held, encoder.vocabulary)
+            packer.pack(doc_ids, held, corpus)
         packer.close()
         yield rows(False)
 
-    encoded = docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, meet int, packed binary")
-    together = encoded.hint("rebalance", "meet").sortWithinPartitions("meet", "doc_id")
+    encoded = staged(docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, packed binary"), "token-ids")
+    corpus = Statistics(encoded, code, vocabulary)
+    rarity = corpus.rarity()
+    together = encoded.mapInArrow(place, "doc_id long, meet int, packed binary").hint("rebalance", "meet").sortWithinPartitions("meet", "doc_id")
     return together.select("doc_id", "packed").mapInArrow(fill, PIECES)
 
 
