@@ -82,19 +82,22 @@ def text_ids(path: str) -> TextIds:
 class Statistics:
     """Document frequency of every token, number of documents and of tokens, over the whole corpus."""
 
-    def __init__(self, encoded: DataFrame, code: str, vocabulary: int):
+    def __init__(self, encoded: DataFrame, tokenizer_path: str):
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found, docs, tokens = np.zeros(vocabulary, np.int64), 0, 0
+            encoder = text_ids(tokenizer_path)
+            found, docs, tokens = np.zeros(encoder.vocabulary, np.int64), 0, 0
             for batch in batches:
                 for packed in batch.column(0).to_pylist():
-                    ids = np.frombuffer(packed, code)
+                    ids = np.frombuffer(packed, encoder.code)
                     found[np.unique(ids)] += 1
                     docs, tokens = docs + 1, tokens + len(ids)
-            yield pa.RecordBatch.from_arrays([pa.array(range(vocabulary + 2)), pa.array([*found.tolist(), docs, tokens])], ["token", "n"])
+            counts = np.append(found, [docs, tokens])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["token", "n"])
 
-        rows = encoded.select("packed").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
-        totals = np.zeros(vocabulary + 2, np.int64)     # one number per token of the vocabulary
-        totals[[r.token for r in rows]] = [r.n for r in rows]
+        # one row per token of the vocabulary, and two more; the tokenizer itself stays with the tasks
+        sums = encoded.select("packed").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+        totals = np.zeros(max(len(sums), 2), np.int64)
+        totals[np.asarray(sums["token"])] = np.asarray(sums["n"])
         self.found, docs, tokens = totals[:-2], int(totals[-2]), int(totals[-1])
         self.mean_length = tokens / max(docs, 1)
         # a token found in half of the documents or more tells nothing and weighs nothing
@@ -228,9 +231,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TO
     sizes, so none is padded.  A null text is an empty one: its end id alone.  Repeated rows are packed
     each for itself.
     """
-    encoder = text_ids(tokenizer_path)
-    code, vocabulary = encoder.code, encoder.vocabulary
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_ids(tokenizer_path).encode
         for batch in batches:
@@ -238,11 +238,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TO
             yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["doc_id", "packed"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = text_ids(tokenizer_path).code
         for batch in batches:
             meet = [shard_key(np.frombuffer(ids, code), rarity) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(meet, pa.int32()), batch.column(1)], ["doc_id", "meet", "packed"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = text_ids(tokenizer_path).code
         packer = Packer(TaskContext.get().partitionId() << 36, window)
         doc_ids, held, tokens = [], [], 0
 
@@ -269,7 +271,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TO
         yield rows(False)
 
     encoded = staged(docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, packed binary"), "token-ids")
-    corpus = Statistics(encoded, code, vocabulary)
+    corpus = Statistics(encoded, tokenizer_path)
     rarity = corpus.rarity()
     together = encoded.mapInArrow(place, "doc_id long, meet int, packed binary").hint("rebalance", "meet").sortWithinPartitions("meet", "doc_id")
     return together.select("doc_id", "packed").mapInArrow(fill, PIECES)
