@@ -74,3 +74,19 @@ def per_item_totals(valid: DataFrame) -> DataFrame:
     """Rating count and sum per film; the per-film pre-aggregate that later joins use."""
     return valid.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"),
                                         F.sum("rating").cast("bigint").alias("total"))
+
+
+def merge_ratings(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Both tables of (user_id, item_id, rating, rated_at) as one, with what the delivery did to each row.
+
+    Where both hold a pair, the later time wins (null before every time), then the larger rating.
+    ``change`` is ``added``, ``changed`` or ``kept``, as seen from ``stored``.  So a delivery may come
+    twice, or in parts and in any order.
+    """
+    version = F.struct("rated_at", "rating")
+    both = stored.select("user_id", "item_id", version.alias("_old")).join(
+        delivery.select("user_id", "item_id", version.alias("_new")), ["user_id", "item_id"], "full")
+    change = (F.when(F.col("_old").isNull(), "added")
+               .when(F.col("_old").eqNullSafe(F.col("_best")), "kept").otherwise("changed"))
+    return both.withColumn("_best", F.greatest("_old", "_new")).select(
+        "user_id", "item_id", "_best.rating", "_best.rated_at", change.alias("change"))
