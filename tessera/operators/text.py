@@ -191,6 +191,43 @@ def nearest_group(weights: DataFrame, groups: DataFrame, doc: str) -> DataFrame:
         doc, F.coalesce("group_name", F.lit(first)).alias("group_name"), F.coalesce("cosine", F.lit(0.0)).alias("cosine"))
 
 
+def group_of_unseen(weights: DataFrame, groups: DataFrame, doc: str = "path") -> DataFrame:
+    """For each document of ``groups`` (doc, group_name), the group that its words suggest: (doc, group_name, predicted_group).
+
+    Multinomial naive Bayes over bucket weights, add-one smoothed, trained on all other documents.  The
+    sums of all documents are made once; a document's own weights are taken off its own group where its
+    score is worked out.  Only buckets that a group holds are joined, as the others add nothing.  Scores
+    are compared after rounding to six decimals, ties going to the smallest name.
+    """
+    n_buckets = weights.select("bucket").distinct().count()
+    n_docs = groups.count()
+    known = weights.join(groups, doc)
+    copies = F.explode(F.sequence(F.lit(0), F.lit(TOKEN_SHARES - 1))).alias("_share")
+    share = F.pmod(F.hash(doc), F.lit(TOKEN_SHARES)).alias("_share")
+    sums = known.groupBy("group_name", "bucket").agg(F.sum("weight").alias("_sum"))
+    sizes = groups.groupBy("group_name").agg(F.count(F.lit(1)).alias("_n")).join(
+        sums.groupBy("group_name").agg(F.sum("_sum").alias("_total")), "group_name", "left")
+    sizes = sizes.select(F.col("group_name").alias("predicted_group"), "_n", F.coalesce("_total", F.lit(0.0)).alias("_total"))
+    n_groups = sizes.count()
+
+    met = known.select(doc, "group_name", "bucket", "weight", share).join(
+        sums.select(F.col("group_name").alias("predicted_group"), "bucket", "_sum", copies), ["bucket", "_share"])
+    own = F.col("group_name") == F.col("predicted_group")
+    others = F.greatest(F.col("_sum") - F.when(own, F.col("weight")).otherwise(0.0), F.lit(0.0))
+    dots = met.groupBy(doc, "predicted_group").agg(F.sum(F.col("weight") * F.log1p(others)).alias("_dot"))
+    lengths = weights.groupBy(doc).agg(F.sum("weight").alias("_length"))
+    # every document is scored for every group, also one whose buckets it never meets
+    scored = (groups.join(lengths, doc, "left").fillna(0.0, ["_length"]).withColumn("_share", share)
+              .join(sizes.withColumn("_share", copies), "_share").join(dots, [doc, "predicted_group"], "left"))
+    prior = F.log((F.col("_n") - own.cast("int") + 1) / F.lit(n_docs - 1 + n_groups))
+    total = F.greatest(F.col("_total") - F.when(own, F.col("_length")).otherwise(0.0), F.lit(0.0))
+    score = prior + F.coalesce("_dot", F.lit(0.0)) - F.col("_length") * F.log(total + F.lit(n_buckets))
+    # without any bucket only the first term counts
+    ranked = scored.withColumn("_score", F.round(F.when(F.col("_length") > 0, score).otherwise(prior), 6))
+    return top_n_per_group(ranked, [doc], [F.col("_score").desc(), F.col("predicted_group").asc()], 1).select(
+        doc, "group_name", "predicted_group")
+
+
 def norms(weights: DataFrame, doc: str = "path") -> DataFrame:
     return weights.groupBy(doc).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
 

@@ -393,3 +393,24 @@ r AS (SELECT path, row_number() OVER (PARTITION BY path ORDER BY round(cosine, 9
              neighbour_path, cosine FROM c WHERE round(cosine, 9) > 0)
 SELECT path, CAST(rank AS INTEGER) AS rank, neighbour_path, cosine FROM r WHERE rank <= 10
 """
+
+
+def post_group_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group that a post's words suggest to a model of all other posts, beside the group it is in."""
+    groups = read_table(spark, data_dir, "posts").select("path", parent_dir(F.col("path")).alias("group_name"))
+    return X.group_of_unseen(post_tfidf(spark, data_dir), groups.filter(F.col("group_name").isNotNull()))
+
+
+POST_GROUP_CHECK_SQL = "WITH " + _TF_SQL + """,
+g AS (SELECT path, string_split(path, '/')[-2] AS grp FROM posts),
+s AS (SELECT grp, bucket, sum(weight) AS s FROM w JOIN g USING (path) GROUP BY grp, bucket),
+c AS (SELECT grp, count(*) AS n, coalesce((SELECT sum(s) FROM s WHERE s.grp = g.grp), 0) AS total FROM g GROUP BY grp),
+l AS (SELECT path, sum(weight) AS len FROM w GROUP BY path),
+d AS (SELECT w.path, s.grp, sum(w.weight * ln(1 + greatest(s.s - CASE WHEN s.grp = g.grp THEN w.weight ELSE 0 END, 0))) AS dot
+      FROM w JOIN g USING (path) JOIN s USING (bucket) GROUP BY w.path, s.grp),
+r AS (SELECT g.path, g.grp, c.grp AS predicted, ln((c.n - (c.grp = g.grp)::INT + 1) / ((SELECT count(*) FROM g) - 1 + (SELECT count(*) FROM c)))
+             + coalesce(dot, 0) - coalesce(len, 0) * ln(greatest(total - CASE WHEN c.grp = g.grp THEN coalesce(len, 0) ELSE 0 END, 0)
+             + (SELECT count(*) FROM idf)) AS score
+      FROM g CROSS JOIN c LEFT JOIN l USING (path) LEFT JOIN d ON d.path = g.path AND d.grp = c.grp)
+SELECT path, grp AS group_name, arg_min(predicted, (-round(score, 6), predicted)) AS predicted_group FROM r GROUP BY path, grp
+"""

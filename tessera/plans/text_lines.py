@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import pages as PG
-from tessera.operators.ratings import latest_ratings
+from tessera.operators.ratings import item_genres, latest_ratings
 from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
 
@@ -94,3 +94,22 @@ FROM f WHERE len(f) = 27 AND regexp_full_match(f[2], '-?[0-9]+') AND TRY_CAST(f[
   AND list_bool_and(list_transform(f[5:26], lambda x: x = '?'
       OR regexp_full_match(x, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')))
 """
+
+
+FILM_FIELDS = r"(?s)^([^|]*)\|([^|]*)\|[^|]*\|[^|]*\|[^|]*\|(.*)$"   # id, title, three fields of no use here, flags
+
+
+def catalogue_files_ingest(spark: SparkSession, films_path: str, genres_path: str) -> DataFrame:
+    """Films with their genre names, from text files of ``id|title|date|date|url|flag|flag...`` and ``genre|position`` lines.
+
+    Nothing is quoted, so every ``|`` ends a field.  A title is taken as written, empty ones included.  Lines
+    of the catalogue without a whole number as id, or with fewer than six fields, are no films.
+    """
+    def field(i: int) -> Column:
+        return F.regexp_extract("value", FILM_FIELDS, i)
+
+    films = spark.read.text(films_path).select(_whole(field(1)).alias("item_id"), field(2).alias("title"), field(3).alias("flags"))
+    position = F.get(F.split("value", r"\|", -1), 1)
+    genres = spark.read.text(genres_path).select(
+        F.get(F.split("value", r"\|", -1), 0).alias("genre"), F.when(position.rlike(r"^(0|[1-9][0-9]*)\z"), position.try_cast("int")).alias("genre_idx"))
+    return item_genres(films.filter(F.col("item_id").isNotNull()), genres)

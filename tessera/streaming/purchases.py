@@ -9,6 +9,8 @@ job run again with the same ``run_dir`` takes in only what is new.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -217,6 +219,57 @@ def running_user_totals(spark: SparkSession, data_dir: str, run_dir: str | None
     return merge(read_parts(spark, parts_dir, TOTALS_SCHEMA, 0 if last is None else last + 1))
 
 
+SESSION_GAP_SECONDS = 1800
+
+
+def buyer_visits(purchases: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per visit: purchases of one buyer, each less than ``gap_seconds`` after the one before it.
+
+    Purchases are first added up per buyer, product and time slot of one gap's width.  All purchases of a
+    slot belong to one visit, so only slots are put in order, and a buyer with a large share of all
+    purchases has no more of them than any other.
+    """
+    gap = gap_seconds * 1_000_000
+    at = F.unix_micros("ts")
+    counted = purchases.groupBy("user", (at - F.pmod(at, F.lit(gap))).alias("slot"), "product").agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("n"), F.sum(_cents()).cast(MONEY).alias("cents"))
+    slots = counted.groupBy("user", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("user").orderBy("slot")
+    new = F.coalesce(F.col("first") - F.lag("last").over(in_order) >= gap, F.lit(True))
+    visits = slots.withColumn("_start", F.when(new, F.col("first"))).select(
+        "user", "slot", F.last("_start", ignorenulls=True).over(in_order).alias("start"))
+    return counted.join(visits, ["user", "slot"]).groupBy("user", "start").agg(
+        F.max("last").alias("end"), F.sum("n").alias("purchases"), F.count_distinct("product").alias("products"),
+        F.sum("cents").cast(MONEY).alias("revenue")).select(
+        "user", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("end").alias("session_end"),
+        "purchases", "products", "revenue")
+
+
+def buyer_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS,
+                   run_dir: str | None = None) -> DataFrame:
+    """Visits of every buyer with their length, purchases, distinct products and revenue.
+
+    The feed is taken into the purchase table as in :func:`purchase_ingest`; a late purchase may join two
+    visits, so they are worked out from that table after each run and written to a folder of their own.
+    """
+    run_dir = run_dir or new_run_dir(spark, "buyer_sessions")
+    valid = purchase_ingest(spark, data_dir, run_dir).filter(~F.isnan("price") & (F.abs("price") < PRICE_LIMIT))
+    path = f"{run_dir}/sessions/{uuid.uuid4().hex}"
+    buyer_visits(valid, gap_seconds).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+BUYER_SESSIONS_SQL = """
+WITH p AS (SELECT DISTINCT seq, ts, "user", product, price FROM purchases
+           WHERE trim("user") <> '' AND product IS NOT NULL AND NOT isnan(price) AND abs(price) < 1e12),
+b AS (SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY "user" ORDER BY ts, seq)) >= 1800000000, true) AS opens FROM p),
+v AS (SELECT *, sum(opens::INT) OVER (PARTITION BY "user" ORDER BY ts, seq) AS visit FROM b)
+SELECT "user", min(ts) AS session_start, max(ts) AS session_end, count(*) AS purchases, count(DISTINCT product) AS products,
+       CAST(sum(CAST(price AS DECIMAL(20,2))) AS DECIMAL(20,2)) AS revenue
+FROM v GROUP BY "user", visit
+"""
+
+
 def late_purchase_audit(spark: SparkSession, data_dir: str, watermark_seconds: int = 1800,
                         width_seconds: int = 10, block_offsets: int = 100_000) -> DataFrame:
     """Per interval, purchases that arrived after a watermark of ``watermark_seconds`` closed it.
