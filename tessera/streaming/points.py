@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from tessera.functions import vectors as V
 from tessera.session import new_run_dir
+from tessera.sources.growing_text import growing_lines
 from tessera.sources.tables import SCHEMAS, table_path
 from tessera.streaming.runtime import (append_once, batch_input, feed, newest, read_batches, run_to_end,
                                        write_batch)
@@ -75,6 +76,38 @@ def points_quarantine(spark: SparkSession, data_dir: str, dim: int = DIM, run_di
     return _ingested(spark, data_dir, dim, run_dir).filter(F.col("reason").isNotNull())
 
 
+LOGGED_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+LOGGED_SCHEMA = T.StructType([
+    T.StructField("label", T.DoubleType()),
+    T.StructField("features", T.ArrayType(T.DoubleType())),
+    T.StructField("line", T.StringType()),
+])
+
+
+def point_log_ingest(spark: SparkSession, log_path: str, dim: int = DIM, run_dir: str | None = None) -> DataFrame:
+    """Take in what a growing log of ``label<TAB>x1,x2,...`` lines has gained; returns all valid points so far.
+
+    Each complete line is written once, whenever it was appended and however often the job stops.  Lines
+    that are no point are kept in the same table, as they are, without a label.
+    """
+    run_dir = run_dir or new_run_dir(spark, "point_log_ingest")
+
+    def number(field: Column) -> Column:
+        value = F.when(field.rlike(LOGGED_NUMBER), field.try_cast("double"))
+        return F.when(F.abs(value) < float("inf"), value)
+
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        parts = F.split("value", "\t", 2)
+        typed = rows.select("value", number(F.get(parts, 0)).alias("label"),
+                            F.transform(F.split(F.get(parts, 1), ",", -1), number).alias("features"))
+        good = F.col("label").isNotNull() & F.coalesce(has_full_vector(dim), F.lit(False))
+        write_batch(typed.select(*[F.when(good, F.col(c)).alias(c) for c in ("label", "features")],
+                                 F.when(~good, F.col("value")).alias("line")), f"{run_dir}/points", batch_id)
+
+    run_to_end(growing_lines(spark, log_path), sink, run_dir)
+    return read_batches(spark, f"{run_dir}/points", LOGGED_SCHEMA).filter(F.col("label").isNotNull()).select("label", "features")
+
+
 def _windowed(rows: DataFrame, dim: int) -> DataFrame:
     """Rows with a full vector and the start of their window."""
     return (rows.filter(has_full_vector(dim))
