@@ -161,6 +161,30 @@ def drop_windows(columns: dict[str, list]) -> dict[str, list]:
     return out
 
 
+def split_crowded(parts: DataFrame) -> DataFrame:
+    """``doc_id, anchor, start, phrase`` of all phrases, those around a crowded anchor cut into single windows.
+
+    An anchor is crowded if more than ``BLOCK_PHRASES`` different phrases lie around it.  Each window there
+    becomes a phrase and an anchor of its own, so no task has to hold all texts that share a few words.
+    """
+    phrases = parts.select("doc_id", F.explode(F.arrays_zip("anchors", "starts", "phrases")).alias("p")).select(
+        "doc_id", "p.anchors", "p.starts", "p.phrases").toDF("doc_id", "anchor", "start", "phrase")
+    common = staged(parts.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count().where(
+        F.col("count") > BLOCK_PHRASES).select("anchor"), "common-anchors")
+    crowded = staged(phrases.join(common, "anchor").select("anchor", F.xxhash64("phrase").alias("h")).distinct().groupBy("anchor").count().where(
+        F.col("count") > BLOCK_PHRASES).select("anchor", F.lit(True).alias("crowded")), "crowded-anchors")
+    discard(common)
+    if crowded.isEmpty():
+        return phrases
+    windows = F.expr(f"""transform(sequence(0, size(words) - {WINDOW}),
+                         i -> struct(start + i AS start, array_join(slice(words, i + 1, {WINDOW}), ' ') AS phrase))""")
+    marked = phrases.join(crowded, "anchor", "left").withColumn("words", F.when(F.col("crowded"), F.split("phrase", " ")))
+    units = marked.select("doc_id", "anchor", "crowded", F.explode(
+        F.when(F.col("crowded"), windows).otherwise(F.array(F.struct("start", "phrase")))).alias("u"))
+    return units.select("doc_id", F.when(F.col("crowded"), F.xxhash64("u.phrase")).otherwise(F.col("anchor")).alias("anchor"),
+                        "u.start", "u.phrase")
+
+
 def repeated_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The staged documents and, for those that repeat an earlier one, the starts of repeated windows.
 
@@ -175,8 +199,7 @@ def repeated_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     discard(hints)
     del hints, joined
     release_shuffles(docs.sparkSession)
-    phrases = parts.select("doc_id", F.explode(F.arrays_zip("anchors", "starts", "phrases")).alias("p")).select(
-        "doc_id", "p.anchors", "p.starts", "p.phrases").toDF("doc_id", "anchor", "start", "phrase")
+    phrases = split_crowded(parts)
     distinct = phrases.groupBy("anchor", "phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shards = distinct.repartition("anchor").sortWithinPartitions("anchor")
     digest = [F.xxhash64("phrase").alias("h1"), F.xxhash64(F.lit(1), "phrase").alias("h2")]

@@ -142,10 +142,12 @@ def quality_scores(docs: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     def example(columns):
         ballots = [(t, votes(t)) for t in columns["text"] if t]
         ballots = [(t, v) for t, v in ballots if v.strip(ABSTAIN)]
-        return {"x": [features(t).astype(np.float16).tobytes() for t, _ in ballots], "y": [chances[v] for _, v in ballots]}
+        return {"x": [zlib.compress(features(t).astype(np.float16).tobytes(), 1) for t, _ in ballots], "y": [chances[v] for _, v in ballots]}
 
     sample = map_batches(bounded_sample(texts, "doc_id", fit_rows, 3), example, "x binary, y double").collect()
-    x = np.frombuffer(b"".join(r.x for r in sample), np.float16).reshape(-1, BUCKETS).astype(np.float32)
+    x = np.empty((len(sample), BUCKETS), np.float32)
+    for i, row in enumerate(sample):
+        x[i] = np.frombuffer(zlib.decompress(row.x), np.float16)
     weights = fit_linear(x, np.array([r.y for r in sample])) if len(sample) else np.zeros(BUCKETS + 1, np.float32)
 
     def score(columns):

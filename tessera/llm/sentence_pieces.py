@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections import deque
@@ -225,14 +226,20 @@ def codec(model_file: str) -> PieceCodec:
 
 
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id, ids`` for every row of ``docs``; a null or empty text has no ids."""
+    """``doc_id, ids, decoded_sha256`` for every row of ``docs``; a null or empty text has no ids.
+
+    The digest is that of the text which the ids decode to: the model's normal form of the original.
+    """
     def step(columns):
-        ids = [codec(model_file).encode((t or b"").decode()) for t in columns["text"]]
+        coder = codec(model_file)
+        ids = [coder.encode((t or b"").decode()) for t in columns["text"]]
+        digests = [hashlib.sha256(coder.decode(row).encode()).hexdigest() for row in ids]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         flat = np.fromiter((i for row in ids for i in row), np.int32, int(ends[-1]))
-        return {"doc_id": columns["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))}
+        return {"doc_id": columns["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+                "decoded_sha256": digests}
 
-    return map_batches(docs.select("doc_id", "text"), step, "doc_id long, ids array<int>")
+    return map_batches(docs.select("doc_id", "text"), step, "doc_id long, ids array<int>, decoded_sha256 string")
 
 
 def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -244,5 +251,5 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of every row of ``documents``."""
+    """Piece ids of every row of ``documents``, and a digest of the text that they decode to."""
     return encode_texts(documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
