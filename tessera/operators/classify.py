@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import vectors as V
 from tessera.operators.numbering import running_totals
+from tessera.session import new_run_dir
 
 
 def binary_metrics(scored: DataFrame, label_col: str = "label", pred_col: str = "prediction",
@@ -110,18 +113,31 @@ def fit_tree(df: DataFrame, impurity: str = "entropy", max_depth: int = 5, max_b
 def cut_tree(model, leaf: Column, depths: Sequence[int]) -> dict[int, Column]:
     """What a tree predicts for the rows of a ``leaf`` when it is cut off at each of ``depths``.
 
-    A tree grows level by level, so the cut one is the tree that a fit of that depth gives.
+    A tree grows level by level, so the cut one is the tree that a fit of that depth gives.  The nodes are
+    read from the saved model, all at once: asking the model for one after the other takes longer than fitting it.
     """
-    paths: list[list[float]] = []       # predictions from the root to each leaf, leaves from left to right
-    waiting = [(model._java_obj.rootNode(), [])]
-    while waiting:
-        node, above = waiting.pop()
-        path = [*above, node.prediction()]
-        if node.getClass().getSimpleName() == "LeafNode":
-            paths.append(path)
-        else:
-            waiting += [(node.rightChild(), path), (node.leftChild(), path)]
-    return {d: F.get(F.lit([p[min(d, len(p) - 1)] for p in paths]), leaf.cast("int")) for d in depths}
+    spark = SparkSession.active()
+    path = new_run_dir(spark, "cut_tree")
+    model.save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("id", "prediction", "leftChild", "rightChild").toPandas().sort_values("id")
+    prediction, left, right = (nodes[name].to_numpy() for name in ("prediction", "leftChild", "rightChild"))
+    cut = {d: prediction.copy() for d in depths}
+    level, depth = np.zeros(1, int), 0      # nodes are numbered from the root, each before those below it, left before right
+    while len(level := level[left[level] >= 0]):
+        depth += 1
+        for d in depths:
+            if depth > d:
+                cut[d][left[level]] = cut[d][right[level]] = cut[d][level]
+        level = np.concatenate([left[level], right[level]])
+    return {d: _looked_up(values[left < 0], leaf) for d, values in cut.items()}
+
+
+def _looked_up(values: np.ndarray, place: Column) -> Column:
+    @F.pandas_udf("double")
+    def look_up(at: pd.Series) -> pd.Series:
+        return pd.Series(values[at.to_numpy(int)])
+
+    return look_up(place)
 
 
 def tree_predictions(model, df: DataFrame, features_col: str = "features") -> DataFrame:

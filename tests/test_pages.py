@@ -258,3 +258,19 @@ def test_cut_trees_equal_shallow_fits(spark, sf001):
         shallow = C.tree_predictions(C.fit_tree(df, "gini", depth), df).select("url_id", "prediction")
         assert rows.join(shallow, "url_id").where(f"d{depth} != prediction").count() == 0
     df.unpersist()
+
+
+def test_a_tree_is_cut_without_a_call_per_node(spark, monkeypatch):
+    df = spark.range(4_000).selectExpr("CAST(xxhash64(id) % 2 = 0 AS DOUBLE) AS label", "array(CAST(id AS DOUBLE), rand(1)) AS features").cache()
+    model = C.fit_tree(df, "gini", 12, leaf_col="leaf")
+    java = model._java_obj
+
+    class Saved:
+        save = staticmethod(model.save)
+        _java_obj = None
+
+    cut = C.cut_tree(Saved, F.col("leaf"), (0, 12))
+    rows = C.tree_predictions(model, df).select("prediction", cut[0].alias("root"), cut[12].alias("whole"))
+    assert rows.where("whole != prediction").count() == 0 and java.numNodes() > 100
+    assert rows.select("root").distinct().count() == 1
+    df.unpersist()
