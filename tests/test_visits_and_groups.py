@@ -1,5 +1,6 @@
 from datetime import datetime, timedelta
 
+from tessera.operators.text import group_of_unseen
 from tessera.plans import text, text_lines
 from tessera.streaming import purchases
 from tests.oracle import assert_same_rows
@@ -26,6 +27,16 @@ def test_groups_of_unseen_posts_match_sql(spark, sf0001, odd):
         assert_same_rows(text.post_group_check(spark, d), d, text.POST_GROUP_CHECK_SQL)
 
 
+def test_entries_are_joined_with_their_own_group_only(spark):
+    weights = spark.createDataFrame([(f"g{i % 5}/{i}", b, 1.0 + i % 3) for i in range(50) for b in range(4)], "path string, bucket int, weight double")
+    groups = weights.selectExpr("path", "split(path, '/')[0] AS group_name").distinct()
+    found = group_of_unseen(weights, groups)
+    assert found.count() == 50
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "bucket" in line]
+    assert joins and all("group_name" in line for line in joins)
+
+
 def test_catalogue_lines(spark, tmp_path):
     (tmp_path / "films").write_text("1| A \"b\" |||x|0|1|1\n2||||u|1\n3|a|b|c\nx|a|b|c|d|1\n4|odd|one|||x|1\n")
     (tmp_path / "genres").write_text("drama|1\nart|1\ncrime|2\nnone|\n\nold|01\nwar|0\n")
