@@ -2,51 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BLOCK_RATINGS = 1 << 23     # about 200 MB in a task, beside the film vectors
+LEAST_RATINGS = 1 << 16     # smaller blocks are not made only to give more tasks
+SOLVED_USERS = 1024         # normal equations that are solved at a time
 
-def fold_in_users(ratings: DataFrame, films: DataFrame, reg: float) -> DataFrame:
-    """(user_id, features) for every user of ``ratings`` who rated a film of ``films`` (id, features).
 
-    A vector x minimises the squared errors of the user's n ratings plus ``reg * n * |x|^2``.  Its
-    normal equations are added up while a user's rows stream by, sorted by user, so a task holds one
-    matrix and one Arrow batch, however many films a user rated.
+def fold_in_users(ratings: DataFrame, films: DataFrame, reg: float, block_ratings: int = BLOCK_RATINGS) -> DataFrame:
+    """(user_id, features) for every user of ``ratings`` who rated a film of ``films`` (id, features), ids being unique.
+
+    A vector x minimises the squared errors of the user's n ratings plus ``reg * n * |x|^2``.  Users are
+    dealt to large blocks, and each block gets every film vector once, not once per rating.
     """
-    rated = ratings.select("user_id", "item_id", F.col("rating").cast("double").alias("rating")).join(
-        films.select(F.col("id").alias("item_id"), "features"), "item_id")
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def answer() -> list[float]:
-            return np.linalg.lstsq(gram + reg * n * np.eye(len(gram)), target, rcond=None)[0].tolist()
-
-        user, n, gram, target = None, 0, None, None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids, stars = np.asarray(batch.column(0)), np.asarray(batch.column(1))
-            vectors = np.asarray(batch.column(2).flatten()).reshape(len(ids), -1)
-            cuts = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1), len(ids)]
-            done, solved = [], []
-            for start, end in zip(cuts, cuts[1:]):
-                if ids[start] != user:
-                    if n:
-                        done.append(user)
-                        solved.append(answer())
-                    user, n = ids[start], 0
-                    gram, target = np.zeros((vectors.shape[1],) * 2), np.zeros(vectors.shape[1])
-                part = vectors[start:end]
-                n, gram, target = n + end - start, gram + part.T @ part, target + part.T @ stars[start:end]
-            yield rows(done, solved)
-        if n:
-            yield rows([user], [answer()])
-
-    def rows(ids: list[int], vectors: list[list[float]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(vectors, pa.list_(pa.float64()))], ["user_id", "features"])
-
-    by_user = rated.select("user_id", "rating", "features").repartition("user_id").sortWithinPartitions("user_id")
-    return by_user.mapInArrow(solve, "user_id long, features array<double>")
+    rated = ratings.select("user_id", "item_id", F.col("rating").cast("double").alias("rating")).dropna(subset=["user_id", "item_id"])
+    rows, tasks = rated.count(), ratings.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, math.ceil(rows / block_ratings), min(tasks, math.ceil(rows / LEAST_RATINGS)))
+    rated = rated.withColumn("_block", F.pmod(F.xxhash64("user_id"), F.lit(blocks)))
+    copies = films.select("id", "features", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")).alias("_block"))
+
+    def solve(ratings: pa.Table, films: pa.Table) -> pa.Table:
+        if not len(ratings) or not len(films):
+            return vectors_table(np.zeros(0, np.int64), np.zeros((0, 0)))
+        ids, vectors = films["id"].to_numpy(), np.asarray(films["features"].combine_chunks().flatten()).reshape(len(films), -1)
+        order = np.argsort(ids)
+        users, items, stars = (ratings[name].to_numpy() for name in ("user_id", "item_id", "rating"))
+        at = order[np.searchsorted(ids, items, sorter=order).clip(max=len(ids) - 1)]
+        known = np.flatnonzero(ids[at] == items)
+        known = known[np.argsort(users[known], kind="stable")]
+        at, stars = at[known], stars[known]
+        users, starts, sizes = np.unique(users[known], return_index=True, return_counts=True)
+        width = vectors.shape[1]
+        solved = np.zeros((len(users), width))
+        for first in range(0, len(users), SOLVED_USERS):
+            part = slice(first, first + SOLVED_USERS)
+            grams, targets = np.zeros((len(users[part]), width, width)), np.zeros((len(users[part]), width, 1))
+            for i, (start, n) in enumerate(zip(starts[part], sizes[part])):
+                x = vectors[at[start:start + n]].astype(np.float64)
+                grams[i], targets[i, :, 0] = x.T @ x + reg * n * np.eye(width), stars[start:start + n] @ x
+            answers = np.linalg.solve(grams, targets) if reg > 0 else np.linalg.pinv(grams, hermitian=True) @ targets
+            solved[part] = answers[:, :, 0]
+        return vectors_table(users, solved)
+
+    def vectors_table(users: np.ndarray, vectors: np.ndarray) -> pa.Table:
+        ends = np.arange(len(users) + 1, dtype=np.int32) * vectors.shape[1]
+        return pa.table({"user_id": pa.array(users, pa.int64()), "features": pa.ListArray.from_arrays(ends, vectors.ravel())})
+
+    return rated.groupBy("_block").cogroup(copies.groupBy("_block")).applyInArrow(solve, "user_id long, features array<double>")

@@ -51,7 +51,8 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, k: int = 10, reg
     merged = ratings_merge(spark, data_dir)
     affected = merged.filter(F.col("change") != "kept").select("user_id").distinct()
     films = als_factors(spark, data_dir).filter(F.col("side") == "item").select("id", "features")
-    users = fold_in_users(merged.join(affected, "user_id", "left_semi"), films, reg)
+    fitted = films.withColumn("features", F.col("features").cast("array<float>"))    # exact: the fit works in single precision
+    users = fold_in_users(merged.join(affected, "user_id", "left_semi"), fitted, reg)
     out_dir = out_dir or new_run_dir(spark, "refresh_recommendations")
     users.write.parquet(f"{out_dir}/users")
     users = spark.read.parquet(f"{out_dir}/users")

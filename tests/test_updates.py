@@ -3,6 +3,7 @@ from datetime import datetime
 
 import numpy as np
 
+from tessera.operators.fold_in import fold_in_users
 from tessera.operators.ratings import merge_ratings
 from tessera.plans import recommend, updates
 from tests.oracle import assert_same_rows
@@ -48,3 +49,21 @@ def test_refreshed_users_match_least_squares(spark, sf0001):
         assert [r[0] for r in rows] == list(range(1, min(10, len(films)) + 1))
         assert np.allclose([r[2] for r in rows], [-b for b in best], atol=1e-3)
         assert np.allclose([r[2] for r in rows], [x @ films[r[1]] for r in rows], atol=1e-3)
+
+
+def test_film_vectors_are_copied_per_block_of_users(spark):
+    rng = np.random.default_rng(5)      # ratings and vectors made up for the test
+    vectors = rng.normal(size=(30, 4))
+    rows = [(u, f, float(rng.integers(1, 6))) for u in range(-20, 20) for f in range(35) if rng.random() < 0.3]
+    ratings = spark.createDataFrame([*rows, (99, 34, 5.0)], "user_id long, item_id long, rating double")
+    films = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, features array<double>")
+    found = fold_in_users(ratings, films, 0.01)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()     # a join would copy a vector for every rating
+    want = {}
+    for user in {u for u, f, _ in rows if f < 30}:
+        x, stars = vectors[[f for u, f, _ in rows if u == user and f < 30]], [s for u, f, s in rows if u == user and f < 30]
+        want[user] = np.linalg.solve(x.T @ x + 0.01 * len(x) * np.eye(4), x.T @ stars)
+    for result in (found, fold_in_users(ratings, films, 0.01, block_ratings=50)):
+        got = {r.user_id: r.features for r in result.collect()}
+        assert got.keys() == want.keys() and all(np.allclose(got[u], want[u]) for u in want)
+    assert fold_in_users(ratings, films.limit(0), 0.01).count() == 0
